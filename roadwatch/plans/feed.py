@@ -107,17 +107,15 @@ def quarantine_report_lines(lines: DataFrame) -> DataFrame:
 def parse_reports_strict(lines: DataFrame) -> DataFrame:
     """Typed reports of lines that must all be valid; any invalid line fails the job.
 
-    Every output column depends on the check, so pruning cannot skip it, and
-    a write of the result aborts as a whole, leaving no partial output.
+    The check is a filter that raises on an invalid line, so no projection or
+    count can prune it away, and a write of the result aborts as a whole,
+    leaving no partial output.
     """
-    valid = is_valid_line(F.col("line"))
     failure = F.raise_error(
         F.format_string("invalid report line %s: %s", F.col("line_id").cast("string"), F.substring("line", 1, 200))
     )
-    return lines.select(
-        *[F.when(valid, c).otherwise(failure.cast("int")).alias(name)
-          for c, name in zip(parsed_report(F.col("line")), REPORT_COLUMNS)]
-    )
+    checked = lines.where(F.when(is_valid_line(F.col("line")), F.lit(True)).otherwise(failure.cast("boolean")))
+    return checked.select(*parsed_report(F.col("line")))
 
 
 def ingest_report_lines(lines: DataFrame, reports_path: str, quarantine_path: str) -> None:

@@ -45,8 +45,7 @@ def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = (
         spark.read.schema("value STRING")
-        .option("wholetext", "true")
-        .text(folder)
+        .text(folder, wholetext=True)
         .select(
             F.regexp_extract(F.col("_metadata.file_path"), r"/batch_no=(-?[0-9]+)/", 1).cast("int").alias("batch_no"),
             F.col("value"),

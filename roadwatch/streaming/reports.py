@@ -104,7 +104,7 @@ def _window_rows(keys: tuple, earlier: list, times: np.ndarray, size: int) -> tu
             "pos": pos,
         }
     )
-    return out, [int(t) for t in seq[len(seq) - (size - 1):]] if size > 1 else []
+    return out, [int(t) for t in seq[max(0, len(seq) - (size - 1)):]] if size > 1 else []
 
 
 def _accident_state_fn(size: int):
