@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.operators.sequences import expand_copies, last_n, previous_elements
+from roadwatch.operators.sequences import DEFAULT_BUCKET_SECONDS, expand_copies, last_n, previous_elements
 
 ACCIDENT_WINDOW = 4
 
@@ -59,7 +59,11 @@ def window_starts(before: Column, copies: Column, time: Column, size: int) -> Co
 
 
 def count_windows(
-    reports: DataFrame, keys: Sequence[str], size: int = ACCIDENT_WINDOW, time_col: str = "time"
+    reports: DataFrame,
+    keys: Sequence[str],
+    size: int = ACCIDENT_WINDOW,
+    time_col: str = "time",
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """One row per full window of ``size`` reports of a key: keys, time1, time2.
 
@@ -68,14 +72,20 @@ def count_windows(
     """
     keys = list(keys)
     points = reports.groupBy(*keys, time_col).agg(F.count(F.lit(1)).alias("_copies"))
-    return point_windows(points, keys, size, time_col)
+    return point_windows(points, keys, size, time_col, bucket_seconds)
 
 
-def point_windows(points: DataFrame, keys: Sequence[str], size: int, time_col: str = "time") -> DataFrame:
+def point_windows(
+    points: DataFrame,
+    keys: Sequence[str],
+    size: int,
+    time_col: str = "time",
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
     """Count windows from points: one row per (keys, time) with ``_copies`` reports."""
     keys = list(keys)
     if size > 1:
-        points = previous_elements(points, keys, [time_col], ["_copies"], size - 1)
+        points = previous_elements(points, keys, [time_col], ["_copies"], size - 1, bucket_seconds=bucket_seconds)
         before = copies_before(F.col("_prev"), size - 1, time_col)
     else:
         before = F.array().cast("array<int>")
