@@ -137,7 +137,7 @@ def _accident_timeout_fn(size: int, timeout_seconds: int):
             pieces.append(out)
         last = int(times[-1])
         state.update((earlier, last))
-        state.setTimeoutTimestamp((last + timeout_seconds) * 1000 + 1)
+        state.setTimeoutTimestamp((last + timeout_seconds) * 1000 + 2)
         yield pd.concat(pieces, ignore_index=True)
 
     return update
@@ -163,7 +163,13 @@ def accidents_stream_timeout(
     than that is dropped from state once the watermark passes, so state stays
     bounded by the places stopped within the timeout.
     """
-    stopped = with_event_time(stopped_reports(reports).select(*PLACE_KEYS, "time"), f"{timeout_seconds} seconds")
+    # Spark drops rows at or before the watermark as late before the state
+    # function sees them, and the first watermark is the epoch: a report at
+    # time 0 would be lost. Event time is therefore stamped one millisecond
+    # after the report's second, which keeps every order and gap.
+    stopped = stopped_reports(reports).select(*PLACE_KEYS, "time")
+    stopped = stopped.withColumn("ts", F.timestamp_millis(F.col("time").cast("long") * 1000 + 1))
+    stopped = stopped.withWatermark("ts", f"{timeout_seconds} seconds")
     alerts = stopped.groupBy(*PLACE_KEYS).applyInPandasWithState(
         _accident_timeout_fn(size, timeout_seconds),
         ACCIDENTS_DDL,
