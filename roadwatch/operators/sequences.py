@@ -144,51 +144,55 @@ def previous_elements(
     """Attach ``_prev``: the up to ``n`` points before each point of its key, in
     ascending order, as structs of ``order_cols`` then ``payload``.
 
-    ``points`` must be distinct on (keys, order_cols); the first order column is
+    ``points`` must be distinct on (keys, order_cols) and hold no other
+    columns than keys, order columns and payload; the first order column is
     the integer time that buckets the key. Look-backs cross bucket edges
     through each bucket's last ``n`` points, carried over the ``n`` buckets
     before it (every non-empty bucket holds at least one point).
     """
     keys, order_cols, payload = list(keys), list(order_cols), list(payload)
     time_col = time_col or order_cols[0]
-    elem = F.struct(*[F.col(c) for c in order_cols + payload])
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
-    ranked = (
-        points.withColumn("_bucket", F.floor(F.col(time_col) / F.lit(bucket_seconds)).cast("long"))
-        .withColumn("_elem", elem)
-        .withColumn("_inb", F.collect_list("_elem").over(w.rowsBetween(-n, -1)))
-        .withColumn("_rn", F.row_number().over(w))
-        .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*keys, "_bucket")))
+    fields = order_cols + payload
+    # Both branches below read the same (keys, bucket, element) rows, so Spark
+    # shuffles them once and reuses the exchange.
+    base = points.select(
+        *keys,
+        F.floor(F.col(time_col) / F.lit(bucket_seconds)).cast("long").alias("_bucket"),
+        F.struct(*[F.col(c) for c in fields]).alias("_elem"),
+    )
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(f"_elem.{c}") for c in order_cols])
+    ranked = base.withColumn("_inb", F.collect_list("_elem").over(w.rowsBetween(-n, -1)))
+    last = base.withColumn("_rn", F.row_number().over(w)).withColumn(
+        "_cnt", F.count(F.lit(1)).over(Window.partitionBy(*keys, "_bucket"))
     )
     tails = (
-        ranked.where(F.col("_rn") > F.col("_cnt") - F.lit(n))
+        last.where(F.col("_rn") > F.col("_cnt") - F.lit(n))
         .groupBy(*keys, "_bucket")
         .agg(F.array_sort(F.collect_list("_elem")).alias("_tail"))
     )
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(-n, -1)
     carry = tails.select(*keys, "_bucket", last_n(F.flatten(F.collect_list("_tail").over(wb)), n).alias("_carry"))
     joined = ranked.join(carry, [*keys, "_bucket"], "inner")
-    return joined.withColumn("_prev", last_n(F.concat("_carry", "_inb"), n)).drop(
-        "_elem", "_inb", "_rn", "_cnt", "_carry", "_bucket"
+    return joined.select(
+        *keys, *[F.col(f"_elem.{c}").alias(c) for c in fields], last_n(F.concat("_carry", "_inb"), n).alias("_prev")
     )
 
 
 def expand_copies(df: DataFrame, copies_col: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Repeat each row ``copies_col`` times (rows with none vanish) and drop the column.
 
-    Rows repeated more than ``chunk`` times are first cut into pieces that a
-    shuffle spreads across tasks, so one huge group of copies does not land in
-    a single task.
+    Each row is first cut into pieces of at most ``chunk`` copies, and the
+    pieces are hash-spread over tasks before they are expanded, so one huge
+    group of copies does not land in a single task. This costs one shuffle of
+    the (unexpanded) rows.
     """
     m = F.col(copies_col).cast("long")
-    one = F.lit(1).cast("long")
-    small = df.where(m.between(1, chunk)).withColumn("_copy", F.explode(F.sequence(one, m)))
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    big = (
-        df.where(m > chunk)
-        .withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(m / F.lit(chunk)) - 1)))
-        .withColumn(copies_col, F.least(F.lit(chunk).cast("long"), m - F.col("_piece") * F.lit(chunk)))
+    size = F.lit(chunk).cast("long")
+    pieces = df.where(m > 0).withColumn(
+        "_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((m - 1) / size)))
     )
-    big = big.repartition(partitions, *[F.col(c) for c in big.columns])
-    big = big.withColumn("_copy", F.explode(F.sequence(one, F.col(copies_col).cast("long")))).drop("_piece")
-    return small.unionByName(big).drop("_copy", copies_col)
+    pieces = pieces.withColumn(copies_col, F.least(size, m - F.col("_piece") * size))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = pieces.repartition(partitions, *[F.col(c) for c in pieces.columns])
+    expanded = spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies_col))))
+    return expanded.drop("_copy", "_piece", copies_col)

@@ -135,18 +135,17 @@ def stop_run_windows(
 ) -> DataFrame:
     """Count windows inside runs of consecutive stopped reports at one place.
 
-    Each key's reports are ordered by time, then pos, seg and spd; exact copies
-    of a row count once. A run is a maximal sequence of consecutive reports
+    Each key's reports are ordered by time, then pos, seg, spd and lane; exact
+    copies of a row count once. A run is a maximal sequence of consecutive reports
     with spd = 0 at the same seg and pos, no two more than ``gap`` seconds
     apart; any other report ends it. A run of n reports gives n - size + 1
     windows: keys, seg, pos, time1, time2.
     """
     keys = list(keys)
-    order = ["time", "pos", "seg", "spd"]
-    # Rows differing only in lane are distinct reports at one point of the order.
-    points = reports.groupBy(*keys, *order).agg(
-        (F.size(F.collect_set("lane")) + F.max(F.col("lane").isNull().cast("int"))).alias("_copies")
-    )
+    # Each distinct row is one element; rows differing only in lane are
+    # distinct reports at one place and time, ordered by lane last.
+    order = ["time", "pos", "seg", "spd", "lane"]
+    points = reports.groupBy(*keys, *order).agg(F.lit(1).cast("long").alias("_copies"))
     back = size - 1
     points = previous_elements(points, keys, order, ["_copies"], back + 1)
     prev = F.col("_prev")
