@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.functions.lines import invalid_reason, is_valid_line, parsed_report
+from roadwatch.functions.lines import LINE_PATTERN, invalid_reason, is_valid_line, line_fields, parsed_report
 from roadwatch.operators.filters import ZONE_FIRST_SEG, ZONE_LAST_SEG
 from roadwatch.schema import REPORT_COLUMNS
 
@@ -82,10 +82,37 @@ FROM z JOIN w USING (batch_no) WHERE z.time < w.wm
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
-    """Lines with ``valid`` and, for valid lines, the eight report columns."""
-    valid = is_valid_line(F.col("line"))
-    parsed = [F.when(valid, c).alias(name) for c, name in zip(parsed_report(F.col("line")), REPORT_COLUMNS)]
-    return lines.select("line_id", "batch_no", "line", valid.alias("valid"), *parsed)
+    """Lines with ``valid`` and, for valid lines, the eight report columns.
+
+    The line is split and its fields converted once; validity and the typed
+    columns are derived from those columns.
+    """
+    fields = F.col("_fields")
+    typed = lines.select(
+        "line_id",
+        "batch_no",
+        "line",
+        F.col("line").rlike(LINE_PATTERN).alias("_shape"),
+        line_fields(F.col("line")).alias("_fields"),
+    ).select(
+        "line_id",
+        "batch_no",
+        "line",
+        "_shape",
+        *[F.get(fields, i).try_cast("int").alias(f"_{name}") for i, name in enumerate(REPORT_COLUMNS)],
+    )
+    valid = F.col("_shape")
+    for name in REPORT_COLUMNS:
+        valid = valid & F.col(f"_{name}").isNotNull()
+    valid = F.coalesce(valid, F.lit(False))
+    checked = typed.withColumn("valid", valid)
+    return checked.select(
+        "line_id",
+        "batch_no",
+        "line",
+        "valid",
+        *[F.when(F.col("valid"), F.col(f"_{name}")).alias(name) for name in REPORT_COLUMNS],
+    )
 
 
 def validate_report_lines(lines: DataFrame) -> DataFrame:

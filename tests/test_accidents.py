@@ -16,6 +16,7 @@ def stop(vid, times, spd=0, lane=1, pos=1000):
     return [(t, vid, s, 0, ln, 0, p // 5280, p) for t, s, ln, p in zip(times, spds, lanes, poss)]
 
 
+# Made-up stops for the test, one vehicle per rule of the accident report.
 EDGES = (
     stop(30, [0, 30, 60])
     + stop(31, [0, 30, 60, 90])
