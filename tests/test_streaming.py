@@ -127,3 +127,30 @@ def test_table_streams_equal_batch(spark, tables):
     from roadwatch.operators import trips
 
     assert bag(catalog.trip_sessions_stream(spark, tables).collect()) == bag(trips.trip_sessions(reports).collect())
+
+
+def test_feed_replay_counts_late_reports_where_they_arrive(spark, scratch):
+    from roadwatch.schema import LINES_SCHEMA
+    from roadwatch.streaming import jobs
+    from roadwatch.streaming.sources import stage_by_batch
+
+    # Made-up raw lines for the test: one stop whose last report arrives late,
+    # and an invalid line.
+    lines = [
+        (1, 0, "100,7,0,1,1,0,3,16000"),
+        (2, 0, "130,7,0,1,2,0,3,16000"),
+        (3, 1, "160,7,0,1,1,0,3,16000"),
+        (4, 1, "oops"),
+        (5, 2, "40,7,0,1,1,0,3,16000"),
+        (6, 2, "190,8,95,1,1,0,3,17000"),
+    ]
+    stage_by_batch(spark.createDataFrame(lines, LINES_SCHEMA), f"{scratch}/staged")
+    jobs.run_to_end(
+        spark,
+        lambda: jobs.replay_reports(spark, f"{scratch}/staged"),
+        streams.accidents_stream,
+        f"{scratch}/out",
+        f"{scratch}/ck",
+    )
+    got = [(r.time1, r.time2, r.vid) for r in read_report_csv(spark, f"{scratch}/out", "accidents").collect()]
+    assert got == [(100, 40, 7)]
