@@ -24,7 +24,6 @@ from roadwatch.sources.tables import lines_in, reports_in, table_path, zones_in
 from roadwatch.streaming import jobs
 from roadwatch.streaming import reports as streams
 from roadwatch.streaming.sources import report_stream, stage_by_batch
-from roadwatch.schema import TRIP_KEYS
 
 
 def _stream_path(tables_dir: str, name: str) -> str:
@@ -219,7 +218,7 @@ def late_zone_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Streams -------------------------------------------------------------------
 
-def _report_stream_run(spark: SparkSession, tables_dir: str, name: str, transform, ddl_name: str | None, close: bool):
+def _report_stream_run(spark: SparkSession, tables_dir: str, name: str, transform, close: bool) -> str:
     work = work_dir(spark, name)
     jobs.run_to_end(
         spark,
@@ -233,30 +232,30 @@ def _report_stream_run(spark: SparkSession, tables_dir: str, name: str, transfor
 
 
 def speed_fines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = _report_stream_run(spark, tables_dir, "speedfines-stream", streams.speed_fines_stream, None, False)
+    work = _report_stream_run(spark, tables_dir, "speedfines-stream", streams.speed_fines_stream, False)
     return read_report_csv(spark, f"{work}/out", "speedfines")
 
 
 def avg_speed_fines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = _report_stream_run(spark, tables_dir, "avgspeedfines-stream", streams.avg_speed_fines_stream, None, True)
+    work = _report_stream_run(spark, tables_dir, "avgspeedfines-stream", streams.avg_speed_fines_stream, True)
     return read_report_csv(spark, f"{work}/out", "avgspeedfines")
 
 
 def trip_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = _report_stream_run(spark, tables_dir, "trips-stream", streams.trip_sessions_stream, None, True)
+    work = _report_stream_run(spark, tables_dir, "trips-stream", streams.trip_sessions_stream, True)
     return spark.read.schema(
         "vid INT, xway INT, dir INT, start_time INT, end_time INT, reports BIGINT"
     ).csv(f"{work}/out").where(F.col("vid").isNotNull())
 
 
 def accidents_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = _report_stream_run(spark, tables_dir, "accidents-stream", streams.accidents_stream, None, False)
+    work = _report_stream_run(spark, tables_dir, "accidents-stream", streams.accidents_stream, False)
     return read_report_csv(spark, f"{work}/out", "accidents")
 
 
 def accidents_stream_timeout(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = _report_stream_run(
-        spark, tables_dir, "accidents-timeout-stream", streams.accidents_stream_timeout, None, False
+        spark, tables_dir, "accidents-timeout-stream", streams.accidents_stream_timeout, False
     )
     return read_report_csv(spark, f"{work}/out", "accidents")
 
