@@ -172,9 +172,15 @@ def previous_elements(
     )
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(-n, -1)
     carry = tails.select(*keys, "_bucket", last_n(F.flatten(F.collect_list("_tail").over(wb)), n).alias("_carry"))
-    joined = ranked.join(carry, [*keys, "_bucket"], "inner")
+    # A null-safe join keeps keys with nulls and adds no not-null filters that
+    # would make the two branches differ.
+    carry = carry.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_bucket").alias("_c_bucket"), "_carry")
+    cond = [ranked[k].eqNullSafe(carry[f"_c_{k}"]) for k in keys] + [ranked["_bucket"].eqNullSafe(carry["_c_bucket"])]
+    joined = ranked.join(carry, cond, "inner")
     return joined.select(
-        *keys, *[F.col(f"_elem.{c}").alias(c) for c in fields], last_n(F.concat("_carry", "_inb"), n).alias("_prev")
+        *[ranked[k] for k in keys],
+        *[F.col(f"_elem.{c}").alias(c) for c in fields],
+        last_n(F.concat("_carry", "_inb"), n).alias("_prev"),
     )
 
 
