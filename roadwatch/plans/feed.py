@@ -120,9 +120,25 @@ def validate_report_lines(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", is_valid_line(F.col("line")).alias("valid"))
 
 
+def valid_reports(checked: DataFrame, keep: tuple[str, ...] = ("line_id", "batch_no")) -> DataFrame:
+    """The typed reports of the valid rows of :func:`checked_lines`.
+
+    A filter on ``valid`` would be pushed below the projection that splits
+    the line and split it a second time; a generator that yields the report
+    of a valid line and nothing for an invalid one keeps a single split.
+    """
+    report = F.struct(*[F.col(c) for c in REPORT_COLUMNS])
+    none = F.array().cast(f"array<{report_struct_ddl()}>")
+    return checked.select(*keep, F.inline(F.when(F.col("valid"), F.array(report)).otherwise(none)))
+
+
+def report_struct_ddl() -> str:
+    return "struct<" + ",".join(f"{c}:int" for c in REPORT_COLUMNS) + ">"
+
+
 def parse_report_lines(lines: DataFrame) -> DataFrame:
     """Valid lines as typed reports: line_id, batch_no and the eight fields."""
-    return checked_lines(lines).where("valid").select("line_id", "batch_no", *REPORT_COLUMNS)
+    return valid_reports(checked_lines(lines))
 
 
 def quarantine_report_lines(lines: DataFrame) -> DataFrame:
