@@ -81,22 +81,24 @@ FROM z JOIN w USING (batch_no) WHERE z.time < w.wm
 """
 
 
-def checked_lines(lines: DataFrame) -> DataFrame:
+def checked_lines(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Lines with ``valid`` and, for valid lines, the eight report columns.
 
     The line is split and its fields converted once; validity and the typed
-    columns are derived from those columns.
+    columns are derived from those columns. ``extra`` columns are carried along.
     """
     fields = F.col("_fields")
     typed = lines.select(
         "line_id",
         "batch_no",
+        *extra,
         "line",
         F.col("line").rlike(LINE_PATTERN).alias("_shape"),
         line_fields(F.col("line")).alias("_fields"),
     ).select(
         "line_id",
         "batch_no",
+        *extra,
         "line",
         "_shape",
         *[F.get(fields, i).try_cast("int").alias(f"_{name}") for i, name in enumerate(REPORT_COLUMNS)],
@@ -109,6 +111,7 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     return checked.select(
         "line_id",
         "batch_no",
+        *extra,
         "line",
         "valid",
         *[F.when(F.col("valid"), F.col(f"_{name}")).alias(name) for name in REPORT_COLUMNS],

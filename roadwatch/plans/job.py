@@ -1,11 +1,14 @@
 """The application as a batch job: raw report lines in, three CSV reports out.
 
-    python -m roadwatch.plans.job LINES_TABLE OUTPUT_DIR
-
-reads the raw feed once (a table of line_id, batch_no, line), sets invalid
-lines aside in ``OUTPUT_DIR/rejected`` with their line_id and reason instead
-of failing, and writes ``speedfines``, ``avgspeedfines`` and ``accidents`` as
-headerless CSV folders in ``OUTPUT_DIR``, replacing earlier output.
+    python -m roadwatch.plans.job INPUT OUTPUT_DIR [--text]
+
+reads the raw feed once (a Parquet table of line_id, batch_no, line, or with
+``--text`` a folder of text files, one report per line), sets invalid lines
+aside in ``OUTPUT_DIR/rejected`` with their line_id and reason instead of
+failing, and writes ``speedfines``, ``avgspeedfines`` and ``accidents`` as
+headerless CSV folders in ``OUTPUT_DIR``, replacing earlier output. Lines
+read from text files have no line_id; their rejected rows carry the file
+name in ``source`` instead.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from roadwatch.plans.feed import checked_lines
 from roadwatch.plans.speeding import speed_fines
 from roadwatch.schema import REPORT_COLUMNS
 from roadwatch.sources.reports_csv import read_report_csv, write_report, write_reports_csv
+from roadwatch.sources.feed import read_lines
 from roadwatch.sources.tables import read_lines_table
 
 
@@ -47,17 +51,31 @@ def _counts(spark: SparkSession, paths: dict[str, str], rejected: DataFrame) ->
     return out
 
 
-def run_telematics_job(spark: SparkSession, lines_path: str, output_dir: str) -> DataFrame:
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    lines = read_lines(spark, path)
+    return lines.select(
+        F.lit(None).cast("long").alias("line_id"),
+        F.lit(None).cast("int").alias("batch_no"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("source"),
+    )
+
+
+def run_telematics_job(spark: SparkSession, lines_path: str, output_dir: str, text: bool = False) -> DataFrame:
     """Run the job; returns one row per output (report, rows), rejected lines included.
 
     The lines are parsed once and kept on executors' memory and disk while
     the four outputs are written.
     """
     out = output_dir.rstrip("/")
-    checked = checked_lines(read_lines_table(spark, lines_path)).persist(StorageLevel.MEMORY_AND_DISK)
+    if text:
+        lines = _text_lines(spark, lines_path)
+    else:
+        lines = read_lines_table(spark, lines_path).withColumn("source", F.lit(lines_path))
+    checked = checked_lines(lines, extra=("source",)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         checked.where(~F.col("valid")).select(
-            "line_id", "batch_no", "line", invalid_reason(F.col("line")).alias("reason")
+            "line_id", "batch_no", "source", "line", invalid_reason(F.col("line")).alias("reason")
         ).write.mode("overwrite").parquet(f"{out}/rejected")
         reports = checked.where("valid").select(*REPORT_COLUMNS)
         paths = {}
@@ -82,13 +100,14 @@ def deliver_report_files(reports: DataFrame, output_dir: str) -> DataFrame:
 
 
 def main(argv: list[str]) -> int:
-    if len(argv) != 3:
+    args = [a for a in argv[1:] if a != "--text"]
+    if len(args) != 2:
         print(__doc__, file=sys.stderr)
         return 2
     from roadwatch.session import build_session
 
     spark = build_session()
-    run_telematics_job(spark, argv[1], argv[2]).show()
+    run_telematics_job(spark, args[0], args[1], text="--text" in argv).show()
     return 0
 
 

@@ -19,6 +19,19 @@ from pyspark.sql import functions as F
 BATCH_DIR = "batch_no"
 
 
+def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Raw text lines (``value``), one row per line, split on line feeds only.
+
+    The splittable line reader: large files are read by many tasks, a
+    carriage return before the line feed stays in the line. Hadoop's reader
+    drops a byte-order mark at the very start of a file; use
+    :func:`read_feed_lines` where that byte matters.
+    """
+    if streaming:
+        return spark.readStream.schema("value STRING").text(path, lineSep="\n")
+    return spark.read.schema("value STRING").text(path, lineSep="\n")
+
+
 def write_feed_files(lines: DataFrame, folder: str) -> None:
     """Write one text file per batch_no below ``folder``, lines in line_id order.
 

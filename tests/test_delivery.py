@@ -39,3 +39,23 @@ def test_telematics_job_counts(spark, tables, scratch):
     assert counts["rejected"] > 0 and counts["speedfines"] > 0
     again = {r.report: r.rows for r in run_telematics_job(spark, table_path(tables, "report_lines"), scratch).collect()}
     assert again == counts
+
+
+def test_telematics_job_reads_text_files(spark, tables, scratch):
+    from roadwatch.sources.feed import write_feed_files
+    from roadwatch.sources.tables import lines_in
+
+    write_feed_files(lines_in(spark, tables), f"{scratch}/feed")
+    from_text = {r.report: r.rows for r in run_telematics_job(spark, f"{scratch}/feed", f"{scratch}/out", text=True).collect()}
+    from_table = {
+        r.report: r.rows for r in run_telematics_job(spark, table_path(tables, "report_lines"), f"{scratch}/out2").collect()
+    }
+    assert from_text == from_table
+
+
+def test_write_report_single_file(spark, scratch):
+    from roadwatch.sources.reports_csv import write_report
+
+    df = three_reports(reports_df(spark, [(0, 1, 95, 0, 1, 0, 0, 10), (30, 1, 96, 0, 1, 0, 0, 10)]))["speedfines"]
+    write_report(df, f"{scratch}/speedfines.csv", single_file=True)
+    assert sorted(open(f"{scratch}/speedfines.csv").read().splitlines()) == ["0,1,0,0,0,95", "30,1,0,0,0,96"]
