@@ -19,7 +19,7 @@ from roadwatch.plans import feed, quality, speeding, summaries
 from roadwatch.plans.job import deliver_report_files, run_telematics_job
 from roadwatch.session import work_dir
 from roadwatch.sources.feed import read_feed_lines, write_feed_files
-from roadwatch.sources.reports_csv import read_report_csv, write_report_file
+from roadwatch.sources.reports_csv import read_report_csv, write_report
 from roadwatch.sources.tables import lines_in, reports_in, table_path, zones_in
 from roadwatch.streaming import jobs
 from roadwatch.streaming import reports as streams
@@ -35,24 +35,24 @@ def _stream_path(tables_dir: str, name: str) -> str:
 # Application reports -------------------------------------------------------
 
 def speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Speed fines, also delivered as headerless CSV ``speedfines``."""
-    out = work_dir(spark, "speedfines")
-    write_report_file(speeding.speed_fines(reports_in(spark, tables_dir)), out, "speedfines.csv")
-    return read_report_csv(spark, f"{out}/speedfines.csv", "speedfines")
+    """Speed fines, delivered as the headerless CSV output ``speedfines``."""
+    out = f"{work_dir(spark, 'reports')}/speedfines"
+    write_report(speeding.speed_fines(reports_in(spark, tables_dir)), out)
+    return read_report_csv(spark, out, "speedfines")
 
 
 def avg_speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Average-speed fines, also delivered as headerless CSV ``avgspeedfines``."""
-    out = work_dir(spark, "avgspeedfines")
-    write_report_file(avg.avg_speed_fines(reports_in(spark, tables_dir)), out, "avgspeedfines.csv")
-    return read_report_csv(spark, f"{out}/avgspeedfines.csv", "avgspeedfines")
+    """Average-speed fines, delivered as the headerless CSV output ``avgspeedfines``."""
+    out = f"{work_dir(spark, 'reports')}/avgspeedfines"
+    write_report(avg.avg_speed_fines(reports_in(spark, tables_dir)), out)
+    return read_report_csv(spark, out, "avgspeedfines")
 
 
 def accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accident alerts, also delivered as headerless CSV ``accidents``."""
-    out = work_dir(spark, "accidents")
-    write_report_file(acc.accidents(reports_in(spark, tables_dir)), out, "accidents.csv")
-    return read_report_csv(spark, f"{out}/accidents.csv", "accidents")
+    """Accident alerts, delivered as the headerless CSV output ``accidents``."""
+    out = f"{work_dir(spark, 'reports')}/accidents"
+    write_report(acc.accidents(reports_in(spark, tables_dir)), out)
+    return read_report_csv(spark, out, "accidents")
 
 
 def telematics_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,3 +103,45 @@ def test_stopped_count_gives_n_minus_three(spark, stops):
     assert len(got) == sum(max(0, n - 3) for n in per_place.values())
     for r in got:
         assert r.time1 <= r.time2
+
+
+def brute_consecutive(rows, gap=31):
+    """The documented rule, written plainly: per vehicle, highway and direction,
+    distinct rows in (time, pos, seg, spd, lane) order; runs of stopped reports
+    at one place with no gap above 31 s; a window per fourth report of a run."""
+    out = []
+    keys = {(r[1], r[3], r[5]) for r in rows}
+    for key in keys:
+        seq = sorted(
+            {r for r in rows if (r[1], r[3], r[5]) == key},
+            key=lambda r: (r[0], r[7], r[6], -1 if r[2] is None else r[2], -1 if r[4] is None else r[4]),
+        )
+        run = []
+        for r in seq:
+            stopped = r[2] == 0
+            if run and stopped and run[-1][6] == r[6] and run[-1][7] == r[7] and r[0] - run[-1][0] <= gap:
+                run.append(r)
+            else:
+                run = [r] if stopped else []
+            if len(run) >= 4:
+                out.append((run[-4][0], r[0], r[1], r[3], r[6], r[5], r[7]))
+    return bag(out)
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(0, 300),  # time
+            st.integers(0, 1),  # vid
+            st.sampled_from([0, 0, 0, 5, None]),  # spd
+            st.integers(0, 1),  # lane
+            st.sampled_from([100, 100, 101]),  # pos
+        ),
+        max_size=40,
+    )
+)
+def test_consecutive_rule_matches_brute_force(spark, picks):
+    rows = [(t, v, s, 0, ln, 0, 0, p) for t, v, s, ln, p in picks]
+    got = accidents.accidents_consecutive(reports_df(spark, rows) if rows else reports_df(spark, []).limit(0))
+    assert bag(got.collect()) == brute_consecutive(rows)

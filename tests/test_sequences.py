@@ -78,3 +78,10 @@ def test_hot_key_spans_many_buckets(spark):
     agg = df.groupBy("k", "time").agg(F.count(F.lit(1)).alias("n"))
     got = gap_sessions(agg, ["k"], 31, [("n", "sum")], bucket_seconds=600).select("k", "start_time", "end_time", "n")
     assert bag(got.collect()) == brute_sessions(rows, 31)
+
+
+def test_expanded_copies_spread_over_tasks(spark):
+    df = spark.createDataFrame([("hot", 50)], "x STRING, n LONG")
+    spread = expand_copies(df, "n", chunk=5).select(F.spark_partition_id().alias("p"))
+    counts = {r.p for r in spread.collect()}
+    assert spread.count() == 50 and len(counts) > 1
