@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.operators.sequences import DEFAULT_BUCKET_SECONDS, expand_copies, last_n, previous_elements
@@ -131,39 +131,51 @@ def _continues(a: Column, b: Column, gap: int) -> Column:
 
 
 def stop_run_windows(
-    reports: DataFrame, keys: Sequence[str], size: int = ACCIDENT_WINDOW, gap: int = 31
+    reports: DataFrame,
+    keys: Sequence[str],
+    size: int = ACCIDENT_WINDOW,
+    gap: int = 31,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Count windows inside runs of consecutive stopped reports at one place.
 
     Each key's reports are ordered by time, then pos, seg, spd and lane; exact
-    copies of a row count once. A run is a maximal sequence of consecutive reports
-    with spd = 0 at the same seg and pos, no two more than ``gap`` seconds
-    apart; any other report ends it. A run of n reports gives n - size + 1
-    windows: keys, seg, pos, time1, time2.
+    copies of a row count once. A run is a maximal sequence of consecutive
+    reports with spd = 0 at the same seg and pos, no two more than ``gap``
+    seconds apart; any other report ends it. A run of n reports gives
+    n - size + 1 windows: keys, seg, pos, time1, time2.
+
+    The reports of a window lie within ``(size - 1) * gap`` seconds of its last
+    one, so each time bucket only needs a copy of that much of the bucket
+    before it: one shuffle to deduplicate, one to sort each (key, bucket)
+    slice, and no look-back join.
     """
+    if size < 2:
+        raise ValueError("a stop window holds at least two reports")
     keys = list(keys)
-    # Each distinct row is one element; rows differing only in lane are
-    # distinct reports at one place and time, ordered by lane last.
-    order = ["time", "pos", "seg", "spd", "lane"]
-    points = reports.groupBy(*keys, *order).agg(F.lit(1).cast("long").alias("_copies"))
     back = size - 1
-    points = previous_elements(points, keys, order, ["_copies"], back + 1)
-    prev = F.col("_prev")
-    have = F.size(prev)
-    here = F.struct(*[F.col(c) for c in order])
-    joins_here = (have > 0) & _continues(F.get(prev, have - 1), here, gap)
-    # Earlier points in the same run: a suffix of `_prev` linked to this point.
-    in_run = F.filter(
-        prev,
-        lambda e, i: joins_here
-        & F.when(i >= have - 1, F.lit(True)).otherwise(
-            F.forall(F.sequence(i + 1, have - 1), lambda m: _continues(F.get(prev, m - 1), F.get(prev, m), gap))
-        ),
-    )
-    before = copies_before(in_run, back)
-    starts = F.when(F.col("spd") == 0, window_starts(before, F.col("_copies"), F.col("time"), size)).otherwise(
-        F.array().cast("array<struct<time1:int,_m:bigint>>")
+    reach = back * gap
+    if bucket_seconds <= reach:
+        raise ValueError("bucket_seconds must exceed (size - 1) * gap")
+    order = ["time", "pos", "seg", "spd", "lane"]
+    rows = reports.select(*keys, *order).distinct()
+    t = F.col("time").cast("long")
+    bucket = F.floor(t / F.lit(bucket_seconds)).cast("long")
+    near_next = t >= (bucket + 1) * F.lit(bucket_seconds) - F.lit(reach)
+    shifts = F.when(near_next, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    placed = rows.withColumn("_shift", F.explode(shifts)).withColumn("_bucket", bucket + F.col("_shift"))
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    elem = F.struct(*[F.col(c) for c in order])
+    looked = placed.select(
+        "*", *[F.lag(elem, k).over(w).alias(f"_prev{k}") for k in range(back, 0, -1)]
+    ).where(F.col("_shift") == 0)
+    # A window ends here when this report and the `back` reports before it
+    # form one unbroken run: every link between neighbours continues the stop.
+    chain = [F.col(f"_prev{k}") for k in range(back, 0, -1)] + [elem]
+    full = F.col("spd") == 0
+    for earlier, later in zip(chain, chain[1:]):
+        full = full & _continues(earlier, later, gap)
+    windows = looked.where(full).select(
+        *keys, "seg", "pos", chain[0]["time"].alias("time1"), F.col("time").alias("time2")
     )
-    windows = points.select(*keys, "seg", "pos", F.col("time").alias("time2"), F.explode(starts).alias("_w"))
-    windows = windows.select(*keys, "seg", "pos", "_w.time1", "time2", "_w._m")
-    return expand_copies(windows, "_m")
+    return windows
