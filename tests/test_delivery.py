@@ -59,3 +59,14 @@ def test_write_report_single_file(spark, scratch):
     df = three_reports(reports_df(spark, [(0, 1, 95, 0, 1, 0, 0, 10), (30, 1, 96, 0, 1, 0, 0, 10)]))["speedfines"]
     write_report(df, f"{scratch}/speedfines.csv", single_file=True)
     assert sorted(open(f"{scratch}/speedfines.csv").read().splitlines()) == ["0,1,0,0,0,95", "30,1,0,0,0,96"]
+
+
+def test_stream_job_counts_equal_batch_job(spark, tables, scratch):
+    from roadwatch.streaming.jobs import run_telematics_stream_job
+
+    batch = {r.report: r.rows for r in run_telematics_job(spark, table_path(tables, "report_lines"), f"{scratch}/b").collect()}
+    stream = {
+        r.report: r.rows
+        for r in run_telematics_stream_job(spark, table_path(tables, "report_lines") + "*", f"{scratch}/s").collect()
+    }
+    assert stream == batch

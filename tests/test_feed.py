@@ -89,9 +89,11 @@ def test_feed_files_round_trip_table(spark, tables, scratch):
     assert got == bag((r.batch_no, r.line) for r in source.collect())
 
 
-def test_feed_audits_match_sql(spark, tables):
-    con = duck(tables)
-    source = lines_in(spark, tables)
+@pytest.mark.parametrize("name", ["sf", "odd"])
+def test_feed_audits_match_sql(spark, tables, odd_tables, name):
+    folder = tables if name == "sf" else odd_tables
+    con = duck(folder)
+    source = lines_in(spark, folder)
     same_as_sql(feed.validate_report_lines(source), con, feed.VALIDATE_REPORT_LINES_SQL)
     same_as_sql(feed.parse_report_lines(source), con, feed.INGEST_REPORTS_SQL)
     same_as_sql(feed.feed_batch_stats(source), con, feed.FEED_BATCH_STATS_SQL)
