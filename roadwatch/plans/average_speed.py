@@ -33,6 +33,8 @@ from roadwatch.schema import AVG_SPEED_FINE_COLUMNS, TRIP_KEYS
 
 # Zone tables larger than this are joined with a shuffle instead of a broadcast.
 MAX_BROADCAST_ZONE_SEGMENTS = 200_000
+# Salts of the shuffle join of reports to zone segments beyond that size.
+JOIN_SALTS = 64
 
 # Reference SQL over `position_reports` and `speed_zones` views, for tests.
 AVG_SPEED_FINES_SQL = f"""
@@ -118,9 +120,16 @@ def zone_trips(reports: DataFrame, zones: DataFrame, gap_seconds: int = TRIP_GAP
         F.col("dir").alias("zone_dir"),
         F.explode(F.sequence(F.col("first_seg"), F.col("last_seg"))).alias("seg"),
     )
+    located = reports.select("time", "vid", "xway", "dir", "seg", "pos")
     if segments.count() <= MAX_BROADCAST_ZONE_SEGMENTS:
-        segments = F.broadcast(segments)
-    located = reports.select("time", "vid", "xway", "dir", "seg", "pos").join(segments, "seg", "inner")
+        located = located.join(F.broadcast(segments), "seg", "inner")
+    else:
+        # Only about a hundred segments exist, so a plain shuffle join on seg
+        # would load a few tasks with everything; salt the reports and copy
+        # each zone segment once per salt.
+        salt = F.pmod(F.xxhash64("vid", "time", "pos"), F.lit(JOIN_SALTS))
+        salted = segments.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(JOIN_SALTS - 1))))
+        located = located.withColumn("_salt", salt).join(salted, ["seg", "_salt"], "inner").drop("_salt")
     located = located.where(
         (F.col("zone_xway").isNull() | (F.col("zone_xway") == F.col("xway")))
         & (F.col("zone_dir").isNull() | (F.col("zone_dir") == F.col("dir")))

@@ -111,3 +111,10 @@ def test_zone_speed_quantiles_within_rank_error(spark, tables):
             slack = max(1, 0.01 * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= slack
+
+
+def test_zone_join_without_broadcast(spark, tables, monkeypatch):
+    reports, zones = reports_in(spark, tables), zones_in(spark, tables)
+    expected = bag(average_speed.zone_avg_speed_fines(reports, zones).collect())
+    monkeypatch.setattr(average_speed, "MAX_BROADCAST_ZONE_SEGMENTS", 0)
+    assert bag(average_speed.zone_avg_speed_fines(reports, zones).collect()) == expected
