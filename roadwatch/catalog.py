@@ -169,6 +169,10 @@ def report_range_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.report_range_violations(reports_in(spark, tables_dir))
 
 
+def segment_minute_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.segment_minute_stats(reports_in(spark, tables_dir))
+
+
 def segment_speed_p85_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.segment_speed_p85_approx(reports_in(spark, tables_dir))
 

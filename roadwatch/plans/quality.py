@@ -51,6 +51,32 @@ WHERE len(issues) > 0
 """
 
 
+SEGMENT_MINUTE_STATS_SQL = """
+SELECT xway, dir, seg, CAST(time // 60 AS INTEGER) AS minute, COUNT(*) AS reports,
+       COUNT(DISTINCT vid) AS vehicles, AVG(spd) AS avg_spd
+FROM position_reports GROUP BY 1, 2, 3, 4
+"""
+
+
+def segment_minute_stats(reports: DataFrame) -> DataFrame:
+    """Per highway, direction, segment and minute: reports, distinct vehicles
+    and mean reported speed (null speeds left out), the traffic picture a
+    road operator watches for congestion.
+
+    Distinct vehicles are counted in two steps, one row per vehicle first, so
+    both steps are plain partial hash aggregations.
+    """
+    minute = F.floor(F.col("time") / 60).cast("int").alias("minute")
+    keys = ["xway", "dir", "seg", "minute"]
+    per_vehicle = reports.select("xway", "dir", "seg", minute, "vid", "spd").groupBy(*keys, "vid").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("spd").alias("s"), F.count("spd").alias("c")
+    )
+    per_segment = per_vehicle.groupBy(*keys).agg(
+        F.sum("n").alias("reports"), F.count(F.lit(1)).alias("vehicles"), F.sum("s").alias("s"), F.sum("c").alias("c")
+    )
+    return per_segment.select(*keys, "reports", "vehicles", (F.col("s") / F.col("c")).alias("avg_spd"))
+
+
 def duplicate_reports(reports: DataFrame) -> DataFrame:
     """Reports received more than once (all eight columns equal, nulls equal), with copies."""
     groups = reports.groupBy(*REPORT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))

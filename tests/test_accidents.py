@@ -71,6 +71,7 @@ def test_summaries_match_sql(spark, tables, odd_tables, name):
     same_as_sql(summaries.highway_violation_summary(reports), con, summaries.HIGHWAY_VIOLATION_SUMMARY_SQL)
     same_as_sql(quality.duplicate_reports(reports), con, quality.DUPLICATE_REPORTS_SQL)
     same_as_sql(quality.report_range_violations(reports), con, quality.REPORT_RANGE_VIOLATIONS_SQL)
+    same_as_sql(quality.segment_minute_stats(reports), con, quality.SEGMENT_MINUTE_STATS_SQL)
 
 
 def test_segment_p85_within_rank_error(spark, tables):
