@@ -128,8 +128,14 @@ def gap_session_labels(
     # key that no int time can take so the join can match them.
     pieces = pieces.withColumn("_lkey", F.coalesce(F.col("_local").cast("long"), F.lit(-(2**63))))
     starts = pieces.select(*keys, "_bucket", "_local", "_lkey").distinct()
-    starts = starts.withColumn("start_time", _piece_starts(starts, keys)).drop("_local")
-    return pieces.join(starts, [*keys, "_bucket", "_lkey"], "inner").drop("_bucket", "_local", "_lkey")
+    starts = starts.withColumn("start_time", _piece_starts(starts, keys))
+    starts = starts.select(
+        *[F.col(c).alias(f"_s_{c}") for c in [*keys, "_bucket", "_lkey"]], "start_time"
+    )
+    # Null-safe, so keys with nulls are kept and both branches stay identical.
+    cond = [pieces[c].eqNullSafe(starts[f"_s_{c}"]) for c in [*keys, "_bucket", "_lkey"]]
+    labelled = pieces.join(starts, cond, "inner")
+    return labelled.select(*[pieces[c] for c in points.columns], "start_time")
 
 
 def previous_elements(
