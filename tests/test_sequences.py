@@ -85,3 +85,15 @@ def test_expanded_copies_spread_over_tasks(spark):
     spread = expand_copies(df, "n", chunk=5).select(F.spark_partition_id().alias("p"))
     counts = {r.p for r in spread.collect()}
     assert spread.count() == 50 and len(counts) > 1
+
+
+def test_null_keys_are_kept(spark):
+    from roadwatch.operators.sequences import gap_session_labels
+
+    df = spark.createDataFrame([(None, 0), (None, 10), (None, 100), (1, 0)], "k INT, time INT")
+    labelled = {(r.k, r.time): r.start_time for r in gap_session_labels(df, ["k"], 31).collect()}
+    assert labelled == {(None, 0): 0, (None, 10): 0, (None, 100): 100, (1, 0): 0}
+    prev = previous_elements(df, ["k"], ["time"], [], 2).collect()
+    assert {(r.k, r.time): [e.time for e in r._prev] for r in prev} == {
+        (None, 0): [], (None, 10): [0], (None, 100): [0, 10], (1, 0): []
+    }
