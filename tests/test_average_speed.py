@@ -15,7 +15,10 @@ def report(vid, time, pos, dir_=0, spd=70):
 def edge_reports():
     """Made-up trips for the test, one vehicle per rule of the average-speed fines."""
     rows = []
-    add = lambda vid, times, poss, d=0: rows.extend(report(vid, t, p, d) for t, p in zip(times, poss))
+
+    def add(vid, times, poss, d=0):
+        rows.extend(report(vid, t, p, d) for t, p in zip(times, poss))
+
     add(10, [0, 30, 60, 90, 120], [A, B, C, D, E])
     add(11, [0, 30, 60, 90, 120], [E, D, C, B, A], 1)
     add(12, [0, 30, 60, 90], [A, B, C, D])
