@@ -96,7 +96,7 @@ def test_late_reports_are_dropped(spark, scratch):
 
 
 def test_speed_fines_resume_without_loss_or_repeats(spark, tables, scratch):
-    reports = reports_in(spark, tables).where("vid % 7 = 1").collect()
+    reports = reports_in(spark, tables).collect()
     replay = Replay(spark, scratch, streams.speed_fines_stream)
     for batch in cut([tuple(r) for r in reports], 3000, 7000):
         replay.feed(batch)
