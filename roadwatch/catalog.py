@@ -264,6 +264,23 @@ def accidents_stream_timeout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_report_csv(spark, f"{work}/out", "accidents")
 
 
+def zone_avg_speed_fines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-zone average-speed fines on a stream of the reports, closed at end of input."""
+    zones = zones_in(spark, tables_dir)
+    work = _report_stream_run(
+        spark, tables_dir, "zone-fines-stream", lambda s: streams.zone_avg_speed_fines_stream(s, zones), True
+    )
+    return spark.read.schema(
+        "zone_id BIGINT, time1 INT, time2 INT, vid INT, xway INT, dir INT, avg_spd DOUBLE"
+    ).csv(f"{work}/out")
+
+
+def accidents_consecutive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documented stop rule on a stream of the reports."""
+    work = _report_stream_run(spark, tables_dir, "consecutive-stream", streams.accidents_consecutive_stream, False)
+    return read_report_csv(spark, f"{work}/out", "accidents")
+
+
 def ingest_reports_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "ingest-stream")
     lines = jobs.lines_stream(spark, _stream_path(tables_dir, "report_lines"))

@@ -180,6 +180,126 @@ def accidents_stream_timeout(
     return alerts.select(*ACCIDENT_COLUMNS)
 
 
+def zone_avg_speed_fines_stream(
+    reports: DataFrame, zones: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS, delay: str = WATERMARK_DELAY
+) -> DataFrame:
+    """Average-speed fines of every configured zone on a report stream.
+
+    The zone table is static configuration: it is expanded to one row per
+    zone segment and broadcast into a stream-static join. The watermark is
+    set on the reports before the join, so an end-of-input marker reaches it
+    whatever zones exist. Each trip of each zone is appended once it closes.
+    """
+    timed = with_event_time(reports, delay)
+    segments = zones.where(F.col("max_avg_mph").isNotNull() & (F.col("first_seg") <= F.col("last_seg"))).select(
+        "zone_id",
+        "first_seg",
+        "last_seg",
+        "max_avg_mph",
+        F.col("xway").alias("zone_xway"),
+        F.col("dir").alias("zone_dir"),
+        F.explode(F.sequence(F.col("first_seg"), F.col("last_seg"))).alias("seg"),
+    )
+    located = timed.join(F.broadcast(segments), "seg", "inner").where(
+        (F.col("zone_xway").isNull() | (F.col("zone_xway") == F.col("xway")))
+        & (F.col("zone_dir").isNull() | (F.col("zone_dir") == F.col("dir")))
+    )
+    zone_keys = ["zone_id", "first_seg", "last_seg", "max_avg_mph"]
+    trips = located.groupBy(
+        *zone_keys, *TRIP_KEYS, F.session_window("ts", f"{gap_seconds} seconds").alias("_session")
+    ).agg(
+        F.min(F.struct("pos", "time", "seg")).alias("_lo"),
+        F.min(F.struct(F.bitwise_not(F.col("pos")).alias("npos"), "time", "seg")).alias("_hi"),
+    )
+    lo_pos, hi_pos = F.col("_lo.pos"), F.bitwise_not(F.col("_hi.npos"))
+    speed = average_speed_mph(lo_pos, hi_pos, F.col("_lo.time"), F.col("_hi.time"))
+    trips = trips.select(
+        *zone_keys, *TRIP_KEYS, F.col("_lo.time").alias("lo_time"), F.col("_hi.time").alias("hi_time"),
+        F.col("_lo.seg").alias("lo_seg"), F.col("_hi.seg").alias("hi_seg"), speed.alias("avg_spd"),
+    )
+    fined = trips.where(
+        (F.col("lo_seg") == F.col("first_seg"))
+        & (F.col("hi_seg") == F.col("last_seg"))
+        & ~F.isnan("avg_spd")
+        & (F.col("avg_spd") > F.col("max_avg_mph"))
+    )
+    east = F.col("dir") == 0
+    return fined.select(
+        "zone_id",
+        F.when(east, F.col("lo_time")).otherwise(F.col("hi_time")).alias("time1"),
+        F.when(east, F.col("hi_time")).otherwise(F.col("lo_time")).alias("time2"),
+        "vid",
+        "xway",
+        "dir",
+        "avg_spd",
+    )
+
+
+_STOP_ORDER = ["time", "pos", "seg", "spd", "lane"]
+
+
+def _stop_runs_fn(size: int, gap: int):
+    back = size - 1
+
+    def update(keys: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(batches), ignore_index=True)[_STOP_ORDER]
+        if state.exists:
+            kept = pd.DataFrame({c: list(v) for c, v in zip(_STOP_ORDER, state.get)})
+            new = pd.concat([kept.assign(_old=True), new.assign(_old=False)], ignore_index=True)
+        else:
+            new = new.assign(_old=False)
+        # Exact copies count once; nulls sort first, as in the table report.
+        for c in ["spd", "lane"]:
+            new[f"_{c}_set"] = new[c].notna()
+            new[f"_{c}_val"] = new[c].fillna(0).astype(np.int64)
+        sort_cols = ["time", "pos", "seg", "_spd_set", "_spd_val", "_lane_set", "_lane_val"]
+        seq = new.sort_values(sort_cols + ["_old"], ascending=[True] * 7 + [False], kind="stable")
+        seq = seq.drop_duplicates(subset=sort_cols, keep="first").reset_index(drop=True)
+        time = seq["time"].to_numpy(np.int64)
+        stopped = (seq["_spd_set"] & (seq["_spd_val"] == 0)).to_numpy()
+        same = (seq["seg"].to_numpy() == np.roll(seq["seg"].to_numpy(), 1)) & (
+            seq["pos"].to_numpy() == np.roll(seq["pos"].to_numpy(), 1)
+        )
+        link = stopped & np.roll(stopped, 1) & same & (time - np.roll(time, 1) <= gap)
+        link[:1] = False
+        full = stopped.copy()
+        for k in range(back):
+            full &= np.roll(link, k)
+        full[:back] = False
+        full &= ~seq["_old"].to_numpy()
+        ends = np.flatnonzero(full)
+        vid, xway, dir_ = keys
+        out = pd.DataFrame(
+            {
+                "time1": time[ends - back].astype(np.int32),
+                "time2": time[ends].astype(np.int32),
+                "vid": vid,
+                "xway": xway,
+                "seg": seq["seg"].to_numpy()[ends].astype(np.int32),
+                "dir": dir_,
+                "pos": seq["pos"].to_numpy()[ends].astype(np.int32),
+            }
+        )
+        tail = seq.iloc[max(0, len(seq) - back):]
+        state.update(tuple([None if pd.isna(v) else int(v) for v in tail[c]] for c in _STOP_ORDER))
+        yield out
+
+    return update
+
+
+def accidents_consecutive_stream(reports: DataFrame, size: int = ACCIDENT_WINDOW, gap_seconds: int = 31) -> DataFrame:
+    """The documented stop rule on a stream: per vehicle, highway and direction,
+    keep the last ``size - 1`` distinct reports as state and append a window
+    whenever a report completes ``size`` consecutive stopped reports at one
+    place, none more than ``gap_seconds`` apart. Each vehicle's reports must
+    arrive in non-decreasing order across micro-batches."""
+    state_ddl = ", ".join(f"{c} ARRAY<INT>" for c in _STOP_ORDER)
+    alerts = reports.select(*TRIP_KEYS, *_STOP_ORDER).groupBy(*TRIP_KEYS).applyInPandasWithState(
+        _stop_runs_fn(size, gap_seconds), ACCIDENTS_DDL, state_ddl, "append", GroupStateTimeout.NoTimeout
+    )
+    return alerts.select(*ACCIDENT_COLUMNS)
+
+
 def start_csv_stream(
     df: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True, name: str | None = None
 ) -> StreamingQuery:

@@ -154,3 +154,33 @@ def test_feed_replay_counts_late_reports_where_they_arrive(spark, scratch):
     )
     got = [(r.time1, r.time2, r.vid) for r in read_report_csv(spark, f"{scratch}/out", "accidents").collect()]
     assert got == [(100, 40, 7)]
+
+
+def test_consecutive_stops_across_batches(spark, scratch):
+    rows = EDGES + [(60, 30, 0, 0, 2, 0, 0, 1000), (90, 31, 0, 0, 1, 0, 0, 1000)]
+    replay = Replay(spark, scratch, streams.accidents_consecutive_stream)
+    for batch in cut(rows, 0, 30, 90):
+        replay.feed(batch)
+    expected = batch_accidents.accidents_consecutive(reports_df(spark, rows)).collect()
+    assert bag(replay.rows("accidents")) == bag(expected)
+
+
+def test_zone_fines_stream_across_batches(spark, scratch):
+    from roadwatch.plans.average_speed import zone_avg_speed_fines
+
+    zones = spark.createDataFrame(
+        [(1, None, None, 52, 56, 60, "all"), (2, 0, 0, 52, 54, 100, "east, high limit"), (3, 0, None, 53, 55, None, "none")],
+        "zone_id BIGINT, xway INT, dir INT, first_seg INT, last_seg INT, max_avg_mph INT, label STRING",
+    )
+    replay = Replay(spark, scratch, lambda s: streams.zone_avg_speed_fines_stream(s, zones), close=True)
+    for batch in cut(edge_reports(), 30, 121):
+        replay.feed(batch)
+    replay.end()
+    got = bag(
+        tuple(r)
+        for r in spark.read.schema("zone_id BIGINT, time1 INT, time2 INT, vid INT, xway INT, dir INT, avg_spd DOUBLE")
+        .csv(f"{scratch}/out")
+        .collect()
+    )
+    assert got == bag(zone_avg_speed_fines(reports_df(spark, edge_reports()), zones).collect())
+    assert sum(got.values()) > 0
