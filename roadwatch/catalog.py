@@ -56,124 +56,153 @@ def accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def telematics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch job over the raw feed table: three CSV reports and the rejected lines; returns row counts."""
     return run_telematics_job(spark, table_path(tables_dir, "report_lines"), work_dir(spark, "telematics"))
 
 
 def write_reports_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three reports as single CSV files; returns every written line with its file name."""
     return deliver_report_files(reports_in(spark, tables_dir), work_dir(spark, "reports-csv"))
 
 
 # Operators -----------------------------------------------------------------
 
 def speeding_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports strictly above 90 mph, all columns."""
     return filters.speeding_reports(reports_in(spark, tables_dir))
 
 
 def fine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every report in the fine layout (time, vid, xway, seg, dir, spd)."""
     return filters.fine_records(reports_in(spark, tables_dir))
 
 
 def zone_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports in segments 52 to 56."""
     return filters.zone_reports(reports_in(spark, tables_dir))
 
 
 def stopped_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports with zero speed."""
     return filters.stopped_reports(reports_in(spark, tables_dir))
 
 
 def with_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every report with its event-time timestamp ``ts``."""
     return filters.with_event_time(reports_in(spark, tables_dir))
 
 
 def trip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips of every vehicle on every highway and direction, cut at gaps above 31 s."""
     return trips.trip_sessions(reports_in(spark, tables_dir))
 
 
 def trip_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips through segments 52 to 56 with their lowest and highest report."""
     return trips.trip_endpoints(reports_in(spark, tables_dir))
 
 
 def trip_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average speed of every trip through segments 52 to 56."""
     return trips.trip_speeds(reports_in(spark, tables_dir))
 
 
 def zone_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips crossing segments 52 to 56 above 60 mph, times ordered by direction."""
     return trips.zone_violations(trips.with_trip_speed(trips.trip_endpoints(reports_in(spark, tables_dir))))
 
 
 def count_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows of four reports (any speed) of each vehicle at each exact place."""
     return acc.count_windows_report(reports_in(spark, tables_dir))
 
 
 def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trip: span, reports, position range, top speed and stopped reports."""
     return trips.trip_summary(reports_in(spark, tables_dir))
 
 
 # Accident and zone reports -------------------------------------------------
 
 def accidents_consecutive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts by the documented rule of four consecutive stopped reports."""
     return acc.accidents_consecutive(reports_in(spark, tables_dir))
 
 
 def accident_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One incident per vehicle and place with at least four stopped reports."""
     return acc.accident_incidents(reports_in(spark, tables_dir))
 
 
 def accident_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segments ranked by accident incidents."""
     return acc.accident_hotspots(reports_in(spark, tables_dir))
 
 
 def zone_avg_speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average-speed fines of every configured zone."""
     return avg.zone_avg_speed_fines(reports_in(spark, tables_dir), zones_in(spark, tables_dir))
 
 
 def zone_fine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone: cleaned label, crossings and fines."""
     return avg.zone_fine_summary(reports_in(spark, tables_dir), zones_in(spark, tables_dir))
 
 
 def zone_crossing_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per highway and direction: trips, crossings, fines and crossing speeds."""
     return avg.zone_crossing_stats(reports_in(spark, tables_dir))
 
 
 def zone_speed_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per highway and direction: approximate median and 95th percentile crossing speed."""
     return avg.zone_speed_quantiles_approx(reports_in(spark, tables_dir))
 
 
 # Summaries and quality -----------------------------------------------------
 
 def vehicle_violation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle: speed fines, average-speed fines and accident alerts."""
     return summaries.vehicle_violation_summary(reports_in(spark, tables_dir))
 
 
 def highway_violation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per highway and direction: reports, the three reports' counts and fined share of crossings."""
     return summaries.highway_violation_summary(reports_in(spark, tables_dir))
 
 
 def speeders_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per highway and hour: fines, speeding vehicles and top fined speed."""
     return speeding.speeders_per_hour(reports_in(spark, tables_dir))
 
 
 def top_speeders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles with the most speed fines, rank 100 and ties included."""
     return speeding.top_speeders(reports_in(spark, tables_dir))
 
 
 def distinct_speeders_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per highway and direction: fines and an estimate of distinct speeding vehicles."""
     return speeding.distinct_speeders_approx(reports_in(spark, tables_dir))
 
 
 def duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports received more than once, with their copies."""
     return quality.duplicate_reports(reports_in(spark, tables_dir))
 
 
 def report_range_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports breaking documented ranges, with the failed checks."""
     return quality.report_range_violations(reports_in(spark, tables_dir))
 
 
 def segment_minute_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per segment and minute: reports, distinct vehicles and mean speed."""
     return quality.segment_minute_stats(reports_in(spark, tables_dir))
 
 
 def segment_speed_p85_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per segment: moving reports and approximate 85th-percentile speed."""
     return quality.segment_speed_p85_approx(reports_in(spark, tables_dir))
 
 
@@ -187,36 +216,44 @@ def read_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A validity verdict for every raw line."""
     return feed.validate_report_lines(lines_in(spark, tables_dir))
 
 
 def ingest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the raw lines into a typed reports table and a quarantine; returns the reports."""
     out = work_dir(spark, "ingest")
     feed.ingest_report_lines(lines_in(spark, tables_dir), f"{out}/reports", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/reports")
 
 
 def quarantine_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid raw lines with the reason of their first defect."""
     return feed.quarantine_report_lines(lines_in(spark, tables_dir))
 
 
 def parse_reports_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed reports of the raw lines; fails when any line is invalid."""
     return feed.parse_reports_strict(lines_in(spark, tables_dir))
 
 
 def feed_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival batch: lines, valid and invalid lines, time span and vehicles."""
     return feed.feed_batch_stats(lines_in(spark, tables_dir))
 
 
 def repeated_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports carried by more than one raw line."""
     return feed.repeated_report_lines(lines_in(spark, tables_dir))
 
 
 def out_of_order_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw reports arriving after a later report of the same vehicle."""
     return feed.out_of_order_reports(lines_in(spark, tables_dir))
 
 
 def late_zone_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone reports arriving behind the average-speed job's watermark."""
     return feed.late_zone_reports(lines_in(spark, tables_dir))
 
 
@@ -236,16 +273,19 @@ def _report_stream_run(spark: SparkSession, tables_dir: str, name: str, transfor
 
 
 def speed_fines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speed fines on a stream of the reports, appended as CSV."""
     work = _report_stream_run(spark, tables_dir, "speedfines-stream", streams.speed_fines_stream, False)
     return read_report_csv(spark, f"{work}/out", "speedfines")
 
 
 def avg_speed_fines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average-speed fines on a stream of the reports, closed at end of input."""
     work = _report_stream_run(spark, tables_dir, "avgspeedfines-stream", streams.avg_speed_fines_stream, True)
     return read_report_csv(spark, f"{work}/out", "avgspeedfines")
 
 
 def trip_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips on a stream of the reports, each appended once closed."""
     work = _report_stream_run(spark, tables_dir, "trips-stream", streams.trip_sessions_stream, True)
     return spark.read.schema(
         "vid INT, xway INT, dir INT, start_time INT, end_time INT, reports BIGINT"
@@ -253,11 +293,13 @@ def trip_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accidents_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accident alerts on a stream of the reports, with per-place state."""
     work = _report_stream_run(spark, tables_dir, "accidents-stream", streams.accidents_stream, False)
     return read_report_csv(spark, f"{work}/out", "accidents")
 
 
 def accidents_stream_timeout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accident alerts on a stream with a 300 s event-time state timeout."""
     work = _report_stream_run(
         spark, tables_dir, "accidents-timeout-stream", streams.accidents_stream_timeout, False
     )
@@ -282,6 +324,7 @@ def accidents_consecutive_stream(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def ingest_reports_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuous ingest of the raw lines; returns the typed reports written."""
     work = work_dir(spark, "ingest-stream")
     lines = jobs.lines_stream(spark, _stream_path(tables_dir, "report_lines"))
     jobs.ingest_lines_stream(spark, lines, f"{work}/reports", f"{work}/quarantine", f"{work}/checkpoint").awaitTermination()
@@ -289,6 +332,7 @@ def ingest_reports_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def telematics_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The application as four streaming queries; returns row counts."""
     return jobs.run_telematics_stream_job(
         spark, _stream_path(tables_dir, "report_lines"), work_dir(spark, "telematics-stream")
     )
