@@ -184,3 +184,19 @@ def test_zone_fines_stream_across_batches(spark, scratch):
     )
     assert got == bag(zone_avg_speed_fines(reports_df(spark, edge_reports()), zones).collect())
     assert sum(got.values()) > 0
+
+
+def test_ingest_stream_resumes_without_loss_or_repeats(spark, scratch):
+    from roadwatch.schema import LINES_SCHEMA
+    from roadwatch.streaming import jobs
+
+    # Made-up raw lines for the test, valid and not, delivered in two runs.
+    first = [(1, 0, "0,1,95,0,1,0,0,10"), (2, 0, "junk"), (3, 0, "30,1,95,0,1,0,0,10")]
+    second = [(4, 1, "60,1,95,0,1,0,0,10,extra"), (5, 1, ""), (6, 1, "+90,01,0,0,1,0,0,10")]
+    for rows in (first, second):
+        spark.createDataFrame(rows, LINES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+        lines = jobs.lines_stream(spark, f"{scratch}/src")
+        jobs.ingest_lines_stream(spark, lines, f"{scratch}/reports", f"{scratch}/quarantine", f"{scratch}/ck").awaitTermination()
+    reports = sorted(r.line_id for r in jobs.read_ingested(spark, f"{scratch}/reports").collect())
+    quarantine = sorted(r.line_id for r in jobs.read_ingested(spark, f"{scratch}/quarantine").collect())
+    assert reports == [1, 3, 4, 6] and quarantine == [2, 5]
