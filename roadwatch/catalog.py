@@ -317,6 +317,14 @@ def zone_avg_speed_fines_stream(spark: SparkSession, tables_dir: str) -> DataFra
     ).csv(f"{work}/out")
 
 
+def segment_minute_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute segment traffic on a stream of the reports, closed at end of input."""
+    work = _report_stream_run(spark, tables_dir, "segment-minutes-stream", streams.segment_minute_stats_stream, True)
+    return spark.read.schema(
+        "xway INT, dir INT, seg INT, minute INT, reports BIGINT, vehicles BIGINT, avg_spd DOUBLE"
+    ).csv(f"{work}/out")
+
+
 def accidents_consecutive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documented stop rule on a stream of the reports."""
     work = _report_stream_run(spark, tables_dir, "consecutive-stream", streams.accidents_consecutive_stream, False)

@@ -235,6 +235,28 @@ def zone_avg_speed_fines_stream(
     )
 
 
+def segment_minute_stats_stream(reports: DataFrame, delay: str = "60 seconds") -> DataFrame:
+    """Per highway, direction, segment and minute on a stream: reports,
+    distinct vehicles and mean reported speed, appended once the watermark
+    passes the minute.
+
+    Two chained event-time aggregations: one row per vehicle and minute, then
+    one per segment and minute, so the distinct count is exact and each state
+    holds only the open minutes.
+    """
+    timed = reports.withColumn("ts", F.timestamp_seconds(F.col("time"))).withWatermark("ts", delay)
+    per_vehicle = timed.groupBy(F.window("ts", "1 minute").alias("_minute"), "xway", "dir", "seg", "vid").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("spd").alias("s"), F.count("spd").alias("c")
+    )
+    per_segment = per_vehicle.groupBy("_minute", "xway", "dir", "seg").agg(
+        F.sum("n").alias("reports"), F.count(F.lit(1)).alias("vehicles"), F.sum("s").alias("s"), F.sum("c").alias("c")
+    )
+    minute = (F.unix_seconds(F.col("_minute.start")) / 60).cast("int")
+    return per_segment.select(
+        "xway", "dir", "seg", minute.alias("minute"), "reports", "vehicles", (F.col("s") / F.col("c")).alias("avg_spd")
+    )
+
+
 _STOP_ORDER = ["time", "pos", "seg", "spd", "lane"]
 
 

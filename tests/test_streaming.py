@@ -200,3 +200,10 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, scratch):
     reports = sorted(r.line_id for r in jobs.read_ingested(spark, f"{scratch}/reports").collect())
     quarantine = sorted(r.line_id for r in jobs.read_ingested(spark, f"{scratch}/quarantine").collect())
     assert reports == [1, 3, 4, 6] and quarantine == [2, 5]
+
+
+def test_segment_minutes_stream_equals_batch(spark, tables):
+    from roadwatch.plans.quality import segment_minute_stats
+
+    got = catalog.segment_minute_stats_stream(spark, tables)
+    assert bag(got.collect()) == bag(segment_minute_stats(reports_in(spark, tables)).collect())
