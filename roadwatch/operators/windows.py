@@ -20,6 +20,11 @@ from pyspark.sql import functions as F
 from roadwatch.operators.sequences import DEFAULT_BUCKET_SECONDS, expand_copies, last_n, previous_elements
 
 ACCIDENT_WINDOW = 4
+# Time slice of the stop-run scan. Several reports of one key can share a
+# second (the shared id 0), so its slices are bounded by time, not by points.
+# Ten minutes keep a hot key's slice short, while the 93 s of context copied
+# into each slice add about 15% to the shuffle.
+STOP_RUN_BUCKET_SECONDS = 600
 
 
 def copies_before(prev: Column, back: int, time_field: str = "time", copies_field: str = "_copies") -> Column:
@@ -135,7 +140,7 @@ def stop_run_windows(
     keys: Sequence[str],
     size: int = ACCIDENT_WINDOW,
     gap: int = 31,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int = STOP_RUN_BUCKET_SECONDS,
 ) -> DataFrame:
     """Count windows inside runs of consecutive stopped reports at one place.
 
@@ -148,7 +153,8 @@ def stop_run_windows(
     The reports of a window lie within ``(size - 1) * gap`` seconds of its last
     one, so each time bucket only needs a copy of that much of the bucket
     before it: one shuffle to deduplicate, one to sort each (key, bucket)
-    slice, and no look-back join.
+    slice, and no look-back join. A slice holds one key's distinct reports of
+    ``bucket_seconds`` plus that reach.
     """
     if size < 2:
         raise ValueError("a stop window holds at least two reports")
