@@ -204,7 +204,8 @@ def expand_copies(df: DataFrame, copies_col: str, chunk: int = EXPAND_CHUNK) ->
         "_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((m - 1) / size)))
     )
     pieces = pieces.withColumn(copies_col, F.least(size, m - F.col("_piece") * size))
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    partitions = int(setting) if setting and setting.isdigit() else df.sparkSession.sparkContext.defaultParallelism
     spread = pieces.repartition(partitions, *[F.col(c) for c in pieces.columns])
     expanded = spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies_col))))
     return expanded.drop("_copy", "_piece", copies_col)
