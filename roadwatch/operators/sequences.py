@@ -146,26 +146,28 @@ def previous_elements(
     n: int,
     time_col: str | None = None,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_col: str | None = None,
 ) -> DataFrame:
     """Attach ``_prev``: the up to ``n`` points before each point of its key, in
     ascending order, as structs of ``order_cols`` then ``payload``.
 
     ``points`` must be distinct on (keys, order_cols) and hold no other
-    columns than keys, order columns and payload; the first order column is
-    the integer time that buckets the key. Look-backs cross bucket edges
+    columns than keys, order columns, payload and ``bucket_col``. By default
+    the first order column is the integer time that buckets the key; a
+    ``bucket_col`` given instead must not decrease along the order. Look-backs cross bucket edges
     through each bucket's last ``n`` points, carried over the ``n`` buckets
     before it (every non-empty bucket holds at least one point).
     """
     keys, order_cols, payload = list(keys), list(order_cols), list(payload)
     time_col = time_col or order_cols[0]
     fields = order_cols + payload
+    if bucket_col is None:
+        bucket = F.floor(F.col(time_col) / F.lit(bucket_seconds)).cast("long")
+    else:
+        bucket = F.col(bucket_col).cast("long")
     # Both branches below read the same (keys, bucket, element) rows, so Spark
     # shuffles them once and reuses the exchange.
-    base = points.select(
-        *keys,
-        F.floor(F.col(time_col) / F.lit(bucket_seconds)).cast("long").alias("_bucket"),
-        F.struct(*[F.col(c) for c in fields]).alias("_elem"),
-    )
+    base = points.select(*keys, bucket.alias("_bucket"), F.struct(*[F.col(c) for c in fields]).alias("_elem"))
     w = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(f"_elem.{c}") for c in order_cols])
     ranked = base.withColumn("_inb", F.collect_list("_elem").over(w.rowsBetween(-n, -1)))
     last = base.withColumn("_rn", F.row_number().over(w)).withColumn(

@@ -20,11 +20,6 @@ from pyspark.sql import functions as F
 from roadwatch.operators.sequences import DEFAULT_BUCKET_SECONDS, expand_copies, last_n, previous_elements
 
 ACCIDENT_WINDOW = 4
-# Time slice of the stop-run scan. Several reports of one key can share a
-# second (the shared id 0), so its slices are bounded by time, not by points.
-# Ten minutes keep a hot key's slice short, while the 93 s of context copied
-# into each slice add about 15% to the shuffle.
-STOP_RUN_BUCKET_SECONDS = 600
 
 
 def copies_before(prev: Column, back: int, time_field: str = "time", copies_field: str = "_copies") -> Column:
@@ -135,13 +130,7 @@ def _continues(a: Column, b: Column, gap: int) -> Column:
     )
 
 
-def stop_run_windows(
-    reports: DataFrame,
-    keys: Sequence[str],
-    size: int = ACCIDENT_WINDOW,
-    gap: int = 31,
-    bucket_seconds: int = STOP_RUN_BUCKET_SECONDS,
-) -> DataFrame:
+def stop_run_windows(reports: DataFrame, keys: Sequence[str], size: int = ACCIDENT_WINDOW, gap: int = 31) -> DataFrame:
     """Count windows inside runs of consecutive stopped reports at one place.
 
     Each key's reports are ordered by time, then pos, seg, spd and lane; exact
@@ -150,38 +139,29 @@ def stop_run_windows(
     seconds apart; any other report ends it. A run of n reports gives
     n - size + 1 windows: keys, seg, pos, time1, time2.
 
-    The reports of a window lie within ``(size - 1) * gap`` seconds of its last
-    one, so each time bucket only needs a copy of that much of the bucket
-    before it: one shuffle to deduplicate, one to sort each (key, bucket)
-    slice, and no look-back join. A slice holds one key's distinct reports of
-    ``bucket_seconds`` plus that reach.
+    A key such as the shared id 0 can send many reports in one second, so
+    time buckets cannot bound its slices. The distinct rows are instead
+    range-partitioned on (keys, order): Spark samples the boundaries, so a
+    hot key spreads over many range partitions of even size. The range
+    partition number never decreases along a key's order and serves as the
+    bucket of :func:`previous_elements`, which carries the last reports
+    across partition edges.
     """
     if size < 2:
         raise ValueError("a stop window holds at least two reports")
     keys = list(keys)
     back = size - 1
-    reach = back * gap
-    if bucket_seconds <= reach:
-        raise ValueError("bucket_seconds must exceed (size - 1) * gap")
     order = ["time", "pos", "seg", "spd", "lane"]
     rows = reports.select(*keys, *order).distinct()
-    t = F.col("time").cast("long")
-    bucket = F.floor(t / F.lit(bucket_seconds)).cast("long")
-    near_next = t >= (bucket + 1) * F.lit(bucket_seconds) - F.lit(reach)
-    shifts = F.when(near_next, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    placed = rows.withColumn("_shift", F.explode(shifts)).withColumn("_bucket", bucket + F.col("_shift"))
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    elem = F.struct(*[F.col(c) for c in order])
-    looked = placed.select(
-        "*", *[F.lag(elem, k).over(w).alias(f"_prev{k}") for k in range(back, 0, -1)]
-    ).where(F.col("_shift") == 0)
+    setting = reports.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    ranges = int(setting) if setting and setting.isdigit() else reports.sparkSession.sparkContext.defaultParallelism
+    ranged = rows.repartitionByRange(ranges, *[F.col(c).asc_nulls_first() for c in [*keys, *order]])
+    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    looked = previous_elements(ranged, keys, order, [], back, bucket_col="_range")
+    chain = [F.get(F.col("_prev"), i) for i in range(back)] + [F.struct(*[F.col(c) for c in order])]
     # A window ends here when this report and the `back` reports before it
     # form one unbroken run: every link between neighbours continues the stop.
-    chain = [F.col(f"_prev{k}") for k in range(back, 0, -1)] + [elem]
-    full = F.col("spd") == 0
+    full = (F.col("spd") == 0) & (F.size("_prev") == back)
     for earlier, later in zip(chain, chain[1:]):
         full = full & _continues(earlier, later, gap)
-    windows = looked.where(full).select(
-        *keys, "seg", "pos", chain[0]["time"].alias("time1"), F.col("time").alias("time2")
-    )
-    return windows
+    return looked.where(full).select(*keys, "seg", "pos", chain[0]["time"].alias("time1"), F.col("time").alias("time2"))
