@@ -70,3 +70,14 @@ def test_stream_job_counts_equal_batch_job(spark, tables, scratch):
         for r in run_telematics_stream_job(spark, table_path(tables, "report_lines") + "*", f"{scratch}/s").collect()
     }
     assert stream == batch
+
+
+def test_stream_job_reads_text_files(spark, tables, scratch):
+    from roadwatch.sources.feed import write_feed_files
+    from roadwatch.sources.tables import lines_in
+    from roadwatch.streaming.jobs import run_telematics_stream_job
+
+    write_feed_files(lines_in(spark, tables), f"{scratch}/feed")
+    stream = {r.report: r.rows for r in run_telematics_stream_job(spark, f"{scratch}/feed", f"{scratch}/s", text=True).collect()}
+    batch = {r.report: r.rows for r in run_telematics_job(spark, f"{scratch}/feed", f"{scratch}/b", text=True).collect()}
+    assert stream == batch
