@@ -28,7 +28,8 @@ class Replay:
         source = self.spark.readStream.schema(REPORT_SCHEMA).parquet(f"{self.folder}/src")
         if self.close:
             source = with_end_marker(source, f"{self.folder}/control")
-        streams.start_csv_stream(self.transform(source), f"{self.folder}/out", f"{self.folder}/ck").awaitTermination()
+        self.query = streams.start_csv_stream(self.transform(source), f"{self.folder}/out", f"{self.folder}/ck")
+        self.query.awaitTermination()
 
     def feed(self, rows):
         self.spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.folder}/src")
@@ -207,3 +208,21 @@ def test_segment_minutes_stream_equals_batch(spark, tables):
 
     got = catalog.segment_minute_stats_stream(spark, tables)
     assert bag(got.collect()) == bag(segment_minute_stats(reports_in(spark, tables)).collect())
+
+
+def test_timeout_drops_silent_places(spark, scratch):
+    replay = Replay(spark, scratch, streams.accidents_stream_timeout)
+    replay.feed([(t, 1, 0, 0, 1, 0, 0, 10) for t in [0, 30, 60, 90]])
+    replay.feed([(1000, 2, 0, 0, 1, 0, 0, 20)])
+    replay.feed([(1030, 2, 0, 0, 1, 0, 0, 20)])
+    # The watermark (1030 - 300 s) has passed place 1's last report plus the
+    # timeout, so only place 2 is still held.
+    state_rows = replay.query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    assert state_rows == 1
+    assert [(r.vid, r.time1, r.time2) for r in replay.rows("accidents")] == [(1, 0, 90)]
+    # Without a timeout both places stay in state.
+    kept = Replay(spark, f"{scratch}/no-timeout", streams.accidents_stream)
+    for batch in [[(t, 1, 0, 0, 1, 0, 0, 10) for t in [0, 30, 60, 90]], [(1000, 2, 0, 0, 1, 0, 0, 20)],
+                  [(1030, 2, 0, 0, 1, 0, 0, 20)]]:
+        kept.feed(batch)
+    assert kept.query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
