@@ -226,3 +226,16 @@ def test_timeout_drops_silent_places(spark, scratch):
                   [(1030, 2, 0, 0, 1, 0, 0, 20)]]:
         kept.feed(batch)
     assert kept.query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+
+
+def test_trip_sessions_stream_across_batches(spark, scratch):
+    from roadwatch.operators import trips
+
+    replay = Replay(spark, scratch, streams.trip_sessions_stream, close=True)
+    for batch in cut(edge_reports(), 30, 61, 121):
+        replay.feed(batch)
+    replay.end()
+    got = spark.read.schema("vid INT, xway INT, dir INT, start_time INT, end_time INT, reports BIGINT").csv(
+        f"{scratch}/out"
+    )
+    assert bag(got.collect()) == bag(trips.trip_sessions(reports_df(spark, edge_reports())).collect())
