@@ -364,14 +364,14 @@ def accidents_feed_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def avg_speed_fines_feed_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average-speed fines over the raw feed replayed one arrival batch per
-    micro-batch, with a one-second watermark: reports arriving after their trip
-    has closed are dropped."""
+    micro-batch, with a one-second watermark: a late report still joins its
+    trip while the trip is open, and is dropped once the trip has closed."""
     work = work_dir(spark, "avgspeedfines-replay")
     staged = _staged_feed(spark, tables_dir, work)
     jobs.run_to_end(
         spark,
         lambda: jobs.replay_reports(spark, staged),
-        streams.avg_speed_fines_stream,
+        streams.avg_speed_fines_replay_stream,
         f"{work}/out",
         f"{work}/checkpoint",
         f"{work}/control",

@@ -24,12 +24,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from roadwatch.functions.speed import average_speed_mph
+from roadwatch.functions.speed import MPS_TO_MPH, average_speed_mph
 from roadwatch.operators.filters import ZONE_FIRST_SEG, ZONE_LAST_SEG, stopped_reports, with_event_time, zone_reports
 from roadwatch.operators.trips import TRIP_GAP_SECONDS, ZONE_LIMIT_MPH, zone_violations
 from roadwatch.operators.windows import ACCIDENT_WINDOW
 from roadwatch.plans.speeding import speed_fines
-from roadwatch.schema import ACCIDENT_COLUMNS, ACCIDENTS_DDL, AVG_SPEED_FINE_COLUMNS, PLACE_KEYS, TRIP_KEYS
+from roadwatch.schema import (
+    ACCIDENT_COLUMNS,
+    ACCIDENTS_DDL,
+    AVG_SPEED_FINE_COLUMNS,
+    AVG_SPEED_FINES_DDL,
+    PLACE_KEYS,
+    TRIP_KEYS,
+)
 
 WATERMARK_DELAY = "1 second"
 
@@ -257,6 +264,117 @@ def segment_minute_stats_stream(reports: DataFrame, delay: str = "60 seconds") -
     )
 
 
+# Event time is declared this far ahead, with an equal watermark delay, so the
+# watermark Spark tracks equals the greatest report time and no row is ever
+# late to Spark; the state function applies the real delay itself.
+_AHEAD_SECONDS = 10 * 365 * 24 * 3600
+
+_TRIP_STATE = "start ARRAY<INT>, end ARRAY<INT>, lo_pos ARRAY<INT>, lo_time ARRAY<INT>, lo_seg ARRAY<INT>, " \
+    "hi_pos ARRAY<INT>, hi_time ARRAY<INT>, hi_seg ARRAY<INT>"
+_TRIP_FIELDS = ["start", "end", "lo_pos", "lo_time", "lo_seg", "hi_pos", "hi_time", "hi_seg"]
+
+
+def _merge_trips(items: list[dict], gap: int) -> list[dict]:
+    """Merge trips (intervals with endpoint reports) whose times come within ``gap``."""
+    merged: list[dict] = []
+    for item in sorted(items, key=lambda t: (t["start"], t["end"])):
+        if merged and item["start"] - merged[-1]["end"] <= gap:
+            last = merged[-1]
+            last["end"] = max(last["end"], item["end"])
+            last["old"] = last["old"] or item["old"]
+            if (item["lo_pos"], item["lo_time"], item["lo_seg"]) < (last["lo_pos"], last["lo_time"], last["lo_seg"]):
+                last.update(lo_pos=item["lo_pos"], lo_time=item["lo_time"], lo_seg=item["lo_seg"])
+            if (-item["hi_pos"], item["hi_time"], item["hi_seg"]) < (-last["hi_pos"], last["hi_time"], last["hi_seg"]):
+                last.update(hi_pos=item["hi_pos"], hi_time=item["hi_time"], hi_seg=item["hi_seg"])
+        else:
+            merged.append(dict(item))
+    return merged
+
+
+def _trip_replay_fn(first_seg: int, last_seg: int, limit: float, gap: int, delay: int):
+    def fine(keys: tuple, trip: dict) -> dict | None:
+        lo_pos, hi_pos, lo_time, hi_time = trip["lo_pos"], trip["hi_pos"], trip["lo_time"], trip["hi_time"]
+        elapsed = abs(hi_time - lo_time)
+        distance = abs(hi_pos - lo_pos)
+        if elapsed:
+            speed = distance / elapsed * MPS_TO_MPH
+        else:
+            speed = float("inf") if distance else float("nan")
+        if trip["lo_seg"] != first_seg or trip["hi_seg"] != last_seg or not speed > limit:
+            return None
+        vid, xway, dir_ = keys
+        east = dir_ == 0
+        return {"time1": lo_time if east else hi_time, "time2": hi_time if east else lo_time,
+                "vid": vid, "xway": xway, "dir": dir_, "avg_spd": speed}
+
+    def update(keys: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # Spark's watermark is the greatest report time seen before this micro-batch.
+        watermark = state.getCurrentWatermarkMs() // 1000 - delay if state.getCurrentWatermarkMs() > 0 else None
+        trips = []
+        if state.exists:
+            trips = [dict(zip(_TRIP_FIELDS, values), old=True) for values in zip(*state.get)]
+        if not state.hasTimedOut:
+            rows = pd.concat(list(batches), ignore_index=True)
+            # An end-of-input marker has no position; it only moves the watermark.
+            rows = rows.dropna(subset=["time", "pos", "seg"])
+            for r in rows.itertuples(index=False):
+                t, pos, seg = int(r.time), int(r.pos), int(r.seg)
+                trips.append({"start": t, "end": t, "lo_pos": pos, "lo_time": t, "lo_seg": seg,
+                              "hi_pos": pos, "hi_time": t, "hi_seg": seg, "old": False})
+        trips = _merge_trips(trips, gap)
+        out, keep = [], []
+        for trip in trips:
+            closed = watermark is not None and trip["end"] + gap <= watermark
+            if closed and not trip["old"]:
+                continue  # reports arriving after their trip had closed
+            if closed:
+                row = fine(keys, trip)
+                if row:
+                    out.append(row)
+            else:
+                keep.append(trip)
+        if keep:
+            state.update(tuple([int(t[f]) for t in keep] for f in _TRIP_FIELDS))
+            # Fires once the watermark passes the end of the earliest open trip.
+            state.setTimeoutTimestamp((min(t["end"] for t in keep) + gap + delay - 1) * 1000)
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame(out, columns=AVG_SPEED_FINE_COLUMNS)
+
+    return update
+
+
+def avg_speed_fines_replay_stream(
+    reports: DataFrame,
+    first_seg: int = ZONE_FIRST_SEG,
+    last_seg: int = ZONE_LAST_SEG,
+    limit: int = ZONE_LIMIT_MPH,
+    gap_seconds: int = TRIP_GAP_SECONDS,
+    delay_seconds: int = 1,
+) -> DataFrame:
+    """Average-speed fines of a feed whose reports may arrive late.
+
+    Like :func:`avg_speed_fines_stream`, but a late report still joins its
+    trip while that trip is open; only reports whose trip has already closed
+    (its last report plus the gap is behind the watermark) are dropped.
+    Spark's session windows drop every report behind the watermark, even one
+    inside an open trip, so trips are kept per vehicle, highway and direction
+    in ``applyInPandasWithState``: open trips as state, closed by an event-time
+    timeout.
+    """
+    zone = zone_reports(reports, first_seg, last_seg).select(*TRIP_KEYS, "time", "seg", "pos")
+    ahead = F.timestamp_seconds(F.col("time").cast("long") + F.lit(_AHEAD_SECONDS))
+    timed = zone.withColumn("_ahead", ahead).withWatermark("_ahead", f"{_AHEAD_SECONDS} seconds")
+    fines = timed.groupBy(*TRIP_KEYS).applyInPandasWithState(
+        _trip_replay_fn(first_seg, last_seg, limit, gap_seconds, delay_seconds),
+        AVG_SPEED_FINES_DDL,
+        _TRIP_STATE,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    return fines.select(*AVG_SPEED_FINE_COLUMNS)
+
+
 _STOP_ORDER = ["time", "pos", "seg", "spd", "lane"]
 
 

@@ -239,3 +239,33 @@ def test_trip_sessions_stream_across_batches(spark, scratch):
         f"{scratch}/out"
     )
     assert bag(got.collect()) == bag(trips.trip_sessions(reports_df(spark, edge_reports())).collect())
+
+
+def test_replay_keeps_late_reports_of_open_trips(spark, scratch):
+    replay = Replay(spark, scratch, streams.avg_speed_fines_replay_stream, close=True)
+    # Vehicle 1 crosses the zone from 0 to 300 s; its report at 150 s arrives
+    # late, while the trip is still open, and must count.
+    trip = [(t, 1, 70, 0, 1, 0, 53, 280000 + 10 * t) for t in range(0, 301, 30) if t != 150]
+    replay.feed(trip + [(0, 2, 70, 0, 1, 0, 52, A), (320, 3, 70, 0, 1, 0, 53, 280000)])
+    replay.feed([(150, 1, 70, 0, 1, 0, 52, A), (150, 1, 70, 0, 1, 0, 56, E)])
+    replay.end()
+    got = {r.vid: (r.time1, r.time2) for r in replay.rows("avgspeedfines")}
+    assert got == {1: (150, 150)}
+
+
+def test_replay_drops_reports_of_closed_trips(spark, scratch):
+    replay = Replay(spark, scratch, streams.avg_speed_fines_replay_stream, close=True)
+    replay.feed([(1000, 1, 70, 0, 1, 0, 52, A)])
+    replay.feed([(1000, 2, 70, 0, 1, 0, 52, A)])
+    replay.feed([(100, 3, 70, 0, 1, 0, 52, A), (130, 3, 70, 0, 1, 0, 56, E),
+                 (980, 4, 70, 0, 1, 0, 52, A), (990, 4, 70, 0, 1, 0, 56, E)])
+    replay.end()
+    assert {r.vid for r in replay.rows("avgspeedfines")} == {4}
+
+
+def test_replay_in_order_equals_batch(spark, scratch):
+    replay = Replay(spark, scratch, streams.avg_speed_fines_replay_stream, close=True)
+    for batch in cut(edge_reports(), 30, 121):
+        replay.feed(batch)
+    replay.end()
+    assert bag(replay.rows("avgspeedfines")) == bag(average_speed.avg_speed_fines(reports_df(spark, edge_reports())).collect())
