@@ -2,12 +2,17 @@
 
 * Speed fines are a stateless filter: each fine is appended as soon as its
   report arrives.
-* Average-speed fines and trips use ``session_window`` on event time with a
-  watermark; a trip is appended once, after the watermark passes its end.
+* Average-speed fines (also per configured zone) and trips use
+  ``session_window`` on event time with a watermark; a trip is appended
+  once, after the watermark passes its end.
+* Per-minute segment traffic chains two event-time aggregations.
 * Accidents keep, per vehicle and place, the last ``size - 1`` stopped times
   in ``applyInPandasWithState``; a window may span micro-batches and
   restarts. Each group's reports must arrive in non-decreasing time across
-  micro-batches; within a micro-batch they are sorted.
+  micro-batches; within a micro-batch they are sorted. The documented stop
+  rule keeps each vehicle's last reports the same way.
+* The replay of a late-arriving feed keeps open trips itself, so that a
+  late report still joins a trip that has not closed.
 
 Every query keeps a checkpoint, so a restart neither loses nor repeats rows
 in its file sink.
