@@ -49,3 +49,15 @@ def test_sessions_do_not_sort_whole_keys(spark, tables):
     text = plan(trips.trip_sessions(reports_in(spark, tables)))
     row_windows = [line for line in text.split("\n") if "Window [" in line and "lag(time" in line]
     assert row_windows and all("_bucket" in line for line in row_windows)
+
+
+def test_look_back_shuffles_points_once(spark, tables):
+    df = accidents.count_windows_report(reports_in(spark, tables))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final and "ReusedExchange" in final
+
+
+def test_stop_rule_is_range_partitioned(spark, tables):
+    text = plan(accidents.accidents_consecutive(reports_in(spark, tables)))
+    assert "rangepartitioning(vid" in text
