@@ -42,6 +42,7 @@ from roadwatch.schema import (
     PLACE_KEYS,
     TRIP_KEYS,
 )
+from roadwatch.session import ship_package
 
 WATERMARK_DELAY = "1 second"
 
@@ -158,6 +159,7 @@ def _accident_timeout_fn(size: int, timeout_seconds: int):
 def accidents_stream(reports: DataFrame, size: int = ACCIDENT_WINDOW) -> DataFrame:
     """Accident alerts of a report stream; each alert is appended once, when
     its last report arrives."""
+    ship_package(reports.sparkSession)
     stopped = stopped_reports(reports).select(*PLACE_KEYS, "time")
     alerts = stopped.groupBy(*PLACE_KEYS).applyInPandasWithState(
         _accident_state_fn(size), ACCIDENTS_DDL, "times ARRAY<INT>", "append", GroupStateTimeout.NoTimeout
@@ -175,6 +177,7 @@ def accidents_stream_timeout(
     than that is dropped from state once the watermark passes, so state stays
     bounded by the places stopped within the timeout.
     """
+    ship_package(reports.sparkSession)
     # Spark drops rows at or before the watermark as late before the state
     # function sees them, and the first watermark is the epoch: a report at
     # time 0 would be lost. Event time is therefore stamped one millisecond
@@ -367,6 +370,7 @@ def avg_speed_fines_replay_stream(
     in ``applyInPandasWithState``: open trips as state, closed by an event-time
     timeout.
     """
+    ship_package(reports.sparkSession)
     zone = zone_reports(reports, first_seg, last_seg).select(*TRIP_KEYS, "time", "seg", "pos")
     ahead = F.timestamp_seconds(F.col("time").cast("long") + F.lit(_AHEAD_SECONDS))
     timed = zone.withColumn("_ahead", ahead).withWatermark("_ahead", f"{_AHEAD_SECONDS} seconds")
@@ -438,6 +442,7 @@ def accidents_consecutive_stream(reports: DataFrame, size: int = ACCIDENT_WINDOW
     whenever a report completes ``size`` consecutive stopped reports at one
     place, none more than ``gap_seconds`` apart. Each vehicle's reports must
     arrive in non-decreasing order across micro-batches."""
+    ship_package(reports.sparkSession)
     state_ddl = ", ".join(f"{c} ARRAY<INT>" for c in _STOP_ORDER)
     alerts = reports.select(*TRIP_KEYS, *_STOP_ORDER).groupBy(*TRIP_KEYS).applyInPandasWithState(
         _stop_runs_fn(size, gap_seconds), ACCIDENTS_DDL, state_ddl, "append", GroupStateTimeout.NoTimeout
