@@ -269,3 +269,85 @@ def test_replay_in_order_equals_batch(spark, scratch):
         replay.feed(batch)
     replay.end()
     assert bag(replay.rows("avgspeedfines")) == bag(average_speed.avg_speed_fines(reports_df(spark, edge_reports())).collect())
+
+
+def brute_replay_fines(batches, gap=31, delay=1):
+    """The replay's rule in plain Python: batch by batch, the watermark is the
+    greatest zone time of earlier batches minus the delay; new reports merge
+    into open trips; trips made only of new reports that are already closed
+    are dropped; trips close once their last report plus the gap is behind
+    the watermark, and all close at the end of input."""
+    from roadwatch.functions.speed import MPS_TO_MPH
+
+    def fine(key, trip):
+        lo, hi = trip["lo"], trip["hi"]
+        elapsed, distance = abs(hi[1] - lo[1]), abs(hi[0] - lo[0])
+        speed = distance / elapsed * MPS_TO_MPH if elapsed else (float("inf") if distance else float("nan"))
+        if lo[2] == 52 and hi[2] == 56 and speed > 60:
+            vid, xway, dir_ = key
+            t1, t2 = (lo[1], hi[1]) if dir_ == 0 else (hi[1], lo[1])
+            return (t1, t2, vid, xway, dir_, speed)
+        return None
+
+    def merge(trips):
+        out = []
+        for t in sorted(trips, key=lambda t: (t["start"], t["end"])):
+            if out and t["start"] - out[-1]["end"] <= gap:
+                last = out[-1]
+                last["end"] = max(last["end"], t["end"])
+                last["old"] = last["old"] or t["old"]
+                last["lo"] = min(last["lo"], t["lo"])
+                last["hi"] = min(last["hi"], t["hi"], key=lambda e: (-e[0], e[1], e[2]))
+            else:
+                out.append(dict(t))
+        return out
+
+    open_trips, fines, greatest = {}, [], None
+    for rows in batches:
+        watermark = None if greatest is None else greatest - delay
+        new = {}
+        for time, vid, xway, dir_, seg, pos in rows:
+            new.setdefault((vid, xway, dir_), []).append(
+                {"start": time, "end": time, "lo": (pos, time, seg), "hi": (pos, time, seg), "old": False}
+            )
+        for key in set(open_trips) | set(new):
+            kept = []
+            for trip in merge(open_trips.get(key, []) + new.get(key, [])):
+                closed = watermark is not None and trip["end"] + gap <= watermark
+                if closed and trip["old"]:
+                    fines.append(fine(key, trip))
+                elif not closed:
+                    trip["old"] = True
+                    kept.append(trip)
+            open_trips[key] = kept
+        if rows:
+            greatest = max([greatest or rows[0][0]] + [r[0] for r in rows])
+    for key, trips in open_trips.items():
+        fines += [fine(key, t) for t in trips]
+    return bag(f for f in fines if f)
+
+
+def test_replay_of_real_feed_batches_matches_brute_force(spark, tables, scratch):
+    from roadwatch.plans.feed import parse_report_lines
+    from roadwatch.sources.tables import lines_in
+    from roadwatch.streaming import jobs
+    from roadwatch.streaming.sources import stage_by_batch
+
+    lines = lines_in(spark, tables).where("batch_no < 40")
+    stage_by_batch(lines, f"{scratch}/staged")
+    jobs.run_to_end(
+        spark,
+        lambda: jobs.replay_reports(spark, f"{scratch}/staged"),
+        streams.avg_speed_fines_replay_stream,
+        f"{scratch}/out",
+        f"{scratch}/ck",
+        f"{scratch}/control",
+    )
+    zone = parse_report_lines(lines).where("seg BETWEEN 52 AND 56").collect()
+    batches = {}
+    for r in zone:
+        batches.setdefault(r.batch_no, []).append((r.time, r.vid, r.xway, r.dir, r.seg, r.pos))
+    expected = brute_replay_fines([batches.get(b, []) for b in range(40)])
+    got = bag(read_report_csv(spark, f"{scratch}/out", "avgspeedfines").collect())
+    assert got == expected
+    assert sum(got.values()) > 0
