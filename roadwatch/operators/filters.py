@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.schema import REPORT_COLUMNS, SPEED_FINE_COLUMNS
+from roadwatch.schema import SPEED_FINE_COLUMNS
 
 SPEED_LIMIT_MPH = 90
 ZONE_FIRST_SEG = 52
@@ -53,8 +53,3 @@ def with_event_time(reports: DataFrame, delay: str | None = "1 second") -> DataF
     if delay is not None and reports.isStreaming:
         out = out.withWatermark("ts", delay)
     return out
-
-
-def report_columns(df: DataFrame) -> DataFrame:
-    """The eight report columns, in feed order."""
-    return df.select(*REPORT_COLUMNS)
