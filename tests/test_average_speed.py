@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from roadwatch.operators import trips
 from roadwatch.plans import average_speed
@@ -121,3 +123,45 @@ def test_zone_join_without_broadcast(spark, tables, monkeypatch):
     expected = bag(average_speed.zone_avg_speed_fines(reports, zones).collect())
     monkeypatch.setattr(average_speed, "MAX_BROADCAST_ZONE_SEGMENTS", 0)
     assert bag(average_speed.zone_avg_speed_fines(reports, zones).collect()) == expected
+
+
+def brute_endpoints(rows, gap=31):
+    """Trips of in-zone reports per vehicle, highway and direction, with the
+    least-position and greatest-position report, ties to the earliest time,
+    then the least segment."""
+    out = []
+    zone = [r for r in rows if 52 <= r[6] <= 56]
+    for key in {(r[1], r[3], r[5]) for r in zone}:
+        reports = sorted((r for r in zone if (r[1], r[3], r[5]) == key), key=lambda r: r[0])
+        trips, current = [], [reports[0]]
+        for r in reports[1:]:
+            if r[0] - current[-1][0] > gap:
+                trips.append(current)
+                current = []
+            current.append(r)
+        trips.append(current)
+        for trip in trips:
+            lo = min(trip, key=lambda r: (r[7], r[0], r[6]))
+            hi = min(trip, key=lambda r: (-r[7], r[0], r[6]))
+            out.append((*key, trip[0][0], trip[-1][0], lo[0], lo[6], lo[7], hi[0], hi[6], hi[7]))
+    return bag(out)
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(0, 200),  # time
+            st.integers(0, 1),  # vid
+            st.integers(0, 1),  # dir
+            st.sampled_from([51, 52, 53, 56, 57]),  # seg
+            st.sampled_from([-5, 275000, 275000, 280000, 297000, 2147483647]),  # pos, ties and extremes
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_trip_endpoints_match_brute_force(spark, picks):
+    rows = [(t, v, 70, 0, 1, d, s, p) for t, v, d, s, p in picks]
+    got = trips.trip_endpoints(reports_df(spark, rows))
+    assert bag(got.collect()) == brute_endpoints(rows)
