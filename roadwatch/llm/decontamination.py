@@ -196,6 +196,12 @@ def _neighbours(hashes: np.ndarray, begin: np.ndarray, count: np.ndarray, step:
     return ragged(out[np.arange(most) < count[:, None]].view(np.int64), count)
 
 
+def uncontaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that are not contaminated, with all their columns."""
+    bad = decontaminate(documents, benchmark).where("contaminated").select(F.col("doc_id").alias("id")).alias("bad")
+    return documents.alias("d").join(bad, F.col("d.doc_id") == F.col("bad.id"), "left_anti")
+
+
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contamination of every document by the benchmark table."""
     return decontaminate(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

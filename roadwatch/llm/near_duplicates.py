@@ -252,6 +252,12 @@ def common_elements(sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return common, sizes
 
 
+def one_of_each(documents: DataFrame, shingle_words: int = 5) -> DataFrame:
+    """The documents without near-duplicates of a smaller ``doc_id``, with all their columns."""
+    extra = near_duplicates(documents, shingle_words).where("not kept").select(F.col("doc_id").alias("id")).alias("extra")
+    return documents.alias("d").join(extra, F.col("d.doc_id") == F.col("extra.id"), "left_anti")
+
+
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicates among all documents, on shingles of four words."""
     return near_duplicates(table(spark, tables_dir, "documents"), shingle_words=4)
