@@ -32,6 +32,8 @@ SHARED = 32
 CLASSES = FREQUENT + SHARED
 #: Words whose counts are sent to the tasks; the rest of a class is taken as equally likely.
 KNOWN = 50_000
+#: Words that a task counts before it passes their counts on.
+COUNTED_TOGETHER = 2_000_000
 HIDDEN = 32
 #: Places around the gap.
 AROUND = (-2, -1, 1, 2)
@@ -149,13 +151,15 @@ def vocabulary(documents: DataFrame) -> Vocabulary:
     """Count all words of the corpus and derive classes and shares."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            parts = [(t.hashes, shared_class(t)) for t in words_of(batch.column(1), ALPHANUMERIC)]
-            if parts:
-                hashes, first, n = np.unique(np.concatenate([h for h, _ in parts]), return_index=True, return_counts=True)
-                kinds = np.concatenate([k for _, k in parts])[first]
-                columns = [pa.array(hashes.view(np.int64)), pa.array(kinds.astype(np.int32)), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, names=["word", "kind", "n"])
+            for t in words_of(batch.column(1), ALPHANUMERIC):
+                parts.append((t.hashes, shared_class(t).astype(np.int32)))
+                if sum(len(h) for h, _ in parts) >= COUNTED_TOGETHER:
+                    yield _counted(parts)
+                    parts = []
+        if parts:
+            yield _counted(parts)
 
     counts = stored(
         documents.mapInArrow(count, "word long, kind int, n long").groupBy("word").agg(F.min("kind").alias("kind"), F.sum("n").alias("n")),
@@ -180,6 +184,12 @@ def vocabulary(documents: DataFrame) -> Vocabulary:
     return Vocabulary(hashes[order], classes[order], shares[order], rare)
 
 
+def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    hashes, first, n = np.unique(np.concatenate([h for h, _ in parts]), return_index=True, return_counts=True)
+    kinds = np.concatenate([k for _, k in parts])[first]
+    return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(kinds), pa.array(n)], names=["word", "kind", "n"])
+
+
 def train(documents: DataFrame, words: Vocabulary) -> Network:
     """First weights from a small sample, then copies trained on everything and averaged."""
     ids = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIRST_DOCUMENTS)
