@@ -29,29 +29,27 @@ def without_boilerplate(
 ) -> DataFrame:
     """Drop boilerplate lines from ``text``; all columns and rows stay.
 
-    ``documents`` needs ``doc_id``, ``text`` and the column named by ``site``.
+    ``documents`` needs ``text`` and the column named by ``site``.
     Lines end at line feeds and are compared without white space around them.
     A line goes where at least ``least_pages`` pages of the site, and a larger
     share of them than ``most_pages``, contain it; several times in a page
     count once, and all of them go. Blank lines stay. A page on which no other
     line would be left repeats as a whole; it is a copy, not a frame around
     content, and keeps its text. A null text stays null. Documents without a
-    site form one of their own. A row without a ``doc_id`` counts as a page but
-    is left as it is.
+    site form one of their own.
     """
+    place = F.coalesce(F.xxhash64(site), F.lit(0))
     lines = F.array_distinct(F.transform(F.split("text", "\n"), _key))
-    seen = documents.select(
-        F.col("doc_id").alias("page"), F.coalesce(F.xxhash64(site), F.lit(0)).alias("site"), F.explode(lines).alias("line")
-    ).where("line is not null")
-    pages = documents.groupBy(F.coalesce(F.xxhash64(site), F.lit(0)).alias("site")).agg(F.count("*").alias("pages"))
-    repeated = (
+    seen = documents.select(place.alias("site"), F.explode(lines).alias("line")).where("line is not null")
+    pages = documents.groupBy(place.alias("site")).agg(F.count("*").alias("pages"))
+    # A site has at most 1 / most_pages times as many of these lines as a page of it has lines.
+    dropped = (
         seen.groupBy("site", "line").agg(F.count("*").alias("found")).where(F.col("found") >= least_pages)
         .join(pages, "site").where(F.col("found") > most_pages * F.col("pages"))
-        .select("site", "line")
+        .groupBy("site").agg(F.collect_list("line").alias("dropped"))
     )
-    # Lines are few beside texts, so only their hashes are matched; each document then gets its own list.
-    dropped = seen.join(stored(repeated, "boilerplate-lines"), ["site", "line"]).groupBy("page").agg(F.collect_set("line").alias("dropped"))
-    found = documents.alias("d").join(dropped.alias("b"), F.col("d.doc_id") == F.col("b.page"), "left")
+    dropped = stored(dropped, "boilerplate-lines").alias("b")
+    found = documents.select(F.struct("*").alias("d"), place.alias("place")).join(dropped, F.col("place") == F.col("b.site"), "left")
     kept = F.filter(F.split("d.text", "\n"), lambda line: ~F.coalesce(F.array_contains("b.dropped", _key(line)), F.lit(False)))
     rest = F.when(F.col("b.dropped").isNotNull(), F.array_join(kept, "\n"))
     text = F.when(F.translate(rest, "\t\r\n ", "") != "", rest).otherwise(F.col("d.text"))
