@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.tables import passes, ragged, sieve_of, stored, table
+from roadwatch.llm.tables import passes, prepare_workers, ragged, sieve_of, stored, table
 from roadwatch.llm.words import ALPHANUMERIC, Words, grams, mix, words_of
-from roadwatch.session import ship_package
 
 #: Words that a document and an item must share in a row.
 SPAN = 13
@@ -49,7 +48,7 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     are judged one by one. An empty benchmark leaves all documents clean.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     items = stored(
         benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
         .mapInArrow(lambda batches: _fingerprints(batches, None, ()), FINGERPRINTS),

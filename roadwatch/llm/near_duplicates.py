@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm.components import components
-from roadwatch.llm.tables import passes, ragged, sieve_of, stored, table
+from roadwatch.llm.tables import passes, prepare_workers, ragged, sieve_of, stored, table
 from roadwatch.llm.words import NOT_BLANK, grams, mix, words_of
-from roadwatch.session import ship_package
 
 #: Documents are linked from this similarity on, in percent (intersection over union).
 SIMILAR = 80
@@ -56,7 +55,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5) -> DataFrame:
     that links lead to) and ``kept`` (true for that document) for each row.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     slim = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signatures = stored(slim.mapInArrow(lambda b: _signatures(b, shingle_words), SIGNATURE), "signatures")
     some = signatures.where("n_shingles > 0 and doc_id is not null")

@@ -21,9 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.tables import stored, table
+from roadwatch.llm.tables import prepare_workers, stored, table
 from roadwatch.llm.words import ALPHANUMERIC, Words, words_of
-from roadwatch.session import ship_package
 
 #: Words with a class of their own.
 FREQUENT = 96
@@ -241,7 +240,7 @@ def pseudo_likelihood(documents: DataFrame) -> DataFrame:
     different lengths. A null or empty text has 0 words, a sum of 0 and a null
     mean. Rows that repeat an id are scored one by one.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     slim = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     words = vocabulary(slim)
     network = train(slim, words)

@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.tables import stored, table
+from roadwatch.llm.tables import prepare_workers, stored, table
 from roadwatch.llm.words import NOT_BLANK, words_of
-from roadwatch.session import ship_package
 
 #: Random cosines; the approximation error shrinks with their square root.
 FEATURES = 256
@@ -109,7 +108,7 @@ def cosines(statistics: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.n
 
 def with_statistics(documents: DataFrame) -> DataFrame:
     """``doc_id`` and the statistics of each document, stored for repeated use."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

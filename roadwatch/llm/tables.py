@@ -7,12 +7,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.session import work_dir
+from roadwatch.session import ship_package, work_dir
 
 #: Bits of a sieve: 8 MB, whatever number of hashes goes in.
 SIEVE_BITS = 26
 
 
+#: Texts that go to a Python worker together, unless the session sets another number.
+BATCH_TEXTS = "1000"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the package importable in Python workers, and keep their batches small.
+
+    Spark's default of 10,000 rows suits numbers; with texts, a batch would take
+    tens of megabytes several times over, in the JVM and in Python.
+    """
+    ship_package(spark)
+    if spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", None) is None:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the tables in a folder of ``<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")

@@ -20,8 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.tables import table
-from roadwatch.session import ship_package, work_dir
+from roadwatch.llm.tables import prepare_workers, table
+from roadwatch.session import work_dir
 
 #: How the tokenizers with rank files split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,7 +49,7 @@ def count_tokens(documents: DataFrame, rank_file: str) -> DataFrame:
     text has no tokens.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     version = os.path.basename(rank_file).rsplit(".", 1)[0]
     with open(rank_file, "rb") as file:
         ranks = spark.sparkContext.broadcast(file.read())

@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.tables import ragged, stored, table
+from roadwatch.llm.tables import prepare_workers, ragged, stored, table
 from roadwatch.llm.words import ALPHANUMERIC, words_of
-from roadwatch.session import ship_package
 
 #: Labelled documents that the models learn from; the rest is left for checks.
 MAX_TRAINING_DOCUMENTS = 20_000
@@ -90,7 +89,7 @@ def train(documents: DataFrame, labels: DataFrame, categories: tuple[str, ...])
     with the smallest hashes of their ids are taken, so the choice is the same
     each time. Without labels every chance is 0.5.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     marks = [F.col(c).cast("double").alias(f"mark{k}") for k, c in enumerate(categories)]
     sample = (
         labels.select(F.col("doc_id").cast("long").alias("doc_id"), *marks).dropna()
