@@ -20,7 +20,7 @@ LEAST_PAGES = 10
 
 def _key(line: Column) -> Column:
     """What makes lines equal: their text without white space around it; null for a blank line."""
-    inner = F.trim(F.translate(line, "\t\r", "  "))
+    inner = F.btrim(line, F.lit(" \t\r"))
     return F.when(inner != "", F.xxhash64(inner))
 
 
@@ -52,7 +52,8 @@ def without_boilerplate(
     found = documents.select(F.struct("*").alias("d"), place.alias("place")).join(dropped, F.col("place") == F.col("b.site"), "left")
     kept = F.filter(F.split("d.text", "\n"), lambda line: ~F.coalesce(F.array_contains("b.dropped", _key(line)), F.lit(False)))
     rest = F.when(F.col("b.dropped").isNotNull(), F.array_join(kept, "\n"))
-    text = F.when(F.translate(rest, "\t\r\n ", "") != "", rest).otherwise(F.col("d.text"))
+    found = found.select("d", rest.alias("rest"))  # a column of its own, so that it is computed once
+    text = F.when(F.btrim("rest", F.lit(" \t\r\n")) != "", F.col("rest")).otherwise(F.col("d.text"))
     return found.select(*[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in documents.columns])
 
 
