@@ -8,20 +8,20 @@ aggregate, since struct buffers are not mutable in place.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SHIFT = 4294967296  # 2**32
+_LOW = 4294967295  # the low 32 bits
 _BIAS = 2147483648  # 2**31, maps the signed low half onto [0, 2**32)
 
 
 def pack(high: Column, low: Column) -> Column:
     """A bigint ordered like the pair (high, low) of two ints."""
-    return high.cast("long") * F.lit(_SHIFT) + (low.cast("long") + F.lit(_BIAS))
+    return F.shiftleft(high.cast("long"), 32).bitwiseOR(low.cast("long") + F.lit(_BIAS))
 
 
 def high_of(key: Column) -> Column:
     """The first int of a packed pair."""
-    return F.floor(key / F.lit(_SHIFT)).cast("long")
+    return F.shiftright(key, 32)
 
 
 def low_of(key: Column) -> Column:
     """The second int of a packed pair."""
-    return (key - high_of(key) * F.lit(_SHIFT) - F.lit(_BIAS)).cast("int")
+    return (key.bitwiseAND(F.lit(_LOW)) - F.lit(_BIAS)).cast("int")

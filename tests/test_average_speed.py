@@ -118,11 +118,17 @@ def test_zone_speed_quantiles_within_rank_error(spark, tables):
             assert ranks and min(abs(k - target) for k in ranks) <= slack
 
 
-def test_zone_join_without_broadcast(spark, tables, monkeypatch):
+def test_zone_join_without_broadcast(spark, tables):
     reports, zones = reports_in(spark, tables), zones_in(spark, tables)
     expected = bag(average_speed.zone_avg_speed_fines(reports, zones).collect())
-    monkeypatch.setattr(average_speed, "MAX_BROADCAST_ZONE_SEGMENTS", 0)
-    assert bag(average_speed.zone_avg_speed_fines(reports, zones).collect()) == expected
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    for key, value in limits.items():
+        spark.conf.set(key, value)
+    try:
+        assert bag(average_speed.zone_avg_speed_fines(reports, zones).collect()) == expected
+    finally:
+        for key in limits:
+            spark.conf.unset(key)
 
 
 def brute_endpoints(rows, gap=31):
@@ -151,7 +157,7 @@ def brute_endpoints(rows, gap=31):
 @given(
     st.lists(
         st.tuples(
-            st.integers(0, 200),  # time
+            st.one_of(st.integers(0, 200), st.integers(2147483600, 2147483647), st.integers(-2147483648, -2147483600)),  # time
             st.integers(0, 1),  # vid
             st.integers(0, 1),  # dir
             st.sampled_from([51, 52, 53, 56, 57]),  # seg
