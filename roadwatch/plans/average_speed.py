@@ -31,9 +31,7 @@ from roadwatch.operators.trips import (
 )
 from roadwatch.schema import AVG_SPEED_FINE_COLUMNS, TRIP_KEYS
 
-# Zone tables larger than this are joined with a shuffle instead of a broadcast.
-MAX_BROADCAST_ZONE_SEGMENTS = 200_000
-# Salts of the shuffle join of reports to zone segments beyond that size.
+# Salts of the join of reports to zone segments, of which there are only about a hundred.
 JOIN_SALTS = 64
 
 # Reference SQL over `position_reports` and `speed_zones` views, for tests.
@@ -102,39 +100,40 @@ def avg_speed_fines(
     return zone_violations(trips, first_seg, last_seg, limit).select(*AVG_SPEED_FINE_COLUMNS)
 
 
-def zone_trips(reports: DataFrame, zones: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
-    """Trips through every zone, with their speed and the zone's definition.
+ZONE_COLUMNS = ["zone_id", "first_seg", "last_seg", "max_avg_mph"]
+
+
+def in_zones(reports: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each report once for every zone that it lies in, with the zone's definition.
 
     A zone applies to its highway (all when null), its direction (both when
-    null) and segments first_seg..last_seg. Zones are expanded into one row
-    per segment and joined to the reports on seg. The zone table is
-    configuration and does not grow with the reports; its expanded size is
-    checked before it is broadcast, and a larger one is joined with a
-    shuffle. Each zone is sessionised on its own, so overlapping or repeated
-    zones fine a trip once per zone.
+    null) and segments first_seg..last_seg. Zones are expanded into one row per
+    segment and salt: if the table is too large for Spark to broadcast, a plain
+    shuffle on the segment would load a few tasks with everything.
     """
-    zone_cols = ["zone_id", "first_seg", "last_seg", "max_avg_mph"]
     segments = zones.where(F.col("first_seg") <= F.col("last_seg")).select(
-        *zone_cols,
+        *ZONE_COLUMNS,
         F.col("xway").alias("zone_xway"),
         F.col("dir").alias("zone_dir"),
         F.explode(F.sequence(F.col("first_seg"), F.col("last_seg"))).alias("seg"),
     )
-    located = reports.select("time", "vid", "xway", "dir", "seg", "pos")
-    if segments.count() <= MAX_BROADCAST_ZONE_SEGMENTS:
-        located = located.join(F.broadcast(segments), "seg", "inner")
-    else:
-        # Only about a hundred segments exist, so a plain shuffle join on seg
-        # would load a few tasks with everything; salt the reports and copy
-        # each zone segment once per salt.
-        salt = F.pmod(F.xxhash64("vid", "time", "pos"), F.lit(JOIN_SALTS))
-        salted = segments.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(JOIN_SALTS - 1))))
-        located = located.withColumn("_salt", salt).join(salted, ["seg", "_salt"], "inner").drop("_salt")
-    located = located.where(
+    salted = segments.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(JOIN_SALTS - 1).cast("long"))))
+    salt = F.pmod(F.xxhash64("vid", "time", "pos"), F.lit(JOIN_SALTS))
+    located = reports.withColumn("_salt", salt).join(salted, ["seg", "_salt"], "inner").drop("_salt")
+    return located.where(
         (F.col("zone_xway").isNull() | (F.col("zone_xway") == F.col("xway")))
         & (F.col("zone_dir").isNull() | (F.col("zone_dir") == F.col("dir")))
     )
-    keys = [*zone_cols, *TRIP_KEYS]
+
+
+def zone_trips(reports: DataFrame, zones: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
+    """Trips through every zone, with their speed and the zone's definition.
+
+    Each zone is sessionised on its own, so overlapping or repeated zones fine
+    a trip once per zone.
+    """
+    located = in_zones(reports.select("time", "vid", "xway", "dir", "seg", "pos"), zones)
+    keys = [*ZONE_COLUMNS, *TRIP_KEYS]
     points = endpoint_points(located, keys)
     trips = unpack_endpoints(gap_sessions(points, keys, gap_seconds, ENDPOINT_MERGE))
     return with_trip_speed(trips)

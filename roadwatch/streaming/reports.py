@@ -33,6 +33,7 @@ from roadwatch.functions.speed import MPS_TO_MPH, average_speed_mph
 from roadwatch.operators.filters import ZONE_FIRST_SEG, ZONE_LAST_SEG, stopped_reports, with_event_time, zone_reports
 from roadwatch.operators.trips import TRIP_GAP_SECONDS, ZONE_LIMIT_MPH, zone_violations
 from roadwatch.operators.windows import ACCIDENT_WINDOW
+from roadwatch.plans.average_speed import in_zones
 from roadwatch.plans.speeding import speed_fines
 from roadwatch.schema import (
     ACCIDENT_COLUMNS,
@@ -136,6 +137,7 @@ def _accident_timeout_fn(size: int, timeout_seconds: int):
         if state.hasTimedOut:
             state.remove()
             return
+        clock = state.getCurrentWatermarkMs() // 1000
         times = np.sort(np.concatenate([b["time"].to_numpy() for b in batches])).astype(np.int64)
         earlier, last = (list(state.get[0]), state.get[1]) if state.exists else ([], None)
         before = np.concatenate([[times[0] if last is None else last], times[:-1]])
@@ -150,12 +152,23 @@ def _accident_timeout_fn(size: int, timeout_seconds: int):
             pieces.append(out)
         last = int(times[-1])
         state.update((earlier, last))
-        state.setTimeoutTimestamp((last + timeout_seconds) * 1000 + 2)
+        state.setTimeoutTimestamp((max(last, clock) + timeout_seconds) * 1000 + 2)
         yield pd.concat(pieces, ignore_index=True)
 
     return update
 
 
+# Event time is declared this far ahead, with an equal watermark delay, so the
+# watermark Spark tracks equals the greatest report time and no row is ever
+# late to Spark; the state functions decide themselves what is too late.
+_AHEAD_SECONDS = 10 * 365 * 24 * 3600
+
+
+def _never_late(reports: DataFrame) -> DataFrame:
+    ahead = F.timestamp_seconds(F.col("time").cast("long") + F.lit(_AHEAD_SECONDS))
+    return reports.withColumn("_ahead", ahead).withWatermark("_ahead", f"{_AHEAD_SECONDS} seconds")
+
+
 def accidents_stream(reports: DataFrame, size: int = ACCIDENT_WINDOW) -> DataFrame:
     """Accident alerts of a report stream; each alert is appended once, when
     its last report arrives."""
@@ -173,18 +186,14 @@ def accidents_stream_timeout(
     """Accident alerts with an event-time state timeout.
 
     A place's count restarts when its next stopped report comes more than
-    ``timeout_seconds`` after the previous one, and a place silent for longer
-    than that is dropped from state once the watermark passes, so state stays
-    bounded by the places stopped within the timeout.
+    ``timeout_seconds`` after the previous one. No report is dropped as late,
+    however far another place is ahead. The clock that forgets a silent place
+    is the greatest report time of the whole stream: a place goes from state
+    once that clock has moved on by ``timeout_seconds`` since the place's last
+    reports arrived, so state stays bounded by the places heard of lately.
     """
     ship_package(reports.sparkSession)
-    # Spark drops rows at or before the watermark as late before the state
-    # function sees them, and the first watermark is the epoch: a report at
-    # time 0 would be lost. Event time is therefore stamped one millisecond
-    # after the report's second, which keeps every order and gap.
-    stopped = stopped_reports(reports).select(*PLACE_KEYS, "time")
-    stopped = stopped.withColumn("ts", F.timestamp_millis(F.col("time").cast("long") * 1000 + 1))
-    stopped = stopped.withWatermark("ts", f"{timeout_seconds} seconds")
+    stopped = _never_late(stopped_reports(reports).select(*PLACE_KEYS, "time"))
     alerts = stopped.groupBy(*PLACE_KEYS).applyInPandasWithState(
         _accident_timeout_fn(size, timeout_seconds),
         ACCIDENTS_DDL,
@@ -200,25 +209,12 @@ def zone_avg_speed_fines_stream(
 ) -> DataFrame:
     """Average-speed fines of every configured zone on a report stream.
 
-    The zone table is static configuration: it is expanded to one row per
-    zone segment and broadcast into a stream-static join. The watermark is
+    The zone table is static configuration, joined as in the batch report. The watermark is
     set on the reports before the join, so an end-of-input marker reaches it
     whatever zones exist. Each trip of each zone is appended once it closes.
     """
     timed = with_event_time(reports, delay)
-    segments = zones.where(F.col("max_avg_mph").isNotNull() & (F.col("first_seg") <= F.col("last_seg"))).select(
-        "zone_id",
-        "first_seg",
-        "last_seg",
-        "max_avg_mph",
-        F.col("xway").alias("zone_xway"),
-        F.col("dir").alias("zone_dir"),
-        F.explode(F.sequence(F.col("first_seg"), F.col("last_seg"))).alias("seg"),
-    )
-    located = timed.join(F.broadcast(segments), "seg", "inner").where(
-        (F.col("zone_xway").isNull() | (F.col("zone_xway") == F.col("xway")))
-        & (F.col("zone_dir").isNull() | (F.col("zone_dir") == F.col("dir")))
-    )
+    located = in_zones(timed, zones.where(F.col("max_avg_mph").isNotNull()))
     zone_keys = ["zone_id", "first_seg", "last_seg", "max_avg_mph"]
     trips = located.groupBy(
         *zone_keys, *TRIP_KEYS, F.session_window("ts", f"{gap_seconds} seconds").alias("_session")
@@ -272,11 +268,6 @@ def segment_minute_stats_stream(reports: DataFrame, delay: str = "60 seconds") -
     )
 
 
-# Event time is declared this far ahead, with an equal watermark delay, so the
-# watermark Spark tracks equals the greatest report time and no row is ever
-# late to Spark; the state function applies the real delay itself.
-_AHEAD_SECONDS = 10 * 365 * 24 * 3600
-
 _TRIP_STATE = "start ARRAY<INT>, end ARRAY<INT>, lo_pos ARRAY<INT>, lo_time ARRAY<INT>, lo_seg ARRAY<INT>, " \
     "hi_pos ARRAY<INT>, hi_time ARRAY<INT>, hi_seg ARRAY<INT>"
 _TRIP_FIELDS = ["start", "end", "lo_pos", "lo_time", "lo_seg", "hi_pos", "hi_time", "hi_seg"]
@@ -372,9 +363,7 @@ def avg_speed_fines_replay_stream(
     """
     ship_package(reports.sparkSession)
     zone = zone_reports(reports, first_seg, last_seg).select(*TRIP_KEYS, "time", "seg", "pos")
-    ahead = F.timestamp_seconds(F.col("time").cast("long") + F.lit(_AHEAD_SECONDS))
-    timed = zone.withColumn("_ahead", ahead).withWatermark("_ahead", f"{_AHEAD_SECONDS} seconds")
-    fines = timed.groupBy(*TRIP_KEYS).applyInPandasWithState(
+    fines = _never_late(zone).groupBy(*TRIP_KEYS).applyInPandasWithState(
         _trip_replay_fn(first_seg, last_seg, limit, gap_seconds, delay_seconds),
         AVG_SPEED_FINES_DDL,
         _TRIP_STATE,

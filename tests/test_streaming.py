@@ -342,6 +342,7 @@ def test_replay_of_real_feed_batches_matches_brute_force(spark, tables, scratch)
         f"{scratch}/out",
         f"{scratch}/ck",
         f"{scratch}/control",
+        end_input=True,
     )
     zone = parse_report_lines(lines).where("seg BETWEEN 52 AND 56").collect()
     batches = {}
