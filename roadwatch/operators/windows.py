@@ -118,6 +118,10 @@ def place_incidents(stopped: DataFrame, keys: Sequence[str], size: int = ACCIDEN
     return incidents.withColumn("alerts", F.col("stopped_reports") - F.lit(size - 1))
 
 
+# Width of the time buckets that split a key's stopped reports.
+STOP_BUCKET_SECONDS = 300
+
+
 def _continues(a: Column, b: Column, gap: int) -> Column:
     """Report b directly follows a in one stop: both stopped at one place, close in time."""
     return F.coalesce(
@@ -139,29 +143,37 @@ def stop_run_windows(reports: DataFrame, keys: Sequence[str], size: int = ACCIDE
     seconds apart; any other report ends it. A run of n reports gives
     n - size + 1 windows: keys, seg, pos, time1, time2.
 
-    A key such as the shared id 0 can send many reports in one second, so
-    time buckets cannot bound its slices. The distinct rows are instead
-    range-partitioned on (keys, order): Spark samples the boundaries, so a
-    hot key spreads over many range partitions of even size. The range
-    partition number never decreases along a key's order and serves as the
-    bucket of :func:`previous_elements`, which carries the last reports
-    across partition edges.
+    Stopped reports are few, so windows are looked for among them first. A
+    window found there counts unless another report of the key lies between its
+    first and last one; only the windows are matched with all reports. Time
+    buckets keep a dense key's reports spread over tasks in both steps.
     """
     if size < 2:
         raise ValueError("a stop window holds at least two reports")
     keys = list(keys)
     back = size - 1
     order = ["time", "pos", "seg", "spd", "lane"]
-    rows = reports.select(*keys, *order).distinct()
-    setting = reports.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranges = int(setting) if setting and setting.isdigit() else reports.sparkSession.sparkContext.defaultParallelism
-    ranged = rows.repartitionByRange(ranges, *[F.col(c).asc_nulls_first() for c in [*keys, *order]])
-    ranged = ranged.withColumn("_range", F.spark_partition_id())
-    looked = previous_elements(ranged, keys, order, [], back, bucket_col="_range")
-    chain = [F.get(F.col("_prev"), i) for i in range(back)] + [F.struct(*[F.col(c) for c in order])]
-    # A window ends here when this report and the `back` reports before it
+    place = F.struct(*[F.col(c) for c in order])
+    stopped = reports.where(F.col("spd") == 0).select(*keys, *order).distinct()
+    looked = previous_elements(stopped, keys, order, [], back, bucket_seconds=STOP_BUCKET_SECONDS)
+    chain = [F.get(F.col("_prev"), i) for i in range(back)] + [place]
+    # A window ends here when this report and the `back` stopped ones before it
     # form one unbroken run: every link between neighbours continues the stop.
-    full = (F.col("spd") == 0) & (F.size("_prev") == back)
+    full = F.size("_prev") == back
     for earlier, later in zip(chain, chain[1:]):
         full = full & _continues(earlier, later, gap)
-    return looked.where(full).select(*keys, "seg", "pos", chain[0]["time"].alias("time1"), F.col("time").alias("time2"))
+    windows = looked.where(full).select(*keys, chain[0].alias("_first"), place.alias("_last"))
+
+    # A window spans at most (size - 1) * gap seconds, so two buckets of that width hold it.
+    width = back * gap + 1
+    bucket = lambda time: F.floor(time / F.lit(width))
+    spanned = F.sequence(bucket(F.col("_first.time")), bucket(F.col("_last.time")))
+    spans = windows.select(*[F.col(k).alias(f"_w_{k}") for k in keys], "_first", "_last", F.explode(spanned).alias("_bucket"))
+    moving = reports.where(F.col("spd").isNull() | (F.col("spd") != 0)).select(*keys, place.alias("_between"), bucket(F.col("time")).alias("_at"))
+    same = [F.col(k).eqNullSafe(F.col(f"_w_{k}")) for k in keys]
+    inside = (F.col("_at") == F.col("_bucket")) & (F.col("_between") > F.col("_first")) & (F.col("_between") < F.col("_last"))
+    broken = moving.join(spans, [*same, inside]).select(*[f"_w_{k}" for k in keys], F.col("_last").alias("_w_last")).distinct()
+    whole = windows.join(broken, [*same, F.col("_last") == F.col("_w_last")], "left_anti")
+    return whole.select(
+        *keys, F.col("_last.seg").alias("seg"), F.col("_last.pos").alias("pos"), F.col("_first.time").alias("time1"), F.col("_last.time").alias("time2")
+    )

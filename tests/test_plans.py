@@ -58,6 +58,9 @@ def test_look_back_shuffles_points_once(spark, tables):
     assert "isFinalPlan=true" in final and "ReusedExchange" in final
 
 
-def test_stop_rule_is_range_partitioned(spark, tables):
+def test_stop_rule_orders_stopped_reports_in_time_buckets(spark, tables):
     text = plan(accidents.accidents_consecutive(reports_in(spark, tables)))
-    assert "rangepartitioning(vid" in text
+    row_windows = [line for line in text.split("\n") if "Window [" in line and "collect_list(_elem" in line]
+    assert row_windows and all("_bucket" in line for line in row_windows)
+    # Scans that feed those windows read stopped reports only.
+    assert "EqualTo(spd,0)" in text
