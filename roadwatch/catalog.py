@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadwatch.operators import filters, trips
 from roadwatch.plans import accidents as acc
 from roadwatch.plans import average_speed as avg
-from roadwatch.plans import feed, quality, speeding, summaries
+from roadwatch.plans import archive, feed, job, quality, shared_id, speeding, summaries, traffic
 from roadwatch.plans.job import deliver_report_files, run_telematics_job
 from roadwatch.session import work_dir
 from roadwatch.sources.feed import read_feed_lines, write_feed_files
@@ -60,6 +60,15 @@ def telematics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_telematics_job(spark, table_path(tables_dir, "report_lines"), work_dir(spark, "telematics"))
 
 
+def telematics_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch job as its command line runs it: text files in, three plain CSV files out; returns their rows."""
+    work = work_dir(spark, "telematics-files")
+    write_feed_files(lines_in(spark, tables_dir), f"{work}/feed")
+    if job.main(["job", f"{work}/feed", f"{work}/reports", "--text", "--files"]):
+        raise RuntimeError("the job did not accept its arguments")
+    return job.read_report_files(spark, f"{work}/reports")
+
+
 def write_reports_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three reports as single CSV files; returns every written line with its file name."""
     return deliver_report_files(reports_in(spark, tables_dir), work_dir(spark, "reports-csv"))
@@ -206,6 +215,21 @@ def segment_speed_p85_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.segment_speed_p85_approx(reports_in(spark, tables_dir))
 
 
+def vehicle_speed_vs_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle: its speed beside that of the traffic around it."""
+    return traffic.vehicle_speed_vs_traffic(reports_in(spark, tables_dir))
+
+
+def vehicle_tolls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle: visits to congested segments and their tolls."""
+    return traffic.vehicle_tolls(reports_in(spark, tables_dir))
+
+
+def unregistered_vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single trips of the vehicles that share id 0."""
+    return shared_id.unregistered_vehicle_trips(reports_in(spark, tables_dir))
+
+
 # Raw feed ------------------------------------------------------------------
 
 def read_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,6 +281,13 @@ def late_zone_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.late_zone_reports(lines_in(spark, tables_dir))
 
 
+def report_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw feed into a new archive: each report once, in its latest version."""
+    folder = work_dir(spark, "archive")
+    archive.load_lines(lines_in(spark, tables_dir), folder)
+    return archive.read_archive(spark, folder)
+
+
 # Streams -------------------------------------------------------------------
 
 def _report_stream_run(spark: SparkSession, tables_dir: str, name: str, transform, close: bool) -> str:
@@ -268,6 +299,7 @@ def _report_stream_run(spark: SparkSession, tables_dir: str, name: str, transfor
         f"{work}/out",
         f"{work}/checkpoint",
         f"{work}/control" if close else None,
+        end_input=close,
     )
     return work
 
@@ -342,7 +374,7 @@ def ingest_reports_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def telematics_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The application as four streaming queries; returns row counts."""
     return jobs.run_telematics_stream_job(
-        spark, _stream_path(tables_dir, "report_lines"), work_dir(spark, "telematics-stream")
+        spark, _stream_path(tables_dir, "report_lines"), work_dir(spark, "telematics-stream"), end_input=True
     )
 
 
@@ -375,5 +407,6 @@ def avg_speed_fines_feed_replay(spark: SparkSession, tables_dir: str) -> DataFra
         f"{work}/out",
         f"{work}/checkpoint",
         f"{work}/control",
+        end_input=True,
     )
     return read_report_csv(spark, f"{work}/out", "avgspeedfines")

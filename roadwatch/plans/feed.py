@@ -151,17 +151,15 @@ def quarantine_report_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_reports_strict(lines: DataFrame) -> DataFrame:
-    """Typed reports of lines that must all be valid; any invalid line fails the job.
+    """Typed reports of lines that must all be valid.
 
-    The check is a filter that raises on an invalid line, so no projection or
-    count can prune it away, and a write of the result aborts as a whole,
-    leaving no partial output.
+    The lines are searched for an invalid one first. If there is one, a
+    ``ValueError`` names it and no row is returned or written.
     """
-    failure = F.raise_error(
-        F.format_string("invalid report line %s: %s", F.col("line_id").cast("string"), F.substring("line", 1, 200))
-    )
-    checked = lines.where(F.when(is_valid_line(F.col("line")), F.lit(True)).otherwise(failure.cast("boolean")))
-    return checked.select(*parsed_report(F.col("line")))
+    invalid = lines.where(~is_valid_line(F.col("line"))).select("line_id", F.substring("line", 1, 200).alias("line")).first()
+    if invalid:
+        raise ValueError(f"invalid report line {invalid.line_id}: {invalid.line}")
+    return lines.select(*parsed_report(F.col("line")))
 
 
 def ingest_report_lines(lines: DataFrame, reports_path: str, quarantine_path: str) -> None:

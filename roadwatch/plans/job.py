@@ -1,12 +1,15 @@
 """The application as a batch job: raw report lines in, three CSV reports out.
 
-    python -m roadwatch.plans.job INPUT OUTPUT_DIR [--text]
+    python -m roadwatch.plans.job INPUT OUTPUT_DIR [--text] [--files]
 
 reads the raw feed once (a Parquet table of line_id, batch_no, line, or with
 ``--text`` a folder of text files, one report per line), sets invalid lines
 aside in ``OUTPUT_DIR/rejected`` with their line_id and reason instead of
 failing, and writes ``speedfines``, ``avgspeedfines`` and ``accidents`` as
-headerless CSV folders in ``OUTPUT_DIR``, replacing earlier output. Lines
+headerless CSV folders in ``OUTPUT_DIR``, replacing earlier output. With
+``--files`` the output folder gets exactly three plain files instead,
+``speedfines.csv``, ``avgspeedfines.csv`` and ``accidents.csv``, and the invalid
+lines go to ``OUTPUT_DIR-rejected``. Lines
 read from text files have no line_id; their rejected rows carry the file
 name in ``source`` instead.
 """
@@ -57,17 +60,21 @@ def _text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.lit(None).cast("long").alias("line_id"),
         F.lit(None).cast("int").alias("batch_no"),
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("source"),
+        "source",
     )
 
 
-def run_telematics_job(spark: SparkSession, lines_path: str, output_dir: str, text: bool = False) -> DataFrame:
+def run_telematics_job(
+    spark: SparkSession, lines_path: str, output_dir: str, text: bool = False, files: bool = False
+) -> DataFrame:
     """Run the job; returns one row per output (report, rows), rejected lines included.
 
     The lines are parsed once and kept on executors' memory and disk while
-    the four outputs are written.
+    the four outputs are written. With ``files`` each report is one plain file,
+    written by one task.
     """
     out = output_dir.rstrip("/")
+    rejected = f"{out}-rejected" if files else f"{out}/rejected"
     if text:
         lines = _text_lines(spark, lines_path)
     else:
@@ -76,15 +83,15 @@ def run_telematics_job(spark: SparkSession, lines_path: str, output_dir: str, te
     try:
         checked.where(~F.col("valid")).select(
             "line_id", "batch_no", "source", "line", invalid_reason(F.col("line")).alias("reason")
-        ).write.mode("overwrite").parquet(f"{out}/rejected")
+        ).write.mode("overwrite").parquet(rejected)
         reports = checked.where("valid").select(*REPORT_COLUMNS)
         paths = {}
         for name, df in three_reports(reports).items():
-            paths[name] = f"{out}/{name}"
-            write_report(df, paths[name])
+            paths[name] = f"{out}/{name}.csv" if files else f"{out}/{name}"
+            write_report(df, paths[name], single_file=files)
     finally:
         checked.unpersist()
-    return _counts(spark, paths, spark.read.parquet(f"{out}/rejected"))
+    return _counts(spark, paths, spark.read.parquet(rejected))
 
 
 def deliver_report_files(reports: DataFrame, output_dir: str) -> DataFrame:
@@ -99,15 +106,28 @@ def deliver_report_files(reports: DataFrame, output_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def read_report_files(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lines of the three plain report files: ``file``, then all fields, null where a file lacks one.
+
+    A speed fine's time is in ``time1``.
+    """
+    parts = []
+    for name in ("speedfines", "avgspeedfines", "accidents"):
+        rows = read_report_csv(spark, f"{output_dir.rstrip('/')}/{name}.csv", name).withColumnRenamed("time", "time1")
+        parts.append(rows.withColumn("file", F.lit(f"{name}.csv")))
+    rows = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return rows.select("file", "time1", "time2", "vid", "xway", "seg", "dir", "pos", "spd", "avg_spd")
+
+
 def main(argv: list[str]) -> int:
-    args = [a for a in argv[1:] if a != "--text"]
+    args = [a for a in argv[1:] if a not in ("--text", "--files")]
     if len(args) != 2:
         print(__doc__, file=sys.stderr)
         return 2
     from roadwatch.session import build_session
 
     spark = build_session()
-    run_telematics_job(spark, args[0], args[1], text="--text" in argv).show()
+    run_telematics_job(spark, args[0], args[1], text="--text" in argv, files="--files" in argv).show()
     return 0
 
 

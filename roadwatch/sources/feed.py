@@ -5,10 +5,9 @@ reads such a folder back keeping every character of every line. Only the line
 feed separates lines: a carriage return before it, a byte-order mark, blanks
 and commas all stay in the line.
 
-Hadoop's line reader drops a byte-order mark at the start of each file, so
-the reader takes each file whole and splits it on line feeds inside Spark.
-Files are read in parallel, one task per file; a feed delivered in files of
-more than a few hundred megabytes should be cut into smaller files upstream.
+Spark splits large files over many tasks, but its line reader drops a
+byte-order mark at the start of a file. A file whose lines are three bytes
+shorter than the file has lost one; it is put back on the file's first line.
 """
 
 from __future__ import annotations
@@ -20,16 +19,33 @@ BATCH_DIR = "batch_no"
 
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Raw text lines (``value``), one row per line, split on line feeds only.
+    """Raw text lines with every character kept: ``value`` and ``source``, the line's file.
 
-    The splittable line reader: large files are read by many tasks, a
-    carriage return before the line feed stays in the line. Hadoop's reader
-    drops a byte-order mark at the very start of a file; use
-    :func:`read_feed_lines` where that byte matters.
+    Only line feeds separate lines. Large files are read by many tasks. On a
+    stream each arriving file is one row until it is split, so a stream takes
+    files of up to some hundred megabytes.
     """
     if streaming:
-        return spark.readStream.schema("value STRING").text(path, lineSep="\n")
-    return spark.read.schema("value STRING").text(path, lineSep="\n")
+        files = spark.readStream.schema("value STRING").text(path, wholetext=True)
+        pieces = files.select(F.split("value", "\n", -1).alias("lines"), F.col("_metadata.file_path").alias("source"))
+        # The piece after the last line feed is a line only if it is not empty.
+        ended = F.element_at("lines", -1) == ""
+        lines = F.when(ended, F.slice("lines", 1, F.size("lines") - 1)).otherwise(F.col("lines"))
+        return pieces.select(F.explode(lines).alias("value"), "source")
+    lines = spark.read.schema("value STRING").text(path, lineSep="\n").select(
+        "value",
+        F.col("_metadata.file_path").alias("source"),
+        F.col("_metadata.file_size").alias("size"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id().alias("id")).alias("at"),
+    )
+    files = lines.groupBy("source").agg(
+        F.min("at").alias("first"), (F.first("size") - F.sum(F.octet_length("value") + 1)).alias("missing")
+    )
+    # Three bytes are missing, or two if the last line has no line feed.
+    marked = files.where("missing >= 2").select(F.col("source").alias("marked"), "first")
+    lost = (F.col("source") == F.col("marked")) & (F.col("at") == F.col("first"))
+    value = F.when(F.col("marked").isNotNull(), F.concat(F.lit("\ufeff"), "value")).otherwise(F.col("value"))
+    return lines.join(marked, lost, "left").select(value.alias("value"), "source")
 
 
 def write_feed_files(lines: DataFrame, folder: str) -> None:
@@ -51,26 +67,6 @@ def write_feed_files(lines: DataFrame, folder: str) -> None:
 
 
 def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of a feed folder: batch_no (from the file's folder) and value.
-
-    The files are read with an explicit one-column string schema; batch_no
-    comes from the ``batch_no=<n>`` folder of each file.
-    """
-    files = (
-        spark.read.schema("value STRING")
-        .text(folder, wholetext=True)
-        .select(
-            F.regexp_extract(F.col("_metadata.file_path"), r"/batch_no=(-?[0-9]+)/", 1).cast("int").alias("batch_no"),
-            F.col("value"),
-        )
-    )
-    pieces = files.select("batch_no", F.split(F.col("value"), "\n", -1).alias("_lines"))
-    # Every line ends with a line feed, so the piece after the last one is empty
-    # and is not a line; a file cut short keeps its unterminated last line.
-    lines = pieces.select(
-        "batch_no",
-        F.when(F.element_at(F.col("_lines"), -1) == "", F.slice(F.col("_lines"), 1, F.size(F.col("_lines")) - 1))
-        .otherwise(F.col("_lines"))
-        .alias("_lines"),
-    )
-    return lines.select("batch_no", F.explode(F.col("_lines")).alias("value"))
+    """Lines of a feed folder: batch_no (from the file's folder) and value."""
+    batch = F.regexp_extract("source", r"/batch_no=(-?[0-9]+)/", 1).cast("int")
+    return read_lines(spark, folder).select(batch.alias("batch_no"), "value")
