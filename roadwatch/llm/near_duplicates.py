@@ -6,8 +6,9 @@
 2. Documents with equal sets are folded into one, so groups of exact copies,
    however large, cost nothing further.
 3. Documents that share a band hash meet in a bucket. The odd sketches rule out
-   most pairs; the others are compared on their full sets. A bucket returns only
-   the links that hold its groups together, fewer than it has documents.
+   most of them; what is left are small sets of candidates, often the same in
+   many buckets. Each is compared once, on full sets, and returns only the links
+   that hold its groups together, fewer than it has documents.
 4. Connected components of these links are the groups.
 """
 
@@ -149,22 +150,10 @@ def _links(documents: DataFrame, classes: DataFrame, shingle_words: int) -> Data
         .agg(F.min("bucket").alias("bucket"), F.first("shingles").alias("shingles"))
         .select("bucket", F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     )
-    members = stored(members.join(buckets, "bucket").select("bucket", "blocks", "first_id"), "bucket-members")
-    wanted = spark.sparkContext.broadcast(sieve_of(members.select(F.xxhash64("first_id").alias("hash")), "hash"))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(passes(wanted.value, batch.column(2).to_numpy())))
-            for first_text, sizes, hashes in _shingle_sets(batch.column(1), shingle_words):
-                lists = ragged(hashes.view(np.int64), sizes)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first_text, len(sizes)), lists], names=["first_id", "shingles"])
-
-    hashed = documents.where("doc_id is not null").select("doc_id", "text", F.xxhash64("doc_id").alias("hash"))
-    full = hashed.mapInArrow(sets, "first_id long, shingles array<long>").dropDuplicates(["first_id"])
     # In a bucket of several blocks, every two blocks meet in a cell of their own.
     block = F.pmod(F.xxhash64("first_id", F.lit(1)), F.col("blocks")).cast("int")
-    cells = members.withColumn("block", block).select(
-        "first_id", "block",
+    cells = members.join(buckets, "bucket").withColumn("block", block).select(
+        "first_id",
         F.explode(
             F.transform(
                 F.sequence(F.lit(0), F.col("blocks") - 1),
@@ -172,34 +161,53 @@ def _links(documents: DataFrame, classes: DataFrame, shingle_words: int) -> Data
             )
         ).alias("cell"),
     )
-    rows = (
-        cells.join(full, "first_id")
-        .join(classes.select("first_id", "sketch"), "first_id")
-        .select(F.xxhash64("cell").alias("cell"), (F.col("cell.row") != F.col("cell.column")).alias("mixed"), "block", "first_id", "sketch", "shingles")
+    sketched = cells.select(F.xxhash64("cell").alias("cell"), "first_id").join(classes.select("first_id", "sketch"), "first_id")
+    candidates = stored(
+        sketched.select("cell", "first_id", "sketch").repartition("cell").sortWithinPartitions("cell")
+        .mapInArrow(lambda batches: _by_first_column(batches, _likely), "candidates long, first_id long")
+        .distinct(),
+        "candidates",
     )
-    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(_linked_cells, "a long, b long")
+    wanted = spark.sparkContext.broadcast(sieve_of(candidates.select(F.xxhash64("first_id").alias("hash")), "hash"))
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(passes(wanted.value, batch.column(2).to_numpy())))
+            for first_text, sizes, hashes in _shingle_sets(batch.column(1), shingle_words):
+                lists = ragged(hashes.view(np.int64), sizes)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first_text, len(sizes)), lists], names=["first_id", "shingles"])
+
+    hashed = documents.where("doc_id is not null").select("doc_id", "text", F.xxhash64("doc_id").alias("hash"))
+    full = hashed.mapInArrow(sets, "first_id long, shingles array<long>").dropDuplicates(["first_id"])
+    rows = candidates.join(full, "first_id").select("candidates", "first_id", "shingles")
+    rows = rows.repartition("candidates").sortWithinPartitions("candidates")
+    return rows.mapInArrow(lambda batches: _by_first_column(batches, _linked), "a long, b long")
 
 
-def _linked_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Go through rows in order of their cells and link the documents of each."""
+def _by_first_column(batches: Iterator[pa.RecordBatch], handle) -> Iterator[pa.RecordBatch]:
+    """Go through rows sorted by their first column and handle the rows of each value together."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        cells = batch.column(0).to_numpy()
-        if waiting and len(cells) and waiting[-1].column(0)[-1].as_py() != cells[0]:
-            yield _linked(waiting)
+        keys = batch.column(0).to_numpy()
+        if waiting and len(keys) and waiting[-1].column(0)[-1].as_py() != keys[0]:
+            yield handle(waiting)
             waiting = []
-        edges = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1)]
+        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1)]
         for begin, end in zip(edges, edges[1:]):
-            yield _linked([*waiting, batch.slice(begin, end - begin)])
+            yield handle([*waiting, batch.slice(begin, end - begin)])
             waiting = []
-        if len(cells):
+        if len(keys):
             waiting.append(batch.slice(edges[-1]))
     if waiting:
-        yield _linked(waiting)
+        yield handle(waiting)
 
 
-def _linked(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """Links that connect the similar documents of one cell."""
+def _likely(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Documents of one cell that their sketches hold together, numbered by who they are.
+
+    The same documents get the same number in every cell, so that they are
+    compared once.
+    """
     rows = pa.Table.from_batches(parts).combine_chunks()
     ids = rows["first_id"].to_numpy()
     sketches = rows["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
@@ -207,27 +215,34 @@ def _linked(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     for word in sketches.T:
         differing += np.bitwise_count(word[:, None] ^ word[None, :])
     likely = differing <= MOST_DIFFERING_BITS
-    if rows["mixed"][0].as_py():
-        block = rows["block"].to_numpy()
-        likely &= block[:, None] != block[None, :]
     np.fill_diagonal(likely, False)
-    near = np.flatnonzero(likely.any(1))
-    if not len(near):
-        return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 2, names=["a", "b"])
-    likely, ids = likely[np.ix_(near, near)], ids[near]
-    lists = rows["shingles"].combine_chunks().take(pa.array(near))
-    common, sizes = common_elements(lists)
-    union = sizes[:, None] + sizes[None, :] - common
-    linked = likely & (100 * common >= SIMILAR * union)
-    label = np.arange(len(ids))
+    label = _labels(likely)
+    who = np.zeros(len(ids), np.uint64)
+    np.add.at(who, label, mix(ids.view(np.uint64) + np.uint64(1)))
+    near = likely.any(1)
+    return pa.RecordBatch.from_arrays([pa.array(who[label][near].view(np.int64)), pa.array(ids[near])], names=["candidates", "first_id"])
+
+
+def _linked(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Links that connect the similar documents among some candidates, by their full sets."""
+    rows = pa.Table.from_batches(parts).combine_chunks()
+    ids = rows["first_id"].to_numpy()
+    common, sizes = common_elements(rows["shingles"].combine_chunks())
+    linked = 100 * common >= SIMILAR * (sizes[:, None] + sizes[None, :] - common)
+    label = _labels(linked)
+    joined = label != np.arange(len(ids))
+    return pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[label[joined]])], names=["a", "b"])
+
+
+def _labels(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that can be reached from it."""
+    label = np.arange(len(linked))
     while True:
-        nearest = np.minimum(label, np.where(linked, label, len(ids)).min(1))
+        nearest = np.minimum(label, np.where(linked, label, len(label)).min(1))
         nearest = nearest[nearest]
         if (nearest == label).all():
-            break
+            return label
         label = nearest
-    joined = label != np.arange(len(ids))
-    return pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[label[joined]])], names=["a", "b"])
 
 
 def common_elements(sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
