@@ -82,10 +82,12 @@ def vehicle_speed_vs_traffic(reports: DataFrame, fast_mph: int = 20) -> DataFram
         F.filter("speeds", lambda s: (s["spd"] - fast_mph) * F.col("others") > F.col("others_total")),
         F.lit(0).cast("long"), lambda sum, s: sum + s["n"],
     )
+    # Summed as decimals, so that the last digits do not depend on the order of rows.
+    traffic = (F.col("n") * F.col("others_total") / F.col("others")).cast("decimal(28,14)")
     return around.groupBy("vid").agg(
         F.sum("n").alias("compared_reports"),
         (F.sum("total") / F.sum("n")).alias("mean_spd"),
-        (F.sum(F.col("n") * F.col("others_total") / F.col("others")) / F.sum("n")).alias("traffic_spd"),
+        (F.sum(traffic).cast("double") / F.sum("n")).alias("traffic_spd"),
         F.sum(fast).alias("fast_reports"),
     )
 
