@@ -16,8 +16,13 @@ def components(links: DataFrame) -> DataFrame:
     label among its neighbours, then the label of the node that it is labelled
     with, which halves the way that is left. Rounds are stored, so a lost
     executor costs one round.
+
+    Both directions of a link come from one row. Computing ``links`` once for
+    each direction could give two different sets, as the order of rows may
+    decide which of several equivalent links are returned.
     """
-    both = stored(links.union(links.select("b", "a")).where("a <> b").distinct(), "links")
+    ends = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = stored(links.where("a <> b").select(ends.alias("link")).select("link.*").distinct(), "links")
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
     labels = labels.select("node", F.least("node", "label").alias("label"))
     while True:

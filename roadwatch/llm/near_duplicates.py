@@ -180,7 +180,7 @@ def _links(documents: DataFrame, classes: DataFrame, shingle_words: int) -> Data
     hashed = documents.where("doc_id is not null").select("doc_id", "text", F.xxhash64("doc_id").alias("hash"))
     full = hashed.mapInArrow(sets, "first_id long, shingles array<long>").dropDuplicates(["first_id"])
     rows = candidates.join(full, "first_id").select("candidates", "first_id", "shingles")
-    rows = rows.repartition("candidates").sortWithinPartitions("candidates")
+    rows = rows.repartition("candidates").sortWithinPartitions("candidates", "first_id")
     return rows.mapInArrow(lambda batches: _by_first_column(batches, _linked), "a long, b long")
 
 

@@ -144,3 +144,21 @@ def test_boilerplate_of_odd_documents(odd_documents, no_documents):
     assert got.columns == odd_documents.columns
     assert got.exceptAll(odd_documents).count() == 0 and got.count() == odd_documents.count()
     assert without_boilerplate(no_documents).count() == 0
+
+
+def test_components_of_links_that_come_out_differently_each_time(spark):
+    """Groups of four whose links all lead to one member, another one whenever the links are computed."""
+
+    def star(batches):
+        import random
+
+        import pyarrow as pa
+
+        for batch in batches:
+            first = [4 * i for i in batch.column(0).to_pylist()]
+            centre = [i + random.SystemRandom().randrange(4) for i in first]
+            links = [(i + k, c) for i, c in zip(first, centre) for k in range(4) if i + k != c]
+            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links)], names=["a", "b"])
+
+    links = spark.range(200).mapInArrow(star, "a long, b long")
+    assert {tuple(r) for r in components(links).collect()} == {(i, i - i % 4) for i in range(800)}
