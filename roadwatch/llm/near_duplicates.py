@@ -33,8 +33,9 @@ SAMPLES = BANDS * SAMPLES_PER_BAND
 SKETCH_BITS = 512
 #: Sketches of similar documents differ in about 46 bits; beyond this many, a pair is ruled out.
 MOST_DIFFERING_BITS = 110
-#: Buckets with more shingles than this are compared block by block.
+#: Buckets with more shingles or documents than this are compared block by block.
 BLOCK_SHINGLES = 1_000_000
+BLOCK_DOCUMENTS = 2_000
 
 _HASH_BITS = 52  # the 12 bits above hold a text's place among those handled together
 _DRAW = np.random.default_rng(11)
@@ -148,15 +149,19 @@ def _links(documents: DataFrame, classes: DataFrame, shingle_words: int) -> Data
         # Similar documents meet in many buckets; one of those with the same members is enough.
         .groupBy("members", "who")
         .agg(F.min("bucket").alias("bucket"), F.first("shingles").alias("shingles"))
-        .select("bucket", F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        .select(
+            "bucket",
+            F.ceil(F.greatest(F.col("shingles") / BLOCK_SHINGLES, F.col("members") / BLOCK_DOCUMENTS)).cast("int").alias("blocks"),
+        )
     )
-    # In a bucket of several blocks, every two blocks meet in a cell of their own.
+    # In a bucket of several blocks, every two blocks meet in a cell of their own,
+    # where the documents of each block also meet one another.
     block = F.pmod(F.xxhash64("first_id", F.lit(1)), F.col("blocks")).cast("int")
     cells = members.join(buckets, "bucket").withColumn("block", block).select(
         "first_id",
         F.explode(
             F.transform(
-                F.sequence(F.lit(0), F.col("blocks") - 1),
+                F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != block) | (F.col("blocks") == 1)),
                 lambda other: F.struct("bucket", F.least("block", other).alias("row"), F.greatest("block", other).alias("column")),
             )
         ).alias("cell"),

@@ -4,6 +4,8 @@ import hashlib
 import re
 from collections import Counter
 
+import pytest
+
 from roadwatch.llm.boilerplate import without_boilerplate
 from roadwatch.llm.components import components
 from roadwatch.llm.decontamination import decontaminate, uncontaminated
@@ -98,8 +100,9 @@ def test_near_duplicates_equal_brute_force(spark, draw):
         assert got == groups(docs, n)
 
 
-def test_large_buckets_are_compared_in_blocks(spark, draw, monkeypatch):
-    monkeypatch.setattr("roadwatch.llm.near_duplicates.BLOCK_SHINGLES", 500)
+@pytest.mark.parametrize("limit, value", [("BLOCK_SHINGLES", 500), ("BLOCK_DOCUMENTS", 7)])
+def test_large_buckets_are_compared_in_blocks(spark, draw, monkeypatch, limit, value):
+    monkeypatch.setattr(f"roadwatch.llm.near_duplicates.{limit}", value)
     words = sentence(draw, 80).split()
     docs = [(i, " ".join(words[:i] + [f"new{i}"] + words[i + 1 :])) for i in range(60)]
     got = {tuple(r) for r in near_duplicates(documents_df(spark, [(i, t, "en", "a") for i, t in docs]), 4).collect()}
