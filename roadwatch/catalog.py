@@ -225,6 +225,11 @@ def vehicle_tolls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.vehicle_tolls(reports_in(spark, tables_dir))
 
 
+def route_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected travel time between any two segments, for each quarter-hour of departure."""
+    return traffic.route_travel_times(reports_in(spark, tables_dir))
+
+
 def unregistered_vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Single trips of the vehicles that share id 0."""
     return shared_id.unregistered_vehicle_trips(reports_in(spark, tables_dir))

@@ -1,10 +1,11 @@
-"""Vehicles in traffic: speeds beside those around them, and congestion tolls."""
+"""Vehicles in traffic: speeds beside those around them, congestion tolls, and travel times."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.functions.speed import MPS_TO_MPH
 from roadwatch.operators.sequences import gap_sessions
 from roadwatch.plans.accidents import accidents
 
@@ -42,6 +43,19 @@ SELECT vid, COUNT(*) AS visits, COUNT(*) FILTER (WHERE n > 5 AND NOT crash) AS t
 FROM judged GROUP BY vid
 """
 
+ROUTE_TRAVEL_TIMES_SQL = f"""
+WITH RECURSIVE v AS (
+  SELECT xway, dir, seg, CAST(FLOOR(time / 900) AS INT) AS quarter, AVG(spd) AS mph
+  FROM position_reports GROUP BY ALL HAVING AVG(spd) > 0),
+drives AS (
+  SELECT xway, dir, quarter AS depart_quarter, seg AS from_seg, seg AS to_seg, 5280 / mph * {MPS_TO_MPH} AS travel_s FROM v
+  UNION ALL
+  SELECT d.xway, d.dir, d.depart_quarter, d.from_seg, v.seg, d.travel_s + 5280 / v.mph * {MPS_TO_MPH}
+  FROM drives d JOIN v ON v.xway = d.xway AND v.dir = d.dir AND v.seg = d.to_seg + CASE WHEN d.dir = 0 THEN 1 ELSE -1 END
+   AND v.quarter = FLOOR((900 * d.depart_quarter + d.travel_s) / 900))
+SELECT * FROM drives
+"""
+
 PLACE = ["xway", "dir", "seg"]
 
 # A visit to a segment ends where a vehicle is not heard of for longer than this.
@@ -51,6 +65,10 @@ FREE_VEHICLES = 5
 # An accident in the segment or so many segments ahead makes a visit free.
 SEGMENTS_AHEAD = 4
 
+SEGMENT_METRES = 5280
+# Speeds of a segment are averaged over a quarter of an hour.
+QUARTER_SECONDS = 900
+
 
 def _minute(time: Column | str) -> Column:
     return F.floor(F.col(time) / 60) if isinstance(time, str) else F.floor(time / 60)
@@ -124,3 +142,47 @@ def vehicle_tolls(reports: DataFrame) -> DataFrame:
         F.count_if(exempt).alias("exempt_visits"),
         F.sum(F.when(tolled, 2 * over * over).otherwise(0)).alias("toll"),
     )
+
+
+def route_travel_times(reports: DataFrame) -> DataFrame:
+    """Expected seconds between any two segments of a highway, for each quarter-hour of departure.
+
+    A drive begins with the quarter and passes each segment at the mean speed
+    reported there in the quarter in which it arrives. It ends before the first
+    segment that has no such speed, or a mean of 0. ``travel_s`` includes both
+    the first and the last segment.
+
+    Reports shrink to one mean for each segment and quarter, and the size of the
+    road network bounds everything after that.
+    """
+    sign = F.when(F.col("dir") == 0, F.lit(1)).otherwise(F.lit(-1)).cast("long")
+    way = sign * F.col("seg")  # grows in driving direction
+    means = (
+        reports.groupBy(*PLACE, F.floor(F.col("time") / QUARTER_SECONDS).cast("int").alias("quarter"))
+        .agg(F.avg("spd").alias("mph")).where("mph > 0")
+    )
+    segments = means.groupBy("xway", "dir", way.alias("way")).agg(F.map_from_entries(F.collect_list(F.struct("quarter", "mph"))).alias("mph"))
+    in_order = lambda a, b: F.signum(a["way"] - b["way"]).cast("int")
+    roads = segments.groupBy("xway", "dir").agg(F.array_sort(F.collect_list(F.struct("way", "mph")), in_order).alias("road"))
+    starts = roads.select("xway", "dir", "road", F.posexplode("road").alias("at", "start")).select(
+        "xway", "dir", F.col("start.way").alias("way"), F.expr("slice(road, at + 1, size(road))").alias("ahead"),
+        F.explode(F.map_keys("start.mph")).alias("depart_quarter"),
+    )
+    # Element k is the time at which segment k of the drive is entered. Nothing is added for a segment
+    # without a speed, and from then on no segment is the next one.
+    entered = F.expr(f"""aggregate(ahead, array(0D), (entered, segment) -> concat(entered, transform(
+        filter(array(try_element_at(
+            if(segment.way = way + size(entered) - 1, segment.mph, null),
+            cast(floor(({QUARTER_SECONDS} * depart_quarter + element_at(entered, -1)) / {QUARTER_SECONDS}) as int)
+        )), mph -> mph is not null),
+        mph -> element_at(entered, -1) + {SEGMENT_METRES} / mph * {MPS_TO_MPH}D)))""")
+    return (
+        starts.select("xway", "dir", "depart_quarter", "way", F.posexplode(entered).alias("passed", "travel_s"))
+        .where("passed > 0")
+        .select(
+            "xway", "dir", "depart_quarter",
+            (sign * F.col("way")).cast("int").alias("from_seg"),
+            (sign * (F.col("way") + F.col("passed") - 1)).cast("int").alias("to_seg"),
+            "travel_s",
+        )
+    )

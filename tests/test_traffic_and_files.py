@@ -44,6 +44,16 @@ def test_traffic_matches_sql(spark, data_root, folder):
     got = {r[0]: r[1:] for r in traffic.vehicle_speed_vs_traffic(reports_in(spark, tables)).collect()}
     assert got.keys() == expected.keys() and all(got[v] == pytest.approx(expected[v], rel=1e-12) for v in got)
     same_as_sql(traffic.vehicle_tolls(reports_in(spark, tables)), duck(tables), traffic.VEHICLE_TOLLS_SQL)
+    assert same_as_sql(traffic.route_travel_times(reports_in(spark, tables)), duck(tables), traffic.ROUTE_TRAVEL_TIMES_SQL)
+
+
+def test_travel_times(spark):
+    # Westbound from segment 5: 10 mph, then 20 mph after the quarter has changed; segment 3 stands still.
+    rows = [(0, 1, 10, 0, 1, 1, 5, 1), (9, 2, None, 0, 1, 1, 5, 1), (899, 1, 99, 0, 1, 1, 4, 1), (900, 1, 15, 0, 1, 1, 4, 1),
+            (950, 0, 25, 0, 1, 1, 4, 1), (1800, 1, 0, 0, 1, 1, 3, 1), (0, 1, 50, 0, 1, 1, 1, 1)]
+    got = {tuple(r)[2:5]: r.travel_s for r in traffic.route_travel_times(reports_df(spark, rows)).collect()}
+    at = {mph: 5280 / mph * 3600 / 1609.344 for mph in (10, 20, 50, 99)}
+    assert got == pytest.approx({(0, 5, 5): at[10], (0, 5, 4): at[10] + at[20], (0, 4, 4): at[99], (1, 4, 4): at[20], (0, 1, 1): at[50]})
 
 
 def test_small_reports_by_hand(spark):
