@@ -142,6 +142,23 @@ def test_boilerplate_equals_brute_force(spark, draw):
     assert ("a", "Contact") in gone and got[300] == "Home | News\nAll rights reserved"
 
 
+@pytest.mark.parametrize("lines", [2, 12])
+def test_near_copies_keep_their_lines_and_are_found(spark, draw, lines):
+    """Made-up pages: copies of one text with a word changed in each, among others, all with a menu and a footer."""
+    text = [[f"c{draw.randrange(10**6)}" for _ in range(480 // lines)] for _ in range(lines)]
+    docs = []
+    for i in range(260):
+        if i < 60:
+            page = [list(line) for line in text]
+            page[draw.randrange(lines)][draw.randrange(480 // lines)] = f"changed{i}"
+        else:
+            page = [[f"p{draw.randrange(10**6)}" for _ in range(12)] for _ in range(4)]
+        docs.append((i, "\n".join(["Home", "News", *map(" ".join, page), "All rights reserved"]), "en", "a"))
+    cleaned = without_boilerplate(documents_df(spark, docs)).localCheckpoint()
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {i: "\n".join(t.split("\n")[2:-1]) for i, t, _, _ in docs}
+    assert one_of_each(cleaned).count() == 201
+
+
 def test_boilerplate_of_odd_documents(odd_documents, no_documents):
     got = without_boilerplate(odd_documents)
     assert got.columns == odd_documents.columns
