@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from roadwatch.llm.tables import stored, table
 
 #: A line on a larger share of a site's pages is boilerplate ...
-MOST_PAGES = 0.01
-#: ... if so many pages have it; on fewer, a high share says nothing.
-LEAST_PAGES = 10
+MOST_PAGES = 0.02
+#: ... if so many pages have it; two may share a passage, three repeat a line.
+LEAST_PAGES = 3
 #: A page is counted if so much of its text does not repeat ...
 OWN_TEXT = 0.1
 #: ... where a line repeats if this many characters at its beginning or its end do: one changed word leaves one of them.

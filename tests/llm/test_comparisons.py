@@ -159,6 +159,12 @@ def test_near_copies_keep_their_lines_and_are_found(spark, draw, lines):
     assert one_of_each(cleaned).count() == 201
 
 
+@pytest.mark.parametrize("pages", [3, 9, 400])
+def test_a_footer_goes_whatever_the_size_of_the_site(spark, pages):
+    docs = [(i, f"Page {i} tells of matter {i * i}\nAll rights reserved", "en", "a") for i in range(pages)]
+    assert {r.text for r in without_boilerplate(documents_df(spark, docs)).collect()} == {t.split("\n")[0] for _, t, _, _ in docs}
+
+
 def test_boilerplate_of_odd_documents(odd_documents, no_documents):
     got = without_boilerplate(odd_documents)
     assert got.columns == odd_documents.columns
