@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.tables import prepare_workers, stored, table
+from roadwatch.llm.tables import prepare_workers, ragged, stored, table
 from roadwatch.llm.words import ALPHANUMERIC, Words, words_of
 
 #: Words with a class of their own.
@@ -29,7 +29,7 @@ FREQUENT = 96
 #: Other words share a class by length, up to 16 bytes, and by whether they begin with an ASCII character.
 SHARED = 32
 CLASSES = FREQUENT + SHARED
-#: Words whose counts are sent to the tasks; the rest of a class is taken as equally likely.
+#: Words whose counts are sent to the tasks; the others are joined with the table of counts.
 KNOWN = 50_000
 #: Words that a task counts before it passes their counts on.
 COUNTED_TOGETHER = 2_000_000
@@ -52,18 +52,22 @@ class Vocabulary:
     hashes: np.ndarray
     classes: np.ndarray
     shares: np.ndarray
-    rare: np.ndarray  # log-share of an unknown word in each shared class
+    rare: np.ndarray  # log-share, in each shared class, of a word that occurs once
 
     def look_up(self, t: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Class of each word, and the log of its share in the class."""
-        classes = FREQUENT + shared_class(t)
+        """Class of each word, and the log of its share in the class; that of an unknown word lacks the log of its count."""
+        return self.find(t)[:2]
+
+    def find(self, t: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same, and which words are known."""
+        classes, known = FREQUENT + shared_class(t), np.zeros(len(t.hashes), bool)
         shares = self.rare[classes - FREQUENT]
         if len(self.hashes):
             at = np.minimum(np.searchsorted(self.hashes, t.hashes), len(self.hashes) - 1)
             known = self.hashes[at] == t.hashes
             classes = np.where(known, self.classes[at], classes)
             shares = np.where(known, self.shares[at], shares)
-        return classes, shares
+        return classes, shares, known
 
 
 def shared_class(t: Words) -> np.ndarray:
@@ -146,8 +150,8 @@ def gaps(classes: np.ndarray, text: np.ndarray) -> np.ndarray:
     return around
 
 
-def vocabulary(documents: DataFrame) -> Vocabulary:
-    """Count all words of the corpus and derive classes and shares."""
+def vocabulary(documents: DataFrame) -> tuple[Vocabulary, DataFrame]:
+    """Count all words of the corpus and derive classes and shares; also the counts, as ``word``, ``kind`` and ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[tuple[np.ndarray, np.ndarray]] = []
@@ -168,19 +172,16 @@ def vocabulary(documents: DataFrame) -> Vocabulary:
     hashes, kinds, n = known["word"].to_numpy().view(np.uint64), known["kind"].to_numpy(), known["n"].to_numpy()
     order = np.lexsort((hashes, -n))
     hashes, kinds, n = hashes[order], kinds[order], n[order]
-    total, different = np.zeros(SHARED), np.zeros(SHARED)
-    for kind, words, distinct in counts.groupBy("kind").agg(F.sum("n"), F.count("*")).collect():
-        total[kind], different[kind] = words, distinct
+    total = np.zeros(SHARED)
+    for kind, words in counts.groupBy("kind").agg(F.sum("n")).collect():
+        total[kind] = words
     own, rest = slice(None, FREQUENT), slice(FREQUENT, None)
     total -= np.bincount(kinds[own], weights=n[own], minlength=SHARED)
-    unknown = total - np.bincount(kinds[rest], weights=n[rest], minlength=SHARED)
-    different -= np.bincount(kinds, minlength=SHARED)
-    # One occurrence is kept back for a word that the corpus does not have.
-    rare = np.log((unknown + 1) / (different + 1) / (total + 1))
+    rare = -np.log(np.maximum(total, 1))
     classes, shares = np.arange(len(n)), np.zeros(len(n))
-    classes[rest], shares[rest] = FREQUENT + kinds[rest], np.log(n[rest] / (total[kinds[rest]] + 1))
+    classes[rest], shares[rest] = FREQUENT + kinds[rest], np.log(n[rest]) + rare[kinds[rest]]
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], classes[order], shares[order], rare)
+    return Vocabulary(hashes[order], classes[order], shares[order], rare), counts
 
 
 def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -242,20 +243,27 @@ def pseudo_likelihood(documents: DataFrame) -> DataFrame:
     """
     prepare_workers(documents.sparkSession)
     slim = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    words = vocabulary(slim)
+    words, counts = vocabulary(slim)
     network = train(slim, words)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for t in words_of(batch.column(1), ALPHANUMERIC):
                 n_words, text = np.diff(t.first), t.text_of_word()
-                classes, shares = words.look_up(t)
+                classes, shares, known = words.find(t)
                 logs = network.log_probability(gaps(classes, text), classes) + shares
                 sums = np.bincount(text, weights=logs, minlength=len(n_words))
                 ids = batch.column(0).slice(t.rows.start, len(n_words))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(n_words), pa.array(sums)], names=["doc_id", "n_words", "log_probability"])
-
-    scored = slim.mapInArrow(score, "doc_id long, n_words long, log_probability double")
+                rare = ragged(t.hashes[~known].view(np.int64), np.bincount(text[~known], minlength=len(n_words)))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(n_words), pa.array(sums), rare], names=["doc_id", "n_words", "sums", "rare"])
+
+    scored = slim.mapInArrow(score, "doc_id long, n_words long, sums double, rare array<long>")
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    # A word that occurs once adds a logarithm of 0.
+    rest = scored.select("row", F.explode("rare").alias("word")).join(counts.where("n > 1"), "word")
+    rest = rest.groupBy("row").agg(F.sum(F.log("n")).alias("rest"))
+    whole = F.col("sums") + F.coalesce("rest", F.lit(0.0))
+    scored = scored.join(rest, "row", "left").select("doc_id", "n_words", whole.alias("log_probability"))
     return scored.withColumn("mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_probability") / F.col("n_words")))
 
 

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from roadwatch.llm import pseudo_likelihood as pl
 from roadwatch.llm.quality import good_documents, isotonic, quality_scores
@@ -92,6 +93,14 @@ def test_pseudo_likelihood_is_a_sum_over_hidden_words():
     assert np.allclose(np.exp(every).sum(0), 1, atol=1e-4) and (logs < 0).all()
 
 
+def test_counts_of_words_that_are_not_sent_to_the_tasks(spark, draw, monkeypatch):
+    rows = [(i, sentence(draw, 60), "en", "a") for i in range(200)]
+    every = {r.doc_id: r.log_probability for r in pl.pseudo_likelihood(documents_df(spark, rows)).collect()}
+    monkeypatch.setattr(pl, "KNOWN", pl.FREQUENT + 10)
+    few = {r.doc_id: r.log_probability for r in pl.pseudo_likelihood(documents_df(spark, rows)).collect()}
+    assert few == pytest.approx(every, rel=1e-4)
+
+
 def test_pseudo_likelihood_of_odd_documents(odd_documents, no_documents):
     got = pl.pseudo_likelihood(odd_documents).collect()
     assert len(got) == odd_documents.count()
