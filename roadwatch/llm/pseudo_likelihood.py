@@ -1,12 +1,13 @@
 """Score documents by how well a small network predicts each word from both sides.
 
 Frequent words are classes of their own, all others share classes by length and
-script. The network sees the classes of the two words before and the two after
-a gap and predicts the class in it; corpus counts give the word within its
-class. A document's score is the sum of the log-probabilities of its words, each
+script, and each class is split into groups by the words' hashes. The network
+sees the two words before and the two after a gap, frequent ones as themselves
+and others by a finer hash, and predicts the class and the group in it; corpus
+counts give the word within both. A document's score is the sum of the log-probabilities of its words, each
 with that word hidden and all others in place.
 
-The network is a few thousand numbers. It learns its first weights from a small
+The network's size is fixed. It learns its first weights from a small
 sample, then every task trains a copy on its share of the whole corpus, and the
 copies are averaged by the number of words that they have seen.
 """
@@ -29,6 +30,10 @@ FREQUENT = 96
 #: Other words share a class by length, up to 16 bytes, and by whether they begin with an ASCII character.
 SHARED = 32
 CLASSES = FREQUENT + SHARED
+#: Groups that words of shared classes are predicted in.
+GROUPS = 64
+#: Different inputs for words of shared classes.
+SEEN = 2048
 #: Words whose counts are sent to the tasks; the others are joined with the table of counts.
 KNOWN = 50_000
 #: Words that a task counts before it passes their counts on.
@@ -52,16 +57,17 @@ class Vocabulary:
     hashes: np.ndarray
     classes: np.ndarray
     shares: np.ndarray
-    rare: np.ndarray  # log-share, in each shared class, of a word that occurs once
+    rare: np.ndarray  # log-share of a word that occurs once, in each shared class or each group of each
 
     def look_up(self, t: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Class of each word, and the log of its share in the class; that of an unknown word lacks the log of its count."""
+        """Class of each word, and the log of its share in class and group; that of an unknown word lacks the log of its count."""
         return self.find(t)[:2]
 
     def find(self, t: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The same, and which words are known."""
         classes, known = FREQUENT + shared_class(t), np.zeros(len(t.hashes), bool)
-        shares = self.rare[classes - FREQUENT]
+        rare = self.rare.reshape(SHARED, -1)
+        shares = rare[classes - FREQUENT, group(t.hashes) % rare.shape[1]]
         if len(self.hashes):
             at = np.minimum(np.searchsorted(self.hashes, t.hashes), len(self.hashes) - 1)
             known = self.hashes[at] == t.hashes
@@ -75,51 +81,80 @@ def shared_class(t: Words) -> np.ndarray:
     return np.minimum(t.end - t.start, SHARED // 2) - 1 + (t.data[t.start] >= 0x80) * (SHARED // 2)
 
 
+def group(hashes: np.ndarray) -> np.ndarray:
+    """The group of each word in a shared class."""
+    return (hashes % np.uint64(GROUPS)).astype(np.int64)
+
+
+def seen_as(classes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """What the network sees of each word: its own class, or a hash beyond the classes and the mark for no word."""
+    return np.where(classes < FREQUENT, classes, CLASSES + 1 + (hashes % np.uint64(SEEN)).astype(np.int64))
+
+
 class Network:
-    """Classes around a gap to the class in it: one hidden layer, trained with Adam."""
+    """Words around a gap to the class and group in it: one hidden layer, trained with Adam."""
 
     def __init__(self, weights: list[np.ndarray] | None = None):
         if weights is None:
             draw = np.random.default_rng(23)
-            around = draw.normal(scale=0.1, size=(len(AROUND), CLASSES + 1, HIDDEN))
-            weights = [around, np.zeros(HIDDEN), draw.normal(scale=0.1, size=(HIDDEN, CLASSES)), np.zeros(CLASSES)]
+            around = draw.normal(scale=0.1, size=(len(AROUND), CLASSES + 1 + SEEN, HIDDEN))
+            weights = [around, np.zeros(HIDDEN)]
+            for n in (CLASSES, GROUPS):
+                weights += [draw.normal(scale=0.1, size=(HIDDEN, n)), np.zeros(n)]
         self.weights = [w.astype(np.float32) for w in weights]
         self.moments = [[np.zeros_like(w), np.zeros_like(w)] for w in self.weights]
         self.steps = 0
 
-    def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        places, constant, out, out_constant = self.weights
+    def _hidden(self, around: np.ndarray) -> np.ndarray:
+        places, constant = self.weights[:2]
         hidden = constant + sum(places[i][around[i]] for i in range(len(AROUND)))
-        np.tanh(hidden, out=hidden)
-        chances = np.exp(np.clip(hidden @ out + out_constant, -30, 30))
-        return hidden, chances
-
-    def log_probability(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Of the class in each gap."""
+        return np.tanh(hidden, out=hidden)
+
+    def _chances(self, hidden: np.ndarray, head: int) -> np.ndarray:
+        """Of all classes, or with head 1 of all groups."""
+        out, constant = self.weights[2 + 2 * head : 4 + 2 * head]
+        chances = hidden @ out
+        chances += constant
+        np.clip(chances, -30, 30, out=chances)
+        np.exp(chances, out=chances)
+        chances /= chances.sum(1, keepdims=True)
+        return chances
+
+    def log_probability(self, around: np.ndarray, target: np.ndarray, groups: np.ndarray | None = None) -> np.ndarray:
+        """Of the class in each gap, and of the group in shared classes if groups are given."""
         result = np.empty(len(target))
         for begin in range(0, len(target), STEP):
             some = slice(begin, begin + STEP)
-            _, chances = self._forward(around[:, some])
-            right = chances[np.arange(len(chances)), target[some]]
-            result[some] = np.log(right / chances.sum(1))
+            hidden = self._hidden(around[:, some])
+            result[some] = np.log(self._chances(hidden, 0)[np.arange(len(hidden)), target[some]])
+            if groups is not None:
+                shared = np.flatnonzero(target[some] >= FREQUENT)
+                chances = self._chances(hidden[shared], 1)
+                result[begin + shared] += np.log(chances[np.arange(len(shared)), groups[begin + shared]])
         return result
 
-    def learn(self, around: np.ndarray, target: np.ndarray, rate: float) -> None:
+    def learn(self, around: np.ndarray, target: np.ndarray, groups: np.ndarray, rate: float) -> None:
         """One pass over the gaps, in small steps."""
         for begin in range(0, len(target), STEP):
             near, right = around[:, begin : begin + STEP], target[begin : begin + STEP]
-            hidden, wrong = self._forward(near)
-            wrong /= wrong.sum(1, keepdims=True)
-            rows = np.arange(len(right))
-            wrong[rows, right] -= 1
-            wrong /= len(right)
-            back = (wrong @ self.weights[2].T) * (1 - hidden * hidden)
+            hidden = self._hidden(near)
+            back, slopes = np.zeros_like(hidden), []
+            for head, rows, wanted in (
+                (0, np.arange(len(right)), right),
+                (1, np.flatnonzero(right >= FREQUENT), groups[begin : begin + STEP][right >= FREQUENT]),
+            ):
+                wrong = self._chances(hidden[rows], head)
+                wrong[np.arange(len(rows)), wanted] -= 1
+                wrong /= len(right)
+                back[rows] += wrong @ self.weights[2 + 2 * head].T
+                slopes += [hidden[rows].T @ wrong, wrong.sum(0)]
+            back *= 1 - hidden * hidden
             places = np.zeros_like(self.weights[0])
-            for i in range(len(AROUND)):
-                picked = np.zeros((len(right), CLASSES + 1), np.float32)
-                picked[rows, near[i]] = 1
-                places[i] = picked.T @ back
-            self._step([places, back.sum(0), hidden.T @ wrong, wrong.sum(0)], rate)
+            for place, words in zip(places, near):
+                order = np.argsort(words, kind="stable")
+                first = np.flatnonzero(np.diff(words[order], prepend=-1))
+                place[words[order[first]]] = np.add.reduceat(back[order], first)
+            self._step([places, back.sum(0), *slopes], rate)
 
     def _step(self, slopes: list[np.ndarray], rate: float) -> None:
         self.steps += 1
@@ -140,7 +175,7 @@ class Network:
 
 
 def gaps(classes: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """For each word, the classes at the places around it; beyond its text, a class that means nothing."""
+    """For each word, what is at the places around it; beyond its text, a class that means nothing."""
     around = np.full((len(AROUND), len(classes)), CLASSES)
     for row, step in zip(around, AROUND):
         k = abs(step)
@@ -172,14 +207,15 @@ def vocabulary(documents: DataFrame) -> tuple[Vocabulary, DataFrame]:
     hashes, kinds, n = known["word"].to_numpy().view(np.uint64), known["kind"].to_numpy(), known["n"].to_numpy()
     order = np.lexsort((hashes, -n))
     hashes, kinds, n = hashes[order], kinds[order], n[order]
-    total = np.zeros(SHARED)
-    for kind, words in counts.groupBy("kind").agg(F.sum("n")).collect():
-        total[kind] = words
+    groups, total = group(hashes), np.zeros((SHARED, GROUPS))
+    # GROUPS is a power of two, so a signed remainder equals that of the unsigned hash.
+    for kind, part, words in counts.groupBy("kind", F.pmod("word", F.lit(GROUPS))).agg(F.sum("n")).collect():
+        total[kind, part] = words
     own, rest = slice(None, FREQUENT), slice(FREQUENT, None)
-    total -= np.bincount(kinds[own], weights=n[own], minlength=SHARED)
+    np.subtract.at(total, (kinds[own], groups[own]), n[own])
     rare = -np.log(np.maximum(total, 1))
     classes, shares = np.arange(len(n)), np.zeros(len(n))
-    classes[rest], shares[rest] = FREQUENT + kinds[rest], np.log(n[rest]) + rare[kinds[rest]]
+    classes[rest], shares[rest] = FREQUENT + kinds[rest], np.log(n[rest]) + rare[kinds[rest], groups[rest]]
     order = np.argsort(hashes)
     return Vocabulary(hashes[order], classes[order], shares[order], rare), counts
 
@@ -201,12 +237,12 @@ def train(documents: DataFrame, words: Vocabulary) -> Network:
         for batch in batches:
             for t in words_of(batch.column(1), ALPHANUMERIC):
                 classes, _ = words.look_up(t)
-                around = gaps(classes, t.text_of_word())
+                around, groups = gaps(seen_as(classes, t.hashes), t.text_of_word()), group(t.hashes)
                 if start is None:
                     for rate in (0.01, 0.005, 0.002):
-                        network.learn(around, classes, rate)
+                        network.learn(around, classes, groups, rate)
                 else:
-                    network.learn(around[:, ::LEARN_EVERY], classes[::LEARN_EVERY], 0.001)
+                    network.learn(around[:, ::LEARN_EVERY], classes[::LEARN_EVERY], groups[::LEARN_EVERY], 0.001)
                 seen += len(classes)
         yield _weighted(network.flat() * seen, seen)
 
@@ -251,7 +287,7 @@ def pseudo_likelihood(documents: DataFrame) -> DataFrame:
             for t in words_of(batch.column(1), ALPHANUMERIC):
                 n_words, text = np.diff(t.first), t.text_of_word()
                 classes, shares, known = words.find(t)
-                logs = network.log_probability(gaps(classes, text), classes) + shares
+                logs = network.log_probability(gaps(seen_as(classes, t.hashes), text), classes, group(t.hashes)) + shares
                 sums = np.bincount(text, weights=logs, minlength=len(n_words))
                 ids = batch.column(0).slice(t.rows.start, len(n_words))
                 rare = ragged(t.hashes[~known].view(np.int64), np.bincount(text[~known], minlength=len(n_words)))

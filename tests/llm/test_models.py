@@ -78,6 +78,21 @@ def test_pseudo_likelihood_prefers_the_order_it_learnt(spark, draw):
     assert got[0].mean_log_probability > got[1000].mean_log_probability + 1
 
 
+def test_shuffled_content_words_score_lower(spark, draw):
+    """Made-up words of one length, all rarer than the frequent ones, in a fixed order and shuffled."""
+    frequent = " ".join(f"f{i}" for i in range(pl.FREQUENT))
+    content = [f"word{i:03}" for i in range(200)]
+    rows = []
+    for i in range(800):
+        at = draw.randrange(200)
+        rows.append((i, " ".join((content * 2)[at : at + 150]) + " " + frequent, "en", "a"))
+    for i in range(10):
+        words = rows[i][1].split()[:150]
+        rows.append((1000 + i, " ".join(draw.sample(words, 150)) + " " + frequent, "en", "a"))
+    got = {r.doc_id: r.mean_log_probability for r in pl.pseudo_likelihood(documents_df(spark, rows)).collect()}
+    assert all(got[i] > got[1000 + i] + 0.5 for i in range(10))
+
+
 def test_pseudo_likelihood_is_a_sum_over_hidden_words():
     texts = pa.array(["a b c a", None, "b"])
     words = next(words_of(texts, ALPHANUMERIC))
