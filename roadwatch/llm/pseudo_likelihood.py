@@ -43,9 +43,9 @@ HIDDEN = 32
 AROUND = (-2, -1, 1, 2)
 #: Documents that the first weights are learnt from.
 FIRST_DOCUMENTS = 1_000
-#: Each task learns from one word in so many of its share; all words are scored.
-LEARN_EVERY = 4
 STEP = 2048
+#: Larger steps cost less a word; they do for the pass over the whole corpus.
+CORPUS_STEP = 8192
 #: Tasks that average the copies.
 AVERAGE_TASKS = 8
 
@@ -133,15 +133,15 @@ class Network:
                 result[begin + shared] += np.log(chances[np.arange(len(shared)), groups[begin + shared]])
         return result
 
-    def learn(self, around: np.ndarray, target: np.ndarray, groups: np.ndarray, rate: float) -> None:
+    def learn(self, around: np.ndarray, target: np.ndarray, groups: np.ndarray, rate: float, step: int = STEP) -> None:
         """One pass over the gaps, in small steps."""
-        for begin in range(0, len(target), STEP):
-            near, right = around[:, begin : begin + STEP], target[begin : begin + STEP]
+        for begin in range(0, len(target), step):
+            near, right = around[:, begin : begin + step], target[begin : begin + step]
             hidden = self._hidden(near)
             back, slopes = np.zeros_like(hidden), []
             for head, rows, wanted in (
                 (0, np.arange(len(right)), right),
-                (1, np.flatnonzero(right >= FREQUENT), groups[begin : begin + STEP][right >= FREQUENT]),
+                (1, np.flatnonzero(right >= FREQUENT), groups[begin : begin + step][right >= FREQUENT]),
             ):
                 wrong = self._chances(hidden[rows], head)
                 wrong[np.arange(len(rows)), wanted] -= 1
@@ -242,7 +242,7 @@ def train(documents: DataFrame, words: Vocabulary) -> Network:
                     for rate in (0.01, 0.005, 0.002):
                         network.learn(around, classes, groups, rate)
                 else:
-                    network.learn(around[:, ::LEARN_EVERY], classes[::LEARN_EVERY], groups[::LEARN_EVERY], 0.001)
+                    network.learn(around, classes, groups, 0.001, CORPUS_STEP)
                 seen += len(classes)
         yield _weighted(network.flat() * seen, seen)
 

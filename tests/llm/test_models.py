@@ -93,6 +93,16 @@ def test_shuffled_content_words_score_lower(spark, draw):
     assert all(got[i] > got[1000 + i] + 0.5 for i in range(10))
 
 
+def test_every_word_of_the_corpus_is_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(pl, "FIRST_DOCUMENTS", 1)
+    docs = documents_df(spark, [(i, "a b c d " * 200, "en", "a") for i in range(100)])
+    pl.prepare_workers(spark)
+    slim = docs.select("doc_id", "text")
+    constants = pl.train(slim, pl.vocabulary(slim)[0]).weights[3][:4]
+    # A word that is never a target becomes less likely than the others with each step.
+    assert np.ptp(constants) < 0.003
+
+
 def test_pseudo_likelihood_is_a_sum_over_hidden_words():
     texts = pa.array(["a b c a", None, "b"])
     words = next(words_of(texts, ALPHANUMERIC))
