@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import *  # noqa: F403
+from tests.conftest import data_root, odd_tables, scratch, spark, tables
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
