@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from roadwatch.llm.tables import stored, table
 
 #: A line on a larger share of a site's pages is boilerplate ...
-MOST_PAGES = 0.02
+MOST_PAGES = 0.05
 #: ... if so many pages have it; two may share a passage, three repeat a line.
 LEAST_PAGES = 3
+#: On few pages a share says little: it counts as low as it may be, so many standard errors down.
+DOUBT = 2.5
 #: A page is counted if so much of its text does not repeat ...
 OWN_TEXT = 0.1
 #: ... where a line repeats if this many characters at its beginning or its end do: one changed word leaves one of them.
@@ -39,15 +41,21 @@ def _ends(line: Column) -> Column:
     return F.array(_key(F.left(inner, F.lit(END))), _key(F.right(inner, F.lit(END))))
 
 
+def _surely(found: Column, pages: Column) -> Column:
+    """The least share of a site's pages that a line on ``found`` of them stands for (Wilson's bound)."""
+    share, doubt = found / pages, DOUBT**2 / pages
+    return (share + doubt / 2 - DOUBT * F.sqrt(share * (1 - share) / pages + doubt / pages / 4)) / (1 + doubt)
+
+
 def _frequent(seen: DataFrame, pages: DataFrame, most_pages: float, least_pages: int, name: str) -> DataFrame:
-    """For each site, the keys that enough of its pages have.
+    """For each site, the keys that are surely on more than a share of its pages.
 
     ``seen`` has the keys of each page with the page's hash, so equal pages count once.
     A site has at most 1 / most_pages times as many of them as a page of it has keys.
     """
     pages = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
     found = seen.where("line is not null").distinct().groupBy("site", "line").agg(F.count("*").alias("found"))
-    found = found.where(F.col("found") >= least_pages).join(pages, "site").where(F.col("found") > most_pages * F.col("pages"))
+    found = found.where(F.col("found") >= least_pages).join(pages, "site").where(_surely(F.col("found"), F.col("pages")) > most_pages)
     return stored(found.groupBy("site").agg(F.collect_list("line").alias("lines")), name)
 
 
@@ -58,9 +66,10 @@ def without_boilerplate(
 
     ``documents`` needs ``text`` and the column named by ``site``.
     Lines end at line feeds and are compared without white space around them.
-    A line goes where at least ``least_pages`` pages of the site, and a larger
-    share of them than ``most_pages``, contain it; several times in a page
-    count once, and all of them go. Equal pages count as one, and pages with no
+    A line goes where at least ``least_pages`` pages of the site, and surely a
+    larger share of them than ``most_pages``, contain it (see ``DOUBT``): 3 of 3 or 50 of
+    500 are enough for a twentieth, 3 of 20 are not. Several times in a page count
+    once, and all of them go. Equal pages count as one, and pages with no
     more than ``OWN_TEXT`` of their text to themselves are copies and do not
     count. Blank lines stay. A page on which no other line would be left keeps
     its text. A null text stays null. Documents without a site form one of their
@@ -84,9 +93,11 @@ def without_boilerplate(
     dropped = _frequent(seen, counted, most_pages, least_pages, "boilerplate-lines")
     dropped = dropped.withColumnRenamed("lines", "dropped").alias("b")
     found = documents.select(F.struct("*").alias("d"), place.alias("place")).join(dropped, F.col("place") == F.col("b.site"), "left")
-    kept = F.filter(F.split("d.text", "\n"), lambda line: ~F.coalesce(F.array_contains("b.dropped", _key(line)), F.lit(False)))
-    rest = F.when(F.col("b.dropped").isNotNull(), F.array_join(kept, "\n"))
-    found = found.select("d", rest.alias("rest"))  # a column of its own, so that it is computed once
+    # A page's lines are looked up together; few of them are in the site's list.
+    gone = F.array_intersect(F.transform(F.split("d.text", "\n"), _key), "b.dropped")
+    found = found.select("d", gone.alias("gone"))
+    kept = F.filter(F.split("d.text", "\n"), lambda line: ~F.coalesce(F.array_contains("gone", _key(line)), F.lit(False)))
+    found = found.select("d", F.when(F.size("gone") > 0, F.array_join(kept, "\n")).alias("rest"))  # computed once
     text = F.when(F.btrim("rest", F.lit(" \t\r\n")) != "", F.col("rest")).otherwise(F.col("d.text"))
     return found.select(*[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in documents.columns])
 

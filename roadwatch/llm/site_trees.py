@@ -238,7 +238,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         F.coalesce(host, F.lit("")).alias("site"),
         F.col("html").cast("string").alias("html"),
     )
-    parsed = stored(slim.mapInArrow(_parsed, PARSED), "parsed-pages")
+    parsed = stored(slim.mapInArrow(_parsed, PARSED), "parsed-pages", "zstd")
     left_out = stored(_unimportant(parsed), "unimportant-nodes").withColumnRenamed("site", "place")
     own = F.array_intersect(F.transform("blocks", lambda b: b.node), F.coalesce("nodes", F.array().cast("array<string>")))
     kept = F.filter("blocks", lambda b: (b.kind == MAIN_TEXT) | ((b.kind == ANY_TEXT) & ~F.array_contains("own", b.node)))

@@ -33,15 +33,15 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write a table below the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor can read, so losing
     an executor does not repeat the work before this point, and a table used
-    twice is computed once.
+    twice is computed once. ``compression`` names a codec other than the session's.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

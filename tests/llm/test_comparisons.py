@@ -123,6 +123,15 @@ def test_components_of_a_long_chain(spark):
     assert {(r.node, r.label) for r in components(links).collect()} == {(i, 0 if i <= 30 else 31) for i in range(61)}
 
 
+def surely(found, pages):
+    """The share p for which so few pages as ``found`` lie 2.5 standard errors above, by bisection."""
+    low, high = 0.0, found / pages
+    for _ in range(60):
+        p = (low + high) / 2
+        low, high = (p, high) if found / pages - p > 2.5 * (p * (1 - p) / pages) ** 0.5 else (low, p)
+    return low
+
+
 def test_boilerplate_equals_brute_force(spark, draw):
     menu = ["Home | News", "All rights reserved", "\tContact "]
     docs = []
@@ -131,11 +140,11 @@ def test_boilerplate_equals_brute_force(spark, draw):
         draw.shuffle(lines)
         docs.append((i, None if i == 7 else "\n".join(lines), "en", draw.choice(["a", "a", "a", "b", None])))
     docs += [(300 + i, "Home | News\nAll rights reserved", "en", "a") for i in range(3)]
-    got = {r.doc_id: r.text for r in without_boilerplate(documents_df(spark, docs), most_pages=0.2, least_pages=5).collect()}
+    got = {r.doc_id: r.text for r in without_boilerplate(documents_df(spark, docs), most_pages=0.15, least_pages=5).collect()}
     pages, found = Counter(d[3] for d in docs), Counter()
     for _, text, _, site in docs:
         found.update({(site, line.strip(" \t\r")) for line in (text or "").split("\n")})
-    gone = {key for key, n in found.items() if key[1] and n >= 5 and n > 0.2 * pages[key[0]]}
+    gone = {key for key, n in found.items() if key[1] and n >= 5 and surely(n, pages[key[0]]) > 0.15}
     for doc, text, _, site in docs:
         rest = text and "\n".join(line for line in text.split("\n") if (site, line.strip(" \t\r")) not in gone)
         assert got[doc] == (rest if rest and rest.strip() else text)
@@ -159,10 +168,13 @@ def test_near_copies_keep_their_lines_and_are_found(spark, draw, lines):
     assert one_of_each(cleaned).count() == 201
 
 
-@pytest.mark.parametrize("pages", [3, 9, 400])
-def test_a_footer_goes_whatever_the_size_of_the_site(spark, pages):
-    docs = [(i, f"Page {i} tells of matter {i * i}\nAll rights reserved", "en", "a") for i in range(pages)]
-    assert {r.text for r in without_boilerplate(documents_df(spark, docs)).collect()} == {t.split("\n")[0] for _, t, _, _ in docs}
+@pytest.mark.parametrize("pages", [3, 9, 20, 140, 1000])
+def test_a_footer_goes_and_a_quoted_sentence_stays(spark, pages):
+    """Whatever the size of the site; on the smallest, three pages are too large a share for a quotation."""
+    quote = "\nPreheat the oven to 180 degrees."
+    docs = [(i, f"Page {i} tells of matter {i * i}{quote if pages > 9 and i < 3 else ''}", "en", "a") for i in range(pages)]
+    pages = documents_df(spark, [(i, f"{t}\nAll rights reserved", *rest) for i, t, *rest in docs])
+    assert {r.doc_id: r.text for r in without_boilerplate(pages).collect()} == {i: t for i, t, *_ in docs}
 
 
 def test_boilerplate_of_odd_documents(odd_documents, no_documents):
