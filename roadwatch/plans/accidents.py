@@ -8,7 +8,7 @@ time order. Moving reports in between and gaps in time do not reset a group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.operators.filters import stopped_reports
@@ -25,6 +25,8 @@ from roadwatch.schema import ACCIDENT_COLUMNS, PLACE_KEYS, TRIP_KEYS
 
 STOP_TIMEOUT_SECONDS = 300
 
+SEGMENT = ["xway", "dir", "seg"]
+
 # Reference SQL over a `position_reports` view, for tests.
 ACCIDENTS_SQL = """
 SELECT * FROM (
@@ -100,6 +102,19 @@ SELECT time1, time2, vid, xway, seg, dir, pos FROM (
 WHERE spd = 0 AND time1 IS NOT NULL
 """
 
+# Each second of each standing vehicle is a row of its own here, which only suits small tables.
+MULTI_VEHICLE_ACCIDENTS_SQL = """
+WITH standing AS (
+  SELECT xway, dir, seg, vid, CASE WHEN vid = 0 THEN pos END AS place, pos, MIN(time) AS t1, MAX(time) AS t2
+  FROM position_reports WHERE spd = 0 GROUP BY ALL HAVING COUNT(*) >= 4),
+seconds AS (SELECT DISTINCT xway, dir, seg, vid, place, UNNEST(range(t1, t2 + 1)) AS t FROM standing),
+shared AS (SELECT xway, dir, seg, t FROM seconds GROUP BY ALL HAVING COUNT(*) >= 2),
+runs AS (SELECT *, t - ROW_NUMBER() OVER (PARTITION BY xway, dir, seg ORDER BY t) AS run FROM shared)
+SELECT xway, dir, seg, CAST(MIN(t) AS INT) AS start_time, CAST(MAX(t) AS INT) AS end_time,
+       COUNT(DISTINCT (vid, place)) AS vehicles
+FROM runs JOIN seconds USING (xway, dir, seg, t) GROUP BY xway, dir, seg, run
+"""
+
 
 def accidents(reports: DataFrame, size: int = ACCIDENT_WINDOW) -> DataFrame:
     """One alert per full window of ``size`` stopped reports at one place:
@@ -167,3 +182,42 @@ def accident_hotspots(reports: DataFrame, size: int = ACCIDENT_WINDOW) -> DataFr
 def count_windows_report(reports: DataFrame, size: int = ACCIDENT_WINDOW) -> DataFrame:
     """Count windows over all reports of each vehicle and exact place, any speed."""
     return count_windows(reports, PLACE_KEYS, size).select(*PLACE_KEYS, "time1", "time2")
+
+
+def multi_vehicle_accidents(reports: DataFrame, size: int = ACCIDENT_WINDOW) -> DataFrame:
+    """Times at which two vehicles or more stand in one segment.
+
+    A vehicle stands from the first to the last stopped report of an incident; many
+    vehicles share id 0, so there each position is one of its own. Returns
+    ``xway, dir, seg, start_time, end_time`` of every longest stretch of such seconds,
+    and the number of vehicles that stood there in any of them.
+
+    Arrivals and departures are summed up by second, so the running count of a
+    segment reads a few rows for each incident, not the seconds between them.
+    """
+    vehicle = F.struct("vid", F.when(F.col("vid") == 0, F.col("pos")).alias("place")).alias("vehicle")
+    stops = accident_incidents(reports, size).select(*SEGMENT, vehicle, "first_time", "last_time")
+    # A vehicle may stand at two places of a segment by its reports; it is still one.
+    stops = _merged(stops, [*SEGMENT, "vehicle"])
+    change = lambda time, by: F.struct(time.alias("time"), F.lit(by).alias("by"))
+    changes = stops.select(*SEGMENT, F.explode(F.array(change(F.col("first_time"), 1), change(F.col("last_time") + 1, -1))).alias("c"))
+    changes = changes.groupBy(*SEGMENT, "c.time").agg(F.sum("c.by").alias("by"))
+    in_time = Window.partitionBy(*SEGMENT).orderBy("time")
+    several = changes.withColumn("several", F.sum("by").over(in_time) >= 2)
+    turns = several.withColumn("before", F.lag("several", 1, False).over(in_time)).where("several <> before")
+    spans = turns.withColumn("end_time", F.lead("time").over(in_time) - 1).where("several")
+    spans = spans.select(*SEGMENT, F.col("time").alias("start_time"), "end_time")
+    # Spans meet the vehicles that stood there within the hours that they touch.
+    hours = lambda first, last: F.explode(F.sequence(F.floor(F.col(first) / 3600), F.floor(F.col(last) / 3600))).alias("hour")
+    there = stops.select("*", hours("first_time", "last_time")).join(spans.select("*", hours("start_time", "end_time")), [*SEGMENT, "hour"])
+    there = there.where("first_time <= end_time and last_time >= start_time")
+    return there.groupBy(*SEGMENT, "start_time", "end_time").agg(F.count_distinct("vehicle").alias("vehicles"))
+
+
+def _merged(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Spans of ``first_time`` to ``last_time`` of each key, where overlapping ones are one."""
+    in_time = Window.partitionBy(*keys).orderBy("first_time", "last_time")
+    before = F.max("last_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("first_time") > before, F.lit(True)).cast("int")
+    numbered = spans.withColumn("opens", opens).withColumn("number", F.sum("opens").over(in_time))
+    return numbered.groupBy(*keys, "number").agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")).drop("number")

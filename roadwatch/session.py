@@ -13,7 +13,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -87,3 +87,11 @@ def ship_package(spark: SparkSession) -> None:
                     archive.write(path, os.path.relpath(path, os.path.dirname(package)))
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared work folder and read it back, so that a lost
+    executor repeats the steps after it only, and a table used twice is computed once."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
