@@ -7,10 +7,10 @@ also the best fit the other way round, and links make up trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.session import work_dir
+from roadwatch.session import stored
 
 SHARED_ID = 0
 # Longest time between two reports of a trip, in seconds.
@@ -33,13 +33,13 @@ def unregistered_vehicle_trips(reports: DataFrame) -> DataFrame:
     """
     # Numbers given once and stored, so that they stay the same in every step below.
     nodes = reports.where(F.col("vid") == SHARED_ID).select("xway", "dir", *REPORT).distinct()
-    nodes = _stored(nodes.withColumn("id", F.monotonically_increasing_id()), "shared-id-reports")
+    nodes = stored(nodes.withColumn("id", F.monotonically_increasing_id()), "shared-id-reports")
     links = _links(nodes)
     # Each report points to the one before it; pointers double their reach until all end at a first report.
     heads = nodes.join(links, nodes.id == links.later, "left").select("id", F.coalesce("earlier", "id").alias("head"))
     while True:
         ahead = heads.select(F.col("id").alias("head"), F.col("head").alias("next"))
-        moved = _stored(heads.join(ahead, "head").select("id", F.col("next").alias("head"), (F.col("next") != F.col("head")).alias("moved")), "trip-heads")
+        moved = stored(heads.join(ahead, "head").select("id", F.col("next").alias("head"), (F.col("next") != F.col("head")).alias("moved")), "trip-heads")
         heads = moved.select("id", "head")
         if moved.where("moved").isEmpty():
             break
@@ -58,14 +58,19 @@ def _links(nodes: DataFrame) -> DataFrame:
     step = lambda time: F.floor(time / F.lit(LONGEST_STEP))
     cell = lambda pos: F.floor(pos / F.lit(CELL_METRES))
     towards = F.when(F.col("dir") == 0, 1).otherwise(-1)
-    travelled = F.col("spd").cast("long") * MPH * LONGEST_STEP / METRE
-    origin = F.col("pos") - towards * travelled
-    low, high = F.least("pos", origin) - FARTHEST, F.greatest(F.col("pos"), origin) + FARTHEST
+
+    def expected(seconds: Column) -> Column:
+        """The cells, two at most, in which the vehicle was so long ago."""
+        origin = F.col("pos") - towards * F.col("spd").cast("long") * MPH * seconds / METRE
+        at = step(F.col("time") - seconds).alias("step")
+        return F.array(*[F.struct(cell(origin + off).alias("cell"), at) for off in (-FARTHEST, FARTHEST)])
+
+    # Each second is looked up by itself, so a glitched speed leads to few cells, however far away.
+    seconds = F.sequence(F.lit(1), F.lit(LONGEST_STEP))
     later = (
         nodes.where("spd is not null")
-        .withColumn("cell", F.explode(F.sequence(cell(low), cell(high))))
-        .withColumn("step", F.explode(F.array(step(F.col("time")), step(F.col("time")) - 1)))
-        .select("xway", "dir", "cell", "step", F.struct(*REPORT, "id").alias("b"))
+        .withColumn("from", F.explode(F.array_distinct(F.flatten(F.transform(seconds, expected)))))
+        .select("xway", "dir", "from.cell", "from.step", F.struct(*REPORT, "id").alias("b"))
     )
     earlier = nodes.select("xway", "dir", cell(F.col("pos")).alias("cell"), step(F.col("time")).alias("step"), F.struct(*REPORT, "id").alias("a"))
     seconds = F.col("b.time") - F.col("a.time")
@@ -74,15 +79,9 @@ def _links(nodes: DataFrame) -> DataFrame:
         later.join(earlier, ["xway", "dir", "cell", "step"])
         .where(seconds.between(1, LONGEST_STEP)).withColumn("off", off).where(F.col("off") <= FARTHEST * METRE)
     )
-    pairs = _stored(pairs.select("a", "b", "off"), "report-pairs")
+    pairs = stored(pairs.select("a", "b", "off"), "report-pairs")
     fit = lambda side: F.min(F.struct("off", *[f"{side}.{c}" for c in REPORT], f"{side}.id"))
     following = pairs.groupBy(F.col("a.id").alias("earlier")).agg(fit("b").alias("best")).select("earlier", F.col("best.id").alias("later"))
     followed = pairs.groupBy(F.col("b.id").alias("later")).agg(fit("a").alias("best")).select(F.col("best.id").alias("earlier"), "later")
     return following.join(followed, ["earlier", "later"])
 
-
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared folder and read it back, so that a lost executor repeats one step only."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions.speed import MPS_TO_MPH
 from roadwatch.operators.sequences import gap_sessions
 from roadwatch.plans.accidents import accidents
+from roadwatch.session import ship_package
 
 # Reference SQL over a `position_reports` view, for tests.
 VEHICLE_SPEED_VS_TRAFFIC_SQL = """
@@ -152,37 +157,44 @@ def route_travel_times(reports: DataFrame) -> DataFrame:
     segment that has no such speed, or a mean of 0. ``travel_s`` includes both
     the first and the last segment.
 
-    Reports shrink to one mean for each segment and quarter, and the size of the
-    road network bounds everything after that.
+    Reports shrink to one mean for each segment and quarter. All drives from one
+    segment advance together through the means of their road, about 150 KB for a
+    day of 100 segments; work and memory grow with the time span, not faster.
     """
-    sign = F.when(F.col("dir") == 0, F.lit(1)).otherwise(F.lit(-1)).cast("long")
-    way = sign * F.col("seg")  # grows in driving direction
+    ship_package(reports.sparkSession)
+    sign = F.when(F.col("dir") == 0, F.lit(1)).otherwise(F.lit(-1))
     means = (
         reports.groupBy(*PLACE, F.floor(F.col("time") / QUARTER_SECONDS).cast("int").alias("quarter"))
         .agg(F.avg("spd").alias("mph")).where("mph > 0")
+        .withColumn("way", sign * F.col("seg"))  # grows in driving direction
     )
-    segments = means.groupBy("xway", "dir", way.alias("way")).agg(F.map_from_entries(F.collect_list(F.struct("quarter", "mph"))).alias("mph"))
-    in_order = lambda a, b: F.signum(a["way"] - b["way"]).cast("int")
-    roads = segments.groupBy("xway", "dir").agg(F.array_sort(F.collect_list(F.struct("way", "mph")), in_order).alias("road"))
-    starts = roads.select("xway", "dir", "road", F.posexplode("road").alias("at", "start")).select(
-        "xway", "dir", F.col("start.way").alias("way"), F.expr("slice(road, at + 1, size(road))").alias("ahead"),
-        F.explode(F.map_keys("start.mph")).alias("depart_quarter"),
-    )
-    # Element k is the time at which segment k of the drive is entered. Nothing is added for a segment
-    # without a speed, and from then on no segment is the next one.
-    entered = F.expr(f"""aggregate(ahead, array(0D), (entered, segment) -> concat(entered, transform(
-        filter(array(try_element_at(
-            if(segment.way = way + size(entered) - 1, segment.mph, null),
-            cast(floor(({QUARTER_SECONDS} * depart_quarter + element_at(entered, -1)) / {QUARTER_SECONDS}) as int)
-        )), mph -> mph is not null),
-        mph -> element_at(entered, -1) + {SEGMENT_METRES} / mph * {MPS_TO_MPH}D)))""")
-    return (
-        starts.select("xway", "dir", "depart_quarter", "way", F.posexplode(entered).alias("passed", "travel_s"))
-        .where("passed > 0")
-        .select(
-            "xway", "dir", "depart_quarter",
-            (sign * F.col("way")).cast("int").alias("from_seg"),
-            (sign * (F.col("way") + F.col("passed") - 1)).cast("int").alias("to_seg"),
-            "travel_s",
-        )
+    roads = means.groupBy("xway", "dir").agg(F.array_sort(F.collect_list(F.struct("way", "quarter", "mph"))).alias("road"))
+    starts = roads.select("*", F.explode(F.array_distinct("road.way")).alias("start")).repartition("xway", "dir", "start")
+    starts = starts.select("xway", "dir", "start", F.col("road.way").alias("ways"), F.col("road.quarter").alias("quarters"), F.col("road.mph").alias("mphs"))
+    drives = starts.mapInArrow(_drives, "xway int, dir int, depart_quarter int, start int, way int, travel_s double")
+    return drives.select(
+        "xway", "dir", "depart_quarter", (sign * F.col("start")).alias("from_seg"), (sign * F.col("way")).alias("to_seg"), "travel_s"
     )
+
+
+def _drives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drives of every quarter from one segment of a road, as far as they get."""
+    for batch in batches:
+        for row in range(len(batch)):
+            xway, direction, start = (batch.column(c)[row].as_py() for c in range(3))
+            ways, quarters, mphs = (batch.column(c)[row].values.to_numpy() for c in range(3, 6))
+            keys = (ways.astype(np.int64) << 32) + quarters
+            depart = quarters[ways == start].astype(np.int64)
+            travel = np.zeros(len(depart))
+            for way in range(start, int(ways[-1]) + 1):
+                now = np.floor((QUARTER_SECONDS * depart + travel) / QUARTER_SECONDS).astype(np.int64)
+                at = np.minimum(np.searchsorted(keys, (way << 32) + now), len(keys) - 1)
+                there = keys[at] == (way << 32) + now
+                depart, travel = depart[there], travel[there] + SEGMENT_METRES / mphs[at[there]] * MPS_TO_MPH
+                if not len(depart):
+                    break
+                same = [np.full(len(depart), v, np.int32) for v in (xway, direction, start, way)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (same[0], same[1], depart.astype(np.int32), same[2], same[3], travel)],
+                    names=["xway", "dir", "depart_quarter", "start", "way", "travel_s"],
+                )

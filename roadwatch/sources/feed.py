@@ -8,6 +8,8 @@ and commas all stay in the line.
 Spark splits large files over many tasks, but its line reader drops a
 byte-order mark at the start of a file. A file whose lines are three bytes
 shorter than the file has lost one; it is put back on the file's first line.
+The size of a compressed file tells nothing of its lines: there a byte-order mark
+at the start stays lost, and everything else is kept.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_DIR = "batch_no"
+# Endings by which Spark knows compressed text files.
+COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
 
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
@@ -42,7 +46,7 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
         F.min("at").alias("first"), (F.first("size") - F.sum(F.octet_length("value") + 1)).alias("missing")
     )
     # Three bytes are missing, or two if the last line has no line feed.
-    marked = files.where("missing >= 2").select(F.col("source").alias("marked"), "first")
+    marked = files.where(~F.col("source").rlike(COMPRESSED) & (F.col("missing") >= 2)).select(F.col("source").alias("marked"), "first")
     lost = (F.col("source") == F.col("marked")) & (F.col("at") == F.col("first"))
     value = F.when(F.col("marked").isNotNull(), F.concat(F.lit("\ufeff"), "value")).otherwise(F.col("value"))
     return lines.join(marked, lost, "left").select(value.alias("value"), "source")
