@@ -61,6 +61,8 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .mapInArrow(lambda batches: _fingerprints(batches, sieve, short), FINGERPRINTS),
         "document-fingerprints",
     )
+    # An item that repeats itself counts once for each fingerprint and what stands around it.
+    items = items.select("id", "n_words", "fingerprint", "gram", "before", "after").distinct()
     return _judged(found.where("fingerprint is null"), _extended(found.where("fingerprint is not null"), items))
 
 
@@ -196,9 +198,14 @@ def _neighbours(hashes: np.ndarray, begin: np.ndarray, count: np.ndarray, step:
 
 
 def uncontaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that are not contaminated, with all their columns."""
-    bad = decontaminate(documents, benchmark).where("contaminated").select(F.col("doc_id").alias("id")).alias("bad")
-    return documents.alias("d").join(bad, F.col("d.doc_id") == F.col("bad.id"), "left_anti")
+    """The documents that are not contaminated, with all their columns.
+
+    Each row is judged by its own text, whatever other rows have its ``doc_id``.
+    Rows with a null or empty text stay, and so do repeated rows.
+    """
+    texts = documents.select(F.xxhash64("text").alias("doc_id"), "text")
+    bad = decontaminate(texts, benchmark).where("contaminated").select(F.col("doc_id").alias("bad_text")).distinct().alias("bad")
+    return documents.alias("d").join(bad, F.xxhash64("d.text") == F.col("bad.bad_text"), "left_anti")
 
 
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:

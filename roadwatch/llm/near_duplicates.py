@@ -272,9 +272,28 @@ def common_elements(sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def one_of_each(documents: DataFrame, shingle_words: int = 5) -> DataFrame:
-    """The documents without near-duplicates of a smaller ``doc_id``, with all their columns."""
-    extra = near_duplicates(documents, shingle_words).where("not kept").select(F.col("doc_id").alias("id")).alias("extra")
-    return documents.alias("d").join(extra, F.col("d.doc_id") == F.col("extra.id"), "left_anti")
+    """One document of each group of near-duplicates, the one of least ``doc_id``, with all columns.
+
+    Each row is judged by its own text, whatever other rows have its ``doc_id``; of
+    rows with the same id and text one stays. Rows without an id or without a word
+    all stay.
+    """
+    texts = documents.select(F.xxhash64("text").alias("doc_id"), "text")
+    # Equal texts have one hash, so each group of them is a row here.
+    groups = near_duplicates(texts, shingle_words).where("n_shingles > 0").groupBy("doc_id").agg(F.min("component_id").alias("group"))
+    rows = documents.where("doc_id is not null").groupBy("doc_id", F.xxhash64("text").alias("text_hash")).agg(F.count("*").alias("rows"))
+    placed = rows.join(groups.withColumnRenamed("doc_id", "text_hash"), "text_hash")
+    placed = stored(placed, "placed-documents")
+    first = placed.groupBy("group").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    extra = placed.join(first, "group").where("struct(doc_id, text_hash) <> first")
+    extra = extra.select(F.col("doc_id").alias("id"), "text_hash").alias("extra")
+    one = (F.col("d.doc_id") == F.col("extra.id")) & (F.xxhash64("d.text") == F.col("extra.text_hash"))
+    kept = documents.alias("d").join(extra, one, "left_anti")
+    repeated = placed.where("rows > 1").select(F.col("doc_id").alias("id"), "text_hash").alias("extra")
+    if repeated.isEmpty():
+        return kept
+    once = kept.alias("d").join(repeated, one, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.alias("d").join(repeated, one, "left_anti").unionByName(once)
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

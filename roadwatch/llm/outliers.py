@@ -102,7 +102,9 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 def _centres(rows: DataFrame) -> DataFrame:
     """The robust centre of each site and the Cholesky factor of its covariance."""
     slim = rows.select("site", *VECTOR)
-    medians = slim.groupBy("site").agg(*[F.percentile_approx(v, 0.5, 1000).alias(f"m_{v}") for v in VECTOR])
+    # Tables of one row a site are stored before they are joined: Spark then knows how small they are,
+    # and broadcasts them instead of moving all rows of a site to one task.
+    medians = stored(slim.groupBy("site").agg(*[F.percentile_approx(v, 0.5, 1000).alias(f"m_{v}") for v in VECTOR]), "medians")
     widths = slim.join(medians, "site").groupBy("site").agg(
         *[F.first(f"m_{v}").alias(f"m_{v}") for v in VECTOR],
         *[(1.4826 * F.percentile_approx(F.abs(F.col(v) - F.col(f"m_{v}")), 0.5, 1000)).alias(f"s_{v}") for v in VECTOR],
@@ -111,7 +113,7 @@ def _centres(rows: DataFrame) -> DataFrame:
     centres = stored(_factored(widths, diagonal), "centres")
     for _ in range(STEPS):
         near = _distance(slim.join(centres, "site"))
-        limits = near.groupBy("site").agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
+        limits = stored(near.groupBy("site").agg(F.percentile_approx("distance", CORE, 1000).alias("limit")), "limits")
         core = near.select("site", "distance", *VECTOR).join(limits, "site").where("distance <= limit")
         pairs = [(i, j) for i in range(len(VECTOR)) for j in range(i + 1)]
         moments = core.groupBy("site").agg(

@@ -118,6 +118,24 @@ def test_near_duplicates_of_odd_documents(odd_documents, no_documents):
     assert one_of_each(odd_documents).columns == odd_documents.columns
 
 
+def test_stages_judge_texts_and_not_ids(spark, draw):
+    a, b, item = (sentence(draw, 60) for _ in range(3))
+    rows = [(1, a), (5, a), (5, b), (7, b), (5, item), (8, None), (8, None), (9, item)]
+    got = one_of_each(documents_df(spark, [(i, t, "en", "a") for i, t in [*rows, *rows]]))
+    assert sorted((r.doc_id, r.text or "") for r in got.collect()) == sorted([(1, a), (5, b), (5, item), *[(8, "")] * 4])
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = uncontaminated(documents_df(spark, [(i, t, "en", "a") for i, t in rows]), items)
+    assert sorted((r.doc_id, r.text or "") for r in got.collect()) == sorted((i, t or "") for i, t in rows if t != item)
+
+
+def test_a_text_that_repeats_one_word_as_an_item_does(spark):
+    """Each place of the text fits each place of the item; the pairs must not all be made."""
+    text = "again " * 40_000
+    items = spark.createDataFrame([(1, text)], "item_id long, text string")
+    got = decontaminate(documents_df(spark, [(1, text, "en", "a")]), items).first()
+    assert (got.n_words, got.n_hit, got.n_items) == (40_000, 40_000, 1)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 60) if i != 30] + [(5, 5)], "a long, b long")
     assert {(r.node, r.label) for r in components(links).collect()} == {(i, 0 if i <= 30 else 31) for i in range(61)}
