@@ -15,7 +15,20 @@ from pyspark.sql import functions as F
 from roadwatch.operators import filters, trips
 from roadwatch.plans import accidents as acc
 from roadwatch.plans import average_speed as avg
-from roadwatch.plans import archive, feed, job, quality, shared_id, speeding, summaries, traffic
+from roadwatch.plans import (
+    archive,
+    companions,
+    congestion,
+    feed,
+    fine_ledger,
+    job,
+    notices,
+    quality,
+    shared_id,
+    speeding,
+    summaries,
+    traffic,
+)
 from roadwatch.plans.job import deliver_report_files, run_telematics_job
 from roadwatch.session import work_dir
 from roadwatch.sources.feed import read_feed_lines, write_feed_files
@@ -23,6 +36,7 @@ from roadwatch.sources.reports_csv import read_report_csv, write_report
 from roadwatch.sources.tables import lines_in, reports_in, table_path, zones_in
 from roadwatch.streaming import jobs
 from roadwatch.streaming import reports as streams
+from roadwatch.streaming import warnings
 from roadwatch.streaming.sources import report_stream, stage_by_batch
 
 
@@ -293,6 +307,43 @@ def report_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.read_archive(spark, folder)
 
 
+def fine_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One notice for each trip of the raw feed that has fines, resent reports counted once."""
+    folder = work_dir(spark, "notices")
+    notices.write_fine_notices(lines_in(spark, tables_dir), folder)
+    return notices.read_fine_notices(spark, folder)
+
+
+def avg_speed_fine_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average-speed fines issued and withdrawn as the feed arrives, taken in by two runs.
+
+    The second run is given all batches, also those that the first has taken in.
+    """
+    ledger = work_dir(spark, "fine-ledger")
+    lines = lines_in(spark, tables_dir)
+    half = lines.agg(F.avg("batch_no")).first()[0] or 0
+    fine_ledger.take_in(lines.where(F.col("batch_no") <= half), ledger)
+    fine_ledger.take_in(lines, ledger, end_of_feed=True)
+    return fine_ledger.fine_changes(spark, ledger)
+
+
+# Traffic -------------------------------------------------------------------
+
+def multi_vehicle_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times at which several vehicles stood in one segment."""
+    return acc.multi_vehicle_accidents(reports_in(spark, tables_dir))
+
+
+def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic jams with their extent, duration and vehicles."""
+    return congestion.congestion_episodes(reports_in(spark, tables_dir))
+
+
+def vehicles_travelling_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of vehicles that are near each other in at least five minutes."""
+    return companions.vehicles_travelling_together(reports_in(spark, tables_dir))
+
+
 # Streams -------------------------------------------------------------------
 
 def _report_stream_run(spark: SparkSession, tables_dir: str, name: str, transform, close: bool) -> str:
@@ -343,6 +394,18 @@ def accidents_stream_timeout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_report_csv(spark, f"{work}/out", "accidents")
 
 
+def accident_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warnings of stopped vehicles ahead, on a stream of the reports."""
+    work = _report_stream_run(spark, tables_dir, "accident-warnings", warnings.accident_warnings_stream, False)
+    return spark.read.schema(warnings.ACCIDENT_WARNINGS_DDL).csv(f"{work}/out")
+
+
+def silent_vehicles_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles that stopped reporting without having left, on a stream of the reports."""
+    work = _report_stream_run(spark, tables_dir, "silent-vehicles", warnings.silent_vehicles_stream, False)
+    return spark.read.schema(warnings.SILENT_VEHICLES_DDL).csv(f"{work}/out")
+
+
 def zone_avg_speed_fines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-zone average-speed fines on a stream of the reports, closed at end of input."""
     zones = zones_in(spark, tables_dir)
