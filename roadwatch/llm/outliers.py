@@ -102,28 +102,35 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 def _centres(rows: DataFrame) -> DataFrame:
     """The robust centre of each site and the Cholesky factor of its covariance."""
     slim = rows.select("site", *VECTOR)
-    # Tables of one row a site are stored before they are joined: Spark then knows how small they are,
-    # and broadcasts them instead of moving all rows of a site to one task.
-    medians = stored(slim.groupBy("site").agg(*[F.percentile_approx(v, 0.5, 1000).alias(f"m_{v}") for v in VECTOR]), "medians")
+    medians = _summary(slim.groupBy("site").agg(*[F.percentile_approx(v, 0.5, 1000).alias(f"m_{v}") for v in VECTOR]), "medians")
     widths = slim.join(medians, "site").groupBy("site").agg(
         *[F.first(f"m_{v}").alias(f"m_{v}") for v in VECTOR],
         *[(1.4826 * F.percentile_approx(F.abs(F.col(v) - F.col(f"m_{v}")), 0.5, 1000)).alias(f"s_{v}") for v in VECTOR],
     )
     diagonal = {(i, j): F.col(f"s_{v}") * F.col(f"s_{v}") if i == j else F.lit(0.0) for i, v in enumerate(VECTOR) for j in range(i + 1)}
-    centres = stored(_factored(widths, diagonal), "centres")
+    centres = _summary(_factored(widths, diagonal), "centres")
     for _ in range(STEPS):
         near = _distance(slim.join(centres, "site"))
-        limits = stored(near.groupBy("site").agg(F.percentile_approx("distance", CORE, 1000).alias("limit")), "limits")
+        limits = _summary(near.groupBy("site").agg(F.percentile_approx("distance", CORE, 1000).alias("limit")), "limits")
         core = near.select("site", "distance", *VECTOR).join(limits, "site").where("distance <= limit")
         pairs = [(i, j) for i in range(len(VECTOR)) for j in range(i + 1)]
         moments = core.groupBy("site").agg(
             *[F.avg(v).alias(f"m_{v}") for v in VECTOR],
             *[F.covar_pop(VECTOR[i], VECTOR[j]).alias(f"c{i}{j}") for i, j in pairs],
         )
-        centres = stored(_factored(moments, {(i, j): CORE_TO_ALL * F.col(f"c{i}{j}") for i, j in pairs}), "centres")
+        centres = _summary(_factored(moments, {(i, j): CORE_TO_ALL * F.col(f"c{i}{j}") for i, j in pairs}), "centres")
     return centres
 
 
+def _summary(sites: DataFrame, name: str) -> DataFrame:
+    """Store a table of one row a site in one file before it is joined.
+
+    Spark then sees how small it is, and broadcasts it while it is, instead of
+    moving all rows of a site to one task.
+    """
+    return stored(sites.repartition(1), name)
+
+
 def _factored(groups: DataFrame, covariance: dict[tuple[int, int], Column]) -> DataFrame:
     """Replace each group's covariance, widened by the tolerated spread, by its Cholesky factor."""
     for i, v in enumerate(VECTOR):
