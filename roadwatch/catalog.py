@@ -19,6 +19,7 @@ from roadwatch.plans import (
     archive,
     companions,
     congestion,
+    drivers,
     feed,
     fine_ledger,
     job,
@@ -339,6 +340,11 @@ def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return congestion.congestion_episodes(reports_in(spark, tables_dir))
 
 
+def unusual_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each vehicle's speeds depart from what is usual where it drove."""
+    return drivers.unusual_drivers(reports_in(spark, tables_dir))
+
+
 def vehicles_travelling_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of vehicles that are near each other in at least five minutes."""
     return companions.vehicles_travelling_together(reports_in(spark, tables_dir))

@@ -2,9 +2,12 @@
 
 import os
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roadwatch.plans import accidents, companions, congestion, traffic
+from roadwatch.plans.drivers import unusual_drivers
 from roadwatch.plans.shared_id import unregistered_vehicle_trips
 from roadwatch.schema import REPORT_SCHEMA
 from roadwatch.sources.feed import read_lines
@@ -59,6 +62,31 @@ def jams(con):
         yield xway[0], direction[0], start, min(c[2] for c in jam if c[3] == start), max(minutes), min(segs), max(segs), len(jam), len(vehicles)
 
 
+def distances(rows):
+    """Reports and distance of each vehicle, tried at every speed."""
+    here, own = {}, {}
+    for _, vid, spd, xway, _, way, seg, _ in rows:
+        if spd is not None:
+            here.setdefault((xway, way, seg), []).append(spd)
+            own.setdefault(vid, []).append((spd, (xway, way, seg)))
+    usual = {place: np.sort(speeds) for place, speeds in here.items()}
+    tried = np.unique([s for speeds in here.values() for s in speeds])
+    share = {place: np.searchsorted(speeds, tried, side="right") / len(speeds) for place, speeds in usual.items()}
+    for vid, seen in own.items():
+        mine = np.searchsorted(np.sort([s for s, _ in seen]), tried, side="right") / len(seen)
+        yield vid, (len(seen), np.abs(mine - np.mean([share[place] for _, place in seen], axis=0)).max())
+
+
+@pytest.mark.parametrize("folder, faster", [("sf0.001", 0), ("sf0.001", 1000), ("odd", 0)])
+def test_unusual_drivers(spark, data_root, folder, faster):
+    reports = reports_in(spark, os.path.join(data_root, folder)).withColumn("spd", F.col("spd") + faster)
+    got = {r.vid: (r.reports, r.distance) for r in unusual_drivers(reports).collect()}
+    expected = dict(distances([tuple(r) for r in reports.collect()]))
+    assert got.keys() == expected.keys()
+    assert all(got[v][0] == n and got[v][1] == pytest.approx(d, abs=1e-6) for v, (n, d) in expected.items())
+    assert unusual_drivers(reports.limit(0)).isEmpty()
+
+
 def stop(vid, first, last, pos, seg=3):
     """Made-up reports of a vehicle that stands at a place."""
     return [(t, vid, 0, 0, 1, 0, seg, pos) for t in (first, first, last, last)]
