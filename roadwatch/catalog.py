@@ -22,8 +22,10 @@ from roadwatch.plans import (
     drivers,
     feed,
     fine_ledger,
+    forecast,
     job,
     notices,
+    positions,
     quality,
     shared_id,
     speeding,
@@ -345,6 +347,16 @@ def unusual_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drivers.unusual_drivers(reports_in(spark, tables_dir))
 
 
+def repaired_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One plausible position for each moment of each trip."""
+    return positions.repaired_positions(reports_in(spark, tables_dir))
+
+
+def fine_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance of an average-speed fine, told before each crossing of the zone."""
+    return forecast.fine_forecast(reports_in(spark, tables_dir))
+
+
 def vehicles_travelling_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of vehicles that are near each other in at least five minutes."""
     return companions.vehicles_travelling_together(reports_in(spark, tables_dir))
