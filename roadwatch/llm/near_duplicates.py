@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm.components import components
@@ -33,9 +33,11 @@ SAMPLES = BANDS * SAMPLES_PER_BAND
 SKETCH_BITS = 512
 #: Sketches of similar documents differ in about 46 bits; beyond this many, a pair is ruled out.
 MOST_DIFFERING_BITS = 110
-#: Buckets with more shingles or documents than this are compared block by block.
+#: Buckets with more shingles or documents than this are crowded, and compared block by block.
 BLOCK_SHINGLES = 1_000_000
 BLOCK_DOCUMENTS = 2_000
+#: Members of a crowded bucket that all others meet first, on average.
+HUBS = 50
 
 _HASH_BITS = 52  # the 12 bits above hold a text's place among those handled together
 _DRAW = np.random.default_rng(11)
@@ -135,8 +137,13 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[tuple[int, np
 
 
 def _links(documents: DataFrame, classes: DataFrame, shingle_words: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect the similar documents of every bucket."""
-    spark = documents.sparkSession
+    """Links ``a``, ``b`` that connect the similar documents of every bucket.
+
+    In most buckets all documents meet. In a crowded one, documents first meet a
+    few of its members, its hubs, which joins most of a group of near copies at a
+    cost that grows with its size. The largest group of the bucket needs no
+    comparison within itself then; what is left meets it and one another.
+    """
     members = classes.select("first_id", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = (
         members.groupBy("bucket")
@@ -149,30 +156,73 @@ def _links(documents: DataFrame, classes: DataFrame, shingle_words: int) -> Data
         # Similar documents meet in many buckets; one of those with the same members is enough.
         .groupBy("members", "who")
         .agg(F.min("bucket").alias("bucket"), F.first("shingles").alias("shingles"))
-        .select(
-            "bucket",
-            F.ceil(F.greatest(F.col("shingles") / BLOCK_SHINGLES, F.col("members") / BLOCK_DOCUMENTS)).cast("int").alias("blocks"),
-        )
+        .select("bucket", "members", _blocks("members", "shingles").alias("blocks"))
     )
-    # In a bucket of several blocks, every two blocks meet in a cell of their own,
-    # where the documents of each block also meet one another.
-    block = F.pmod(F.xxhash64("first_id", F.lit(1)), F.col("blocks")).cast("int")
-    cells = members.join(buckets, "bucket").withColumn("block", block).select(
-        "first_id",
-        F.explode(
-            F.transform(
-                F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != block) | (F.col("blocks") == 1)),
-                lambda other: F.struct("bucket", F.least("block", other).alias("row"), F.greatest("block", other).alias("column")),
-            )
-        ).alias("cell"),
+    buckets = stored(buckets, "buckets")
+    placed = members.join(buckets, "bucket")
+    own_label = F.col("first_id").alias("label")
+    cells = placed.where("blocks = 1").select(F.col("bucket").alias("cell"), "first_id", own_label)
+    if buckets.where("blocks > 1").isEmpty():
+        return _confirmed(documents, classes, cells, shingle_words)
+    crowded = stored(placed.where("blocks > 1"), "crowded-buckets")
+    largest = crowded.groupBy("first_id").agg(F.max(F.struct("members", "bucket", "blocks")).alias("b")).select("first_id", "b.*")
+    hubs = crowded.where(F.pmod(F.xxhash64("first_id", F.lit(2)), F.col("members")) < HUBS)
+    around_hubs = largest.select("bucket", _block("blocks").alias("block"), "first_id").union(
+        hubs.select("bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "first_id")
+    )
+    cells = cells.union(around_hubs.distinct().select(F.xxhash64("bucket", "block"), "first_id", own_label))
+    links = stored(_confirmed(documents, classes, cells, shingle_words), "first-links")
+    apart = _cells_of_unlinked(crowded, components(links))
+    return links.union(_confirmed(documents, classes, apart, shingle_words))
+
+
+def _blocks(members: str, shingles: str) -> Column:
+    """Blocks that so many documents with so many shingles are split into."""
+    return F.ceil(F.greatest(F.col(shingles) / BLOCK_SHINGLES, F.col(members) / BLOCK_DOCUMENTS)).cast("int")
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("first_id", F.lit(1)), F.col(blocks)).cast("int")
+
+
+def _cells_of_unlinked(crowded: DataFrame, labels: DataFrame) -> DataFrame:
+    """Cells in which documents meet those that they are not linked with yet, but for the largest group of each bucket."""
+    named = crowded.join(labels, F.col("first_id") == F.col("node"), "left").withColumn("label", F.coalesce("label", "first_id"))
+    named = stored(named.drop("node"), "labelled-buckets")
+    groups = named.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    main = F.max(F.struct("n", "shingles", "label"))
+    others = groups.groupBy("bucket").agg(
+        main.getField("label").alias("main"),
+        (F.sum("n") - main.getField("n")).alias("others"),
+        (F.sum("shingles") - main.getField("shingles")).alias("their_shingles"),
     )
-    sketched = cells.select(F.xxhash64("cell").alias("cell"), "first_id").join(classes.select("first_id", "sketch"), "first_id")
+    others = others.where("others > 0").select("bucket", "main", _blocks("others", "their_shingles").alias("other_blocks"))
+    met = named.join(others, "bucket")
+    main_blocks, other_blocks = (F.sequence(F.lit(0), F.col(n) - 1) for n in ("blocks", "other_blocks"))
+    own, other = _block("blocks"), _block("other_blocks")
+    # Every two blocks of the others meet in a cell of their own, where the documents of each block also meet one another.
+    among = F.transform(
+        F.filter(other_blocks, lambda b: (b != other) | (F.col("other_blocks") == 1)),
+        lambda b: F.xxhash64("bucket", F.lit("others"), F.least(b, other), F.greatest(b, other)),
+    )
+    with_main = F.transform(main_blocks, lambda b: F.xxhash64("bucket", F.lit("main"), other, b))
+    from_main = F.transform(other_blocks, lambda b: F.xxhash64("bucket", F.lit("main"), b, own))
+    cells = F.when(F.col("label") == F.col("main"), from_main).otherwise(F.concat(among, with_main))
+    return met.select(F.explode(cells).alias("cell"), "first_id", "label")
+
+
+def _confirmed(documents: DataFrame, classes: DataFrame, cells: DataFrame, shingle_words: int) -> DataFrame:
+    """Links between the documents of each ``cell`` whose ``label`` differs, found by sketches and confirmed on full sets."""
+    spark = documents.sparkSession
+    sketched = cells.join(classes.select("first_id", "sketch"), "first_id")
     candidates = stored(
-        sketched.select("cell", "first_id", "sketch").repartition("cell").sortWithinPartitions("cell")
+        sketched.select("cell", "first_id", "sketch", "label").repartition("cell").sortWithinPartitions("cell")
         .mapInArrow(lambda batches: _by_first_column(batches, _likely), "candidates long, first_id long")
         .distinct(),
         "candidates",
     )
+    if candidates.isEmpty():
+        return spark.createDataFrame([], "a long, b long")
     wanted = spark.sparkContext.broadcast(sieve_of(candidates.select(F.xxhash64("first_id").alias("hash")), "hash"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,8 +269,8 @@ def _likely(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     differing = np.zeros((len(ids), len(ids)), np.uint16)
     for word in sketches.T:
         differing += np.bitwise_count(word[:, None] ^ word[None, :])
-    likely = differing <= MOST_DIFFERING_BITS
-    np.fill_diagonal(likely, False)
+    linked_with = rows["label"].to_numpy()
+    likely = (differing <= MOST_DIFFERING_BITS) & (linked_with[:, None] != linked_with[None, :])
     label = _labels(likely)
     who = np.zeros(len(ids), np.uint64)
     np.add.at(who, label, mix(ids.view(np.uint64) + np.uint64(1)))

@@ -101,10 +101,17 @@ def test_near_duplicates_equal_brute_force(spark, draw):
 
 
 @pytest.mark.parametrize("limit, value", [("BLOCK_SHINGLES", 500), ("BLOCK_DOCUMENTS", 7)])
-def test_large_buckets_are_compared_in_blocks(spark, draw, monkeypatch, limit, value):
+@pytest.mark.parametrize("hubs", [0, 2])
+def test_crowded_buckets_are_compared_in_blocks(spark, draw, monkeypatch, limit, value, hubs):
+    """Groups that meet in the same buckets, with members that only some of their group are similar to."""
     monkeypatch.setattr(f"roadwatch.llm.near_duplicates.{limit}", value)
-    words = sentence(draw, 80).split()
-    docs = [(i, " ".join(words[:i] + [f"new{i}"] + words[i + 1 :])) for i in range(60)]
+    monkeypatch.setattr("roadwatch.llm.near_duplicates.HUBS", hubs)
+    words, docs = sentence(draw, 80).split(), []
+    for i in range(90):
+        copy = list(words)
+        for place in draw.sample(range(80), draw.choice([1, 1, 2, 3, 5])):
+            copy[place] = f"new{draw.random()}"
+        docs.append((i, " ".join(copy)))
     got = {tuple(r) for r in near_duplicates(documents_df(spark, [(i, t, "en", "a") for i, t in docs]), 4).collect()}
     assert got == groups(docs, 4)
 
