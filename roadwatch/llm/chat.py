@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from roadwatch.llm.tables import stored, table
 
-#: Turn numbers handled together; a longer conversation is rendered in parts.
-PART_TURNS = 512
+#: Turn numbers whose running hash is taken in one go; it does not show in the result.
+HASHED_TOGETHER = 512
 
 
 def _fingerprint(*columns: str | Column) -> list[Column]:
@@ -23,8 +23,8 @@ def _fingerprint(*columns: str | Column) -> list[Column]:
     return [F.xxhash64(F.lit(seed), *whole) for seed in (1, 2)]
 
 
-def render_conversations(turns: DataFrame) -> DataFrame:
-    """Render each conversation that does not begin a longer one.
+def render_conversations(turns: DataFrame, part_turns: int | None = None) -> DataFrame:
+    """Render each conversation that does not begin a longer one, as one text.
 
     ``turns`` needs ``conv_id``, ``turn``, ``role`` and ``text``; other columns are
     ignored. A conversation's turns are ordered by their number, a turn without a
@@ -34,30 +34,33 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     ones the smallest ``conv_id`` stays. Rows without a ``conv_id`` belong to no
     conversation and are left out.
 
-    Returns ``conv_id``, ``part`` (from 0; beyond ``PART_TURNS`` turn numbers a
-    conversation has several), ``n_turns`` (of the part) and ``text``: each turn
+    With ``part_turns``, for models that read only so much, a text ends where the turn
+    number reaches a multiple of it, and a long conversation has several.
+
+    Returns ``conv_id``, ``part`` (from 0), ``n_turns`` (of the part) and ``text``: each turn
     as ``<|im_start|>role``, a line feed, its text and ``<|im_end|>``. In texts and
     roles ``<|`` becomes ``<||``, so that no text can end its own turn; replacing
     ``<||`` by ``<|`` gives the text back. A null role is rendered as ``unknown``, a
     null text as an empty one.
     """
-    part = F.floor(F.coalesce(F.col("turn").cast("long"), F.lit(0)) / PART_TURNS)
     rows = turns.where("conv_id is not null").select(
-        "conv_id", F.col("turn").cast("long").alias("turn"), part.alias("part"),
-        F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text"),
+        "conv_id", F.col("turn").cast("long").alias("turn"), F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text")
     )
-    longest = _longest(rows)
     rendered = F.concat(
         F.lit("<|im_start|>"), _escaped(F.coalesce("said.role", F.lit("unknown"))), F.lit("\n"),
         _escaped(F.coalesce("said.text", F.lit(""))), F.lit("<|im_end|>\n"),
     )
-    said = rows.join(longest, "conv_id").select("conv_id", "part", F.struct("turn", "role", "text").alias("said")).distinct()
-    texts = said.select("conv_id", "part", F.struct("said", rendered.alias("text")).alias("said"))
+    said = rows.join(_longest(rows), "conv_id").select("conv_id", F.struct("turn", "role", "text").alias("said")).distinct()
+    part = F.lit(0).cast("long") if part_turns is None else _slice("said.turn", part_turns)
+    texts = said.select("conv_id", part.alias("part"), F.struct("said", rendered.alias("text")).alias("said"))
     parts = texts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("said"))
-    first = F.min("part").over(W.partitionBy("conv_id"))
-    return parts.select(
-        "conv_id", (F.col("part") - first).alias("part"), F.size("said").alias("n_turns"), F.array_join("said.text", "").alias("text")
-    )
+    if part_turns is not None:
+        parts = parts.withColumn("part", F.col("part") - F.min("part").over(W.partitionBy("conv_id")))
+    return parts.select("conv_id", "part", F.size("said").alias("n_turns"), F.array_join("said.text", "").alias("text"))
+
+
+def _slice(turn: str, turns: int) -> Column:
+    return F.floor(F.coalesce(turn, F.lit(0)) / turns)
 
 
 def _escaped(text: Column) -> Column:
@@ -67,7 +70,8 @@ def _escaped(text: Column) -> Column:
 def _longest(rows: DataFrame) -> DataFrame:
     """The ids of conversations that are not the beginning of another one."""
     low, high = _fingerprint("turn", "role", "text")
-    hashes = rows.select("conv_id", "part", "turn", low.alias("low"), high.alias("high")).distinct()
+    part = _slice("turn", HASHED_TOGETHER).alias("part")
+    hashes = rows.select("conv_id", part, "turn", low.alias("low"), high.alias("high")).distinct()
     # Hashes of a turn include its number, so their exclusive or stands for the turns in order.
     both = [F.bit_xor(c).alias(c) for c in ("low", "high")]
     steps = stored(hashes.groupBy("conv_id", "part", "turn").agg(*both), "turn-hashes")

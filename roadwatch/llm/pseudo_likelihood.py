@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.tables import prepare_workers, ragged, stored, table
+from roadwatch.llm.tables import added_up, named_vectors, prepare_workers, ragged, stored, table
 from roadwatch.llm.words import ALPHANUMERIC, Words, words_of
 
 #: Words with a class of their own.
@@ -46,8 +46,6 @@ FIRST_DOCUMENTS = 1_000
 STEP = 2048
 #: Larger steps cost less a word; they do for the pass over the whole corpus.
 CORPUS_STEP = 8192
-#: Tasks that average the copies.
-AVERAGE_TASKS = 8
 
 
 @dataclass
@@ -244,29 +242,15 @@ def train(documents: DataFrame, words: Vocabulary) -> Network:
                 else:
                     network.learn(around, classes, groups, 0.001, CORPUS_STEP)
                 seen += len(classes)
-        yield _weighted(network.flat() * seen, seen)
+        yield named_vectors({0: np.append(network.flat() * seen, seen)})
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, seen = np.zeros_like(Network().flat()), 0
-        for batch in batches:
-            for weights, n in zip(batch.column(0), batch.column(1).to_pylist()):
-                total += np.frombuffer(weights.as_buffer())
-                seen += n
-        yield _weighted(total, seen)
-
-    kind = "weights binary, seen long"
     for share in (sample, documents):
-        copies = share.select("doc_id", "text").mapInArrow(learn, kind).repartition(AVERAGE_TASKS).mapInArrow(add, kind).collect()
-        seen = sum(c.seen for c in copies)
-        if seen:
-            start = sum(np.frombuffer(c.weights) for c in copies) / seen
+        copies = added_up(share.select("doc_id", "text").mapInArrow(learn, "name int, total binary"))
+        if 0 in copies and copies[0][-1]:
+            start = copies[0][:-1] / copies[0][-1]
     return Network() if start is None else Network.from_flat(start)
 
 
-def _weighted(weights: np.ndarray, seen: int) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([weights.tobytes()]), pa.array([seen])], names=["weights", "seen"])
-
-
 def pseudo_likelihood(documents: DataFrame) -> DataFrame:
     """Train on ``documents`` and score each of them.
 

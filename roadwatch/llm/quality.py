@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.tables import prepare_workers, stored, table
+from roadwatch.llm.tables import added_up, named_vectors, prepare_workers, stored, table
 from roadwatch.llm.words import NOT_BLANK, words_of
 
 #: Random cosines; the approximation error shrinks with their square root.
@@ -25,8 +25,6 @@ FEATURES = 256
 #: Width of the Gaussian kernel, in standard deviations of a statistic.
 WIDTH = 3.0
 RIDGE = 1e-3
-#: Tasks that add up the normal equations; each sends a matrix of FEATURES squared.
-SUM_TASKS = 16
 #: Steps per unit of ridge output in the calibration.
 STEPS = 500
 
@@ -142,8 +140,7 @@ def train(statistics: DataFrame, labels: DataFrame) -> QualityModel:
     good = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("double").alias("label"))
     rows = stored(
         statistics.where(fold() != 1).join(good.where("label is not null"), "doc_id")
-        .select(fold().alias("fold"), "label", "statistics")
-        .repartition(SUM_TASKS),
+        .select(fold().alias("fold"), "label", "statistics"),
         "labelled-statistics",
     )
     moments = rows.select(
@@ -160,15 +157,13 @@ def train(statistics: DataFrame, labels: DataFrame) -> QualityModel:
             for k in (0, 1):
                 own = x[part == k]
                 sums[k] += own.T @ np.column_stack([own, y[part == k]])
-        yield pa.RecordBatch.from_arrays([pa.array([0, 2], pa.int32()), pa.array([s.tobytes() for s in sums])], names=["fold", "sums"])
+        yield named_vectors({0: sums[0], 2: sums[1]})
 
-    sums = {0: 0, 2: 0}
-    for part, matrix in rows.mapInArrow(add_up, "fold int, sums binary").toLocalIterator():
-        sums[part] = sums[part] + np.frombuffer(matrix).reshape(FEATURES + 1, FEATURES + 2)
+    nothing = np.zeros((FEATURES + 1) * (FEATURES + 2))
+    sums = {0: nothing, 2: nothing} | added_up(rows.mapInArrow(add_up, "name int, total binary"))
 
-    def solved(total) -> np.ndarray:
-        if np.ndim(total) == 0:
-            return np.zeros(FEATURES + 1)
+    def solved(total: np.ndarray) -> np.ndarray:
+        total = total.reshape(FEATURES + 1, FEATURES + 2)
         penalty = RIDGE * max(total[-1, -2], 1) * np.eye(FEATURES + 1)
         penalty[-1, -1] = 1e-9
         return np.linalg.solve(total[:, :-1] + penalty, total[:, -1])

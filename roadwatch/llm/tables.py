@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from roadwatch.session import ship_package, work_dir
 #: Bits of a sieve: 8 MB, whatever number of hashes goes in.
 SIEVE_BITS = 26
 
+#: Partial sums that one task adds up.
+ADDED_TOGETHER = 32
 
 #: Texts that go to a Python worker together, unless the session sets another number.
 BATCH_TEXTS = "1000"
@@ -45,6 +49,37 @@ def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def added_up(shares: DataFrame) -> dict[int, np.ndarray]:
+    """Add up vectors that tasks have summed over their share of the rows.
+
+    ``shares`` has the columns ``name int, total binary``: vectors of 64-bit floats, of
+    few different names, each name with vectors of one length. They are added
+    in a tree, so no task and not the driver reads more than ``ADDED_TOGETHER`` of them,
+    however many tasks there were.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield named_vectors(_total(pair for b in batches for pair in zip(b.column(0).to_pylist(), b.column(1).to_pylist())))
+
+    shares = stored(shares, "shares")
+    while (n := shares.count()) > ADDED_TOGETHER:
+        shares = stored(shares.repartition(-(-n // ADDED_TOGETHER)).mapInArrow(add, shares.schema), "shares")
+    return _total(shares.collect())
+
+
+def named_vectors(vectors: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """Rows for :func:`added_up`."""
+    totals = [np.asarray(v, np.float64).tobytes() for v in vectors.values()]
+    return pa.RecordBatch.from_arrays([pa.array([*vectors], pa.int32()), pa.array(totals, pa.binary())], names=["name", "total"])
+
+
+def _total(pairs: Iterable[tuple[int, bytes]]) -> dict[int, np.ndarray]:
+    total: dict[int, np.ndarray] = {}
+    for name, values in pairs:
+        total[name] = total.get(name, 0) + np.frombuffer(values)
+    return total
+
+
 def sieve_of(hashes: DataFrame, column: str) -> np.ndarray:
     """Fold a column of 64-bit hashes into a bitmap of ``2 ** SIEVE_BITS`` bits.
 

@@ -4,12 +4,14 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from roadwatch.llm.boilerplate import without_boilerplate
 from roadwatch.llm.components import components
 from roadwatch.llm.decontamination import decontaminate, uncontaminated
 from roadwatch.llm.near_duplicates import near_duplicates, one_of_each
+from roadwatch.llm.tables import ADDED_TOGETHER, added_up, named_vectors, prepare_workers
 from tests.llm.conftest import documents_df, sentence
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -225,3 +227,19 @@ def test_components_of_links_that_come_out_differently_each_time(spark):
 
     links = spark.range(200).mapInArrow(star, "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {(i, i - i % 4) for i in range(800)}
+
+
+def test_vectors_of_many_tasks_are_added(spark):
+    """More tasks than one step adds up, some of them without rows."""
+    prepare_workers(spark)
+    rows = spark.range(500).where("id % 7 < 5").repartition(90)
+
+    def share(batches):
+        ids = np.concatenate([np.zeros(0, np.int64), *(b.column(0).to_numpy() for b in batches)])
+        if len(ids):
+            yield named_vectors({0: np.array([ids.sum(), 1.0]), 3: np.array([len(ids)])})
+
+    total = added_up(rows.mapInArrow(share, "name int, total binary"))
+    wanted = [i for i in range(500) if i % 7 < 5]
+    assert total[0][0] == sum(wanted) and total[3][0] == len(wanted) and total[0][1] > ADDED_TOGETHER
+    assert added_up(rows.limit(0).mapInArrow(share, "name int, total binary")) == {}

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from roadwatch.llm import token_counts as tc
@@ -34,11 +35,26 @@ def test_only_the_longest_snapshot_is_rendered(spark):
     assert render_conversations(chats(spark, [])).count() == 0
 
 
-def test_long_conversations_come_in_parts(spark):
+def test_long_conversations_are_one_text(spark):
     rows = [(conv, i, "user", f"t{i}") for conv, n in ((1, 1500), (2, 1200), (3, 1500)) for i in range(n)]
-    got = sorted(render_conversations(chats(spark, rows)).collect())
-    assert [(r.conv_id, r.part) for r in got] == [(1, 0), (1, 1), (1, 2)]
-    assert [t for r in got for _, t in TURN.findall(r.text)] == [f"t{i}" for i in range(1500)]
+    rows += [(4, 0, "user", "long " * 200_000)]
+    turns = chats(spark, rows).withColumns({name: F.lit("extra") for name in ("part", "said", "low", "n_turns")})
+    whole = {r.conv_id: r for r in render_conversations(turns).collect()}
+    assert set(whole) == {1, 4} and whole[1].n_turns == 1500 and whole[1].part == 0
+    assert [t for _, t in TURN.findall(whole[1].text)] == [f"t{i}" for i in range(1500)]
+    assert TURN.findall(whole[4].text) == [("user", "long " * 200_000)]
+    parts = sorted(r for r in render_conversations(turns, part_turns=600).collect() if r.conv_id == 1)
+    assert [(r.part, r.n_turns) for r in parts] == [(0, 600), (1, 600), (2, 300)]
+    assert "".join(r.text for r in parts) == whole[1].text
+
+
+def test_conversations_equal_brute_force(spark, draw):
+    """Made-up talks of two possible turns, so that many begin others."""
+    talks = {conv: [draw.choice(["yes", "no"]) for _ in range(draw.randint(1, 6))] for conv in range(120)}
+    got = {r.conv_id for r in render_conversations(chats(spark, [(c, i, "user", t) for c, talk in talks.items() for i, t in enumerate(talk)])).collect()}
+    begins = lambda a, b: talks[b][: len(talks[a])] == talks[a]
+    expected = {a for a in talks if not any(begins(a, b) and (len(talks[b]) > len(talks[a]) or b < a) for b in talks if b != a)}
+    assert got == expected
 
 
 def test_mix_fills_siblings_before_ancestors(spark):
