@@ -43,6 +43,7 @@ HIDDEN = 32
 AROUND = (-2, -1, 1, 2)
 #: Documents that the first weights are learnt from.
 FIRST_DOCUMENTS = 1_000
+#: Gaps that are handled together.
 STEP = 2048
 #: Larger steps cost less a word; they do for the pass over the whole corpus.
 CORPUS_STEP = 8192
@@ -134,26 +135,35 @@ class Network:
     def learn(self, around: np.ndarray, target: np.ndarray, groups: np.ndarray, rate: float, step: int = STEP) -> None:
         """One pass over the gaps, in small steps."""
         for begin in range(0, len(target), step):
-            near, right = around[:, begin : begin + step], target[begin : begin + step]
-            hidden = self._hidden(near)
-            back, slopes = np.zeros_like(hidden), []
-            for head, rows, wanted in (
-                (0, np.arange(len(right)), right),
-                (1, np.flatnonzero(right >= FREQUENT), groups[begin : begin + step][right >= FREQUENT]),
-            ):
-                wrong = self._chances(hidden[rows], head)
-                wrong[np.arange(len(rows)), wanted] -= 1
-                wrong /= len(right)
-                back[rows] += wrong @ self.weights[2 + 2 * head].T
-                slopes += [hidden[rows].T @ wrong, wrong.sum(0)]
-            back *= 1 - hidden * hidden
+            near, right, part = around[:, begin : begin + step], target[begin : begin + step], groups[begin : begin + step]
+            slopes = [np.zeros_like(w) for w in self.weights[2:]]
+            # A long step is worked out in blocks that fit in a core's cache.
+            blocks = [slice(first, first + STEP) for first in range(0, len(right), STEP)]
+            back = np.concatenate([self._back(near[:, some], right[some], part[some], slopes) for some in blocks])
+            for slope in (back, *slopes):
+                slope /= len(right)
             places = np.zeros_like(self.weights[0])
             for place, words in zip(places, near):
-                order = np.argsort(words, kind="stable")
+                order = np.argsort(words.astype(np.int16), kind="stable")  # 16 bits are sorted by radix
                 first = np.flatnonzero(np.diff(words[order], prepend=-1))
                 place[words[order[first]]] = np.add.reduceat(back[order], first)
             self._step([places, back.sum(0), *slopes], rate)
 
+    def _back(self, near: np.ndarray, right: np.ndarray, groups: np.ndarray, slopes: list[np.ndarray]) -> np.ndarray:
+        """Slopes at the hidden layer for each gap; those of the layers above are added to ``slopes``."""
+        hidden = self._hidden(near)
+        back = np.zeros_like(hidden)
+        shared = np.flatnonzero(right >= FREQUENT)
+        for head, rows, wanted in ((0, slice(None), right), (1, shared, groups[shared])):
+            below = hidden[rows]
+            wrong = self._chances(below, head)
+            wrong[np.arange(len(wanted)), wanted] -= 1
+            back[rows] += wrong @ self.weights[2 + 2 * head].T
+            slopes[2 * head] += below.T @ wrong
+            slopes[2 * head + 1] += wrong.sum(0)
+        back *= 1 - hidden * hidden
+        return back
+
     def _step(self, slopes: list[np.ndarray], rate: float) -> None:
         self.steps += 1
         for w, (mean, square), slope in zip(self.weights, self.moments, slopes):
