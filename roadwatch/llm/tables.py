@@ -15,7 +15,7 @@ from roadwatch.session import ship_package, work_dir
 SIEVE_BITS = 26
 
 #: Partial sums that one task adds up.
-ADDED_TOGETHER = 32
+ADDED_TOGETHER = 8
 
 #: Texts that go to a Python worker together, unless the session sets another number.
 BATCH_TEXTS = "1000"
