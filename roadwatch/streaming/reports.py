@@ -375,53 +375,43 @@ def avg_speed_fines_replay_stream(
 
 
 _STOP_ORDER = ["time", "pos", "seg", "spd", "lane"]
+# Stands for a missing number: below every int, so that nulls sort first, as in the table report.
+_MISSING = -(2**40)
+
+
+def _numbers(column: pd.Series) -> np.ndarray:
+    if column.dtype.kind not in "iu":
+        column = column.fillna(_MISSING)
+    return column.to_numpy(np.int64)
 
 
 def _stop_runs_fn(size: int, gap: int):
     back = size - 1
 
     def update(keys: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(batches), ignore_index=True)[_STOP_ORDER]
-        if state.exists:
-            kept = pd.DataFrame({c: list(v) for c, v in zip(_STOP_ORDER, state.get)})
-            new = pd.concat([kept.assign(_old=True), new.assign(_old=False)], ignore_index=True)
-        else:
-            new = new.assign(_old=False)
-        # Exact copies count once; nulls sort first, as in the table report.
-        for c in ["spd", "lane"]:
-            new[f"_{c}_set"] = new[c].notna()
-            new[f"_{c}_val"] = new[c].fillna(0).astype(np.int64)
-        sort_cols = ["time", "pos", "seg", "_spd_set", "_spd_val", "_lane_set", "_lane_val"]
-        seq = new.sort_values(sort_cols + ["_old"], ascending=[True] * 7 + [False], kind="stable")
-        seq = seq.drop_duplicates(subset=sort_cols, keep="first").reset_index(drop=True)
-        time = seq["time"].to_numpy(np.int64)
-        stopped = (seq["_spd_set"] & (seq["_spd_val"] == 0)).to_numpy()
-        same = (seq["seg"].to_numpy() == np.roll(seq["seg"].to_numpy(), 1)) & (
-            seq["pos"].to_numpy() == np.roll(seq["pos"].to_numpy(), 1)
-        )
-        link = stopped & np.roll(stopped, 1) & same & (time - np.roll(time, 1) <= gap)
-        link[:1] = False
-        full = stopped.copy()
+        kept = [[_MISSING if v is None else v for v in values] for values in state.get] if state.exists else [[]] * len(_STOP_ORDER)
+        kept = np.array(kept, np.int64)
+        rows = np.hstack([kept, *(np.stack([_numbers(b[c]) for c in _STOP_ORDER]) for b in batches)])
+        # In order; exact copies count once, the kept report before a new one.
+        order = np.lexsort(rows[::-1])
+        rows = rows[:, order]
+        first = np.ones(len(order), bool)
+        first[1:] = (rows[:, 1:] != rows[:, :-1]).any(axis=0)
+        rows, new = rows[:, first], order[first] >= kept.shape[1]
+        time, pos, seg, spd, _ = rows
+        stopped = spd == 0
+        link = np.zeros(len(time), bool)
+        link[1:] = stopped[1:] & stopped[:-1] & (pos[1:] == pos[:-1]) & (seg[1:] == seg[:-1]) & (np.diff(time) <= gap)
+        full = stopped[back:] & new[back:]
         for k in range(back):
-            full &= np.roll(link, k)
-        full[:back] = False
-        full &= ~seq["_old"].to_numpy()
-        ends = np.flatnonzero(full)
-        vid, xway, dir_ = keys
-        out = pd.DataFrame(
-            {
-                "time1": time[ends - back].astype(np.int32),
-                "time2": time[ends].astype(np.int32),
-                "vid": vid,
-                "xway": xway,
-                "seg": seq["seg"].to_numpy()[ends].astype(np.int32),
-                "dir": dir_,
-                "pos": seq["pos"].to_numpy()[ends].astype(np.int32),
-            }
-        )
-        tail = seq.iloc[max(0, len(seq) - back):]
-        state.update(tuple([None if pd.isna(v) else int(v) for v in tail[c]] for c in _STOP_ORDER))
-        yield out
+            full = full & link[back - k : len(link) - k]
+        ends = np.flatnonzero(full) + back
+        tail = rows[:, max(0, len(time) - back) :]
+        state.update(tuple([None if v == _MISSING else v for v in values] for values in tail.tolist()))
+        if len(ends):
+            vid, xway, dir_ = keys
+            alerts = {"time1": time[ends - back], "time2": time[ends], "vid": vid, "xway": xway, "seg": seg[ends], "dir": dir_, "pos": pos[ends]}
+            yield pd.DataFrame(alerts)
 
     return update
 
