@@ -1,15 +1,15 @@
 """Warnings on live position reports: a stopped vehicle ahead, and a vehicle that has gone silent.
 
-Both keep their state piece by piece in ``transformWithState``: a call reads and
-writes the entries that it needs, not all that is known of a road segment or
-vehicle. Reports must come in micro-batches of non-decreasing time; within a
+A road segment keeps its state piece by piece in ``transformWithState``: a call reads
+and writes the entries that it needs, not all that is known of the segment. Of a
+vehicle, the last report is all there is to keep. Reports must come in micro-batches of non-decreasing time; within a
 micro-batch their order does not matter. A query started again with its checkpoint
 goes on where it stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -51,16 +51,18 @@ def accident_warnings_stream(reports: DataFrame) -> DataFrame:
 
     Each report goes to the segments that it may be warned of. There, alerts are
     forgotten once no later report can meet them; the stops of a place and the
-    vehicles that have been warned are remembered.
+    warnings given are remembered.
     """
     _prepare(reports.sparkSession)
     onwards = F.when(F.col("dir") == 0, 1).otherwise(-1)
     stopped = (F.col("spd") == 0) & (F.col("ahead") == 0)
     near = reports.where("time is not null and vid is not null").withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS_AHEAD))))
     near = near.select("xway", "dir", (F.col("seg") + onwards * F.col("ahead")).alias("accident_seg"), "vid", "time", F.when(stopped, F.col("pos")).alias("stop"))
-    return near.groupBy("xway", "dir", "accident_seg").transformWithStateInPandas(
+    met = near.groupBy("xway", "dir", "accident_seg").transformWithStateInPandas(
         AccidentWarnings(), ACCIDENT_WARNINGS_DDL, "Append", "None"
     )
+    # A later micro-batch may find a vehicle again that has been warned.
+    return met.dropDuplicates(["vid", "xway", "dir", "accident_seg"])
 
 
 class AccidentWarnings(StatefulProcessor):
@@ -68,7 +70,6 @@ class AccidentWarnings(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.stops = handle.getMapState("stops", "vid INT, pos INT", "times ARRAY<INT>")
-        self.warned = handle.getMapState("warned", "vid INT", "time INT")
         self.alerts = handle.getListState("alerts", "time INT, vid INT")
         # The reports of the last second: an alert of the same second may still come.
         self.last = handle.getListState("last", "time INT, vid INT")
@@ -77,27 +78,19 @@ class AccidentWarnings(StatefulProcessor):
         pass
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new = pd.concat(rows)
-        alerts = [*self.alerts.get(), *self._new_alerts(new[new["stop"].notna()])]
-        near = np.concatenate([new[["time", "vid"]].to_numpy(np.int64), np.array([*self.last.get()], np.int64).reshape(-1, 2)])
-        near = near[np.lexsort((near[:, 1], near[:, 0]))]
-        now = near[-1, 0]
-        met: dict[int, int] = {}
-        for time, vid in alerts:
-            low, high = np.searchsorted(near[:, 0], [time, time + WARN_SECONDS + 1])
-            some = near[low:high][near[low:high, 1] != vid]
-            vids, first = np.unique(some[:, 1], return_index=True)
-            for other, at in zip(vids.tolist(), some[first, 0].tolist()):
-                met[other] = min(at, met.get(other, at))
-        met = {vid: time for vid, time in met.items() if not self.warned.containsKey((vid,))}
-        for vid, time in met.items():
-            self.warned.updateValue((vid,), (time,))
-        self._keep(self.alerts, [(t, v) for t, v in alerts if t + WARN_SECONDS >= now])
-        self._keep(self.last, [tuple(r) for r in np.unique(near[near[:, 0] == now], axis=0).tolist()])
-        xway, direction, segment = key
-        yield pd.DataFrame(
-            {"vid": [*met], "xway": xway, "dir": direction, "accident_seg": segment, "warn_time": [*met.values()]}
-        ).astype(np.int32)
+        near, stopped = [_pairs(self.last.get())], []
+        for some in rows:
+            near.append(some[["time", "vid"]].to_numpy(np.int64))
+            stopped.append(some[some["stop"].notna()])
+        near = np.concatenate(near)
+        now = near[:, 0].max()
+        alerts = _pairs([*self.alerts.get(), *self._new_alerts(pd.concat(stopped))])
+        self._keep(self.alerts, alerts[alerts[:, 0] + WARN_SECONDS >= now])
+        self._keep(self.last, np.unique(near[near[:, 0] == now], axis=0))
+        vids, times = first_meetings(near, alerts)
+        if len(vids):
+            xway, direction, segment = key
+            yield pd.DataFrame({"vid": vids, "xway": xway, "dir": direction, "accident_seg": segment, "warn_time": times}).astype(np.int32)
 
     def _new_alerts(self, stopped: pd.DataFrame) -> Iterator[tuple[int, int]]:
         """Time and vehicle of every window of stopped reports that is full."""
@@ -109,13 +102,35 @@ class AccidentWarnings(StatefulProcessor):
             self.stops.updateValue(place, (times[1 - ACCIDENT_WINDOW :],))
 
     @staticmethod
-    def _keep(state, values: list[tuple[int, int]]) -> None:
-        if values:
-            state.put(values)
+    def _keep(state, values: np.ndarray) -> None:
+        if len(values):
+            state.put([tuple(v) for v in values.tolist()])
         else:
             state.clear()
 
 
+def _pairs(values: Iterable[tuple[int, int]]) -> np.ndarray:
+    return np.array([*values], np.int64).reshape(-1, 2)
+
+
+def first_meetings(near: np.ndarray, alerts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vehicles that meet an alert of another one, and the time of each one's first such report.
+
+    Both arguments hold rows of time and vehicle. Alerts are counted by binary
+    search: those within reach of a report, and the vehicle's own among them.
+    """
+    def within_reach(times: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return np.searchsorted(times, at, "right") - np.searchsorted(times, at - WARN_SECONDS, "left")
+
+    of_vehicle = lambda rows: (rows[:, 1] << 32) + rows[:, 0]
+    all_alerts = within_reach(np.sort(alerts[:, 0]), near[:, 0])
+    near, all_alerts = near[all_alerts > 0], all_alerts[all_alerts > 0]
+    met = near[all_alerts > within_reach(np.sort(of_vehicle(alerts)), of_vehicle(near))]
+    met = met[np.argsort(met[:, 0], kind="stable")]
+    vids, first = np.unique(met[:, 1], return_index=True)
+    return vids, met[first, 0]
+
+
 def silent_vehicles_stream(reports: DataFrame) -> DataFrame:
     """Vehicles that stop reporting without having left by an exit ramp.
 

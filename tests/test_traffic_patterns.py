@@ -140,3 +140,12 @@ def test_live_warnings_across_restarts(spark, tables, scratch, name, sql):
         stream = getattr(warnings, f"{name}_stream")
         jobs.run_to_end(spark, lambda: report_stream(spark, f"{scratch}/src"), stream, f"{scratch}/out", f"{scratch}/ck")
     assert same_as_sql(spark.read.schema(schema).csv(f"{scratch}/out"), duck(tables), sql)
+
+
+def test_first_meetings_with_many_alerts():
+    near = np.array([(t, v) for t in range(0, 200, 7) for v in (1, 2, 3)])
+    alerts = np.array([(50, 1), (55, 1), (90, 2)])
+    expected = {v: min(t for t, w in near if w == v and any(a <= t <= a + 60 and u != v for a, u in alerts)) for v in (1, 2, 3)}
+    assert dict(zip(*(a.tolist() for a in warnings.first_meetings(near, alerts)))) == expected
+    crowd = np.stack([np.zeros(200_000, int), np.arange(200_000)], axis=1)  # as many alerts as vehicles, all in one second
+    assert len(warnings.first_meetings(crowd, crowd)[0]) == 200_000
