@@ -107,11 +107,14 @@ def likeliest_path(times: list[int], positions: list[int], speeds: list[int], di
                 if a[0] - gap > best[0]:
                     break
                 moved, seconds = UNITS * (position - a[2]), time + a[1]
-                off = min(0 if s < 0 else abs(moved - metres_a_second * s * seconds) for s in choices)
-                best = min(best, (a[0] - gap + off, a[1], a[2], a), key=lambda step: step[:3])
+                off = min([0 if s < 0 else abs(moved - metres_a_second * s * seconds) for s in choices])
+                # No two reports share time and position, so the reports before them are never compared.
+                step = (a[0] - gap + off, a[1], a[2], a)
+                if step < best:
+                    best = step
             here.append((best[0], -time, position, best[3]))
         for report in here:
-            insort(earlier, report, key=lambda r: r[:3])
+            insort(earlier, report)
     path, report = {}, earlier[0]
     while report is not None:
         path[-report[1]] = report[2]
