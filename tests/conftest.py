@@ -80,3 +80,22 @@ def same_as_sql(df, con, sql):
 def reports_df(spark, rows):
     """A position-report table from tuples (time, vid, spd, xway, lane, dir, seg, pos)."""
     return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def rows_shuffled(df):
+    """Collect a query and count the rows that its shuffles wrote."""
+    execution = df._jdf.queryExecution()
+    df._jdf.collectToPython()
+    todo, written = [execution.executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            todo.append(node.plan())
+        else:
+            if kind == "ShuffleExchangeExec":
+                written += node.metrics().apply("shuffleRecordsWritten").value()
+            todo += [node.children().apply(i) for i in range(node.children().size())]
+    return written

@@ -2,6 +2,7 @@
 
 import os
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from roadwatch.sources.feed import read_lines
 from roadwatch.sources.tables import reports_in
 from roadwatch.streaming import jobs, warnings
 from roadwatch.streaming.sources import report_stream
-from tests.conftest import bag, duck, reports_df, same_as_sql
+from tests.conftest import bag, duck, reports_df, rows_shuffled, same_as_sql
 
 # Reference SQL over a `position_reports` view.
 ACCIDENT_WARNINGS_SQL = f"""
@@ -45,6 +46,32 @@ def test_patterns_match_sql(spark, data_root, folder):
     assert bag(congestion.congestion_episodes(reports).collect()) == bag(jams(con))
 
 
+def test_chance_meetings_are_not_shuffled(spark):
+    """Made-up dense traffic: 300 vehicles within 200 m for four minutes, two of them for longer."""
+    rows = [(t, v, 1, 0, 1, 0, 0, v % 200) for v in range(1, 301) for t in range(0, 240, 30)]
+    rows += [(t, v, 1, 0, 1, 0, 0, v % 200) for v in (1, 2) for t in range(240, 360, 30)]
+    together = companions.vehicles_travelling_together(reports_df(spark, rows))
+    assert [tuple(r) for r in together.collect()] == [(1, 2, 6, 0, 330)]
+    assert rows_shuffled(together) < 3 * len(rows)
+
+
+@pytest.mark.parametrize("band, candidates", [(25_000, 2_000_000), (300, 50)])
+def test_companions_on_several_roads(spark, monkeypatch, band, candidates):
+    """Made-up vehicles that meet on any of four roads, in narrow bands and a few at a time."""
+    rng = np.random.default_rng(5)
+    columns = [rng.integers(low, high, 4000) for low, high in [(0, 900), (0, 40), (0, 90), (0, 2), (0, 4), (0, 2), (0, 1), (-900, 2000)]]
+    reports = reports_df(spark, np.stack(columns, axis=1).tolist())
+    con, seen = duckdb.connect(), reports.toPandas()
+    con.register("position_reports", seen)
+    monkeypatch.setattr(companions, "BAND_METRES", band)
+    assert same_as_sql(companions.vehicles_travelling_together(reports), con, companions.VEHICLES_TRAVELLING_TOGETHER_SQL) > 100
+    vids, vehicle = np.unique(seen.vid[seen.vid > 0], return_inverse=True)
+    own = seen[seen.vid > 0].astype("int64")
+    monkeypatch.setattr(companions, "CANDIDATES_AT_ONCE", candidates)
+    found = np.concatenate([*companions._pairs(vids, vehicle, (own.xway * 2 + own.dir).to_numpy(), own.time.to_numpy(), own.pos.to_numpy())], axis=1)
+    assert bag(found.T.tolist()) == bag(con.execute(companions.VEHICLES_TRAVELLING_TOGETHER_SQL).fetchall())
+
+
 def jams(con):
     """Flood fill over the congested cells."""
     cells = {tuple(cell): set(vids) for *cell, vids in con.execute(congestion.CONGESTED_CELLS_SQL).fetchall()}
