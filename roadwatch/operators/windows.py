@@ -69,8 +69,16 @@ def count_windows(
 
     Copies of a report count as separate reports; gaps in time do not reset a
     window.
+
+    A moving vehicle is rarely twice at one place, so most keys have too few
+    reports for a window. They are left out first, by a count that shuffles no
+    more than a hash of each key.
     """
     keys = list(keys)
+    key = F.xxhash64(*keys)
+    # Keys that share a hash are counted together: this may keep a key too many, never one too few.
+    full = reports.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= size)
+    reports = reports.select(*keys, time_col).join(full, key == F.col("_key"), "left_semi")
     points = reports.groupBy(*keys, time_col).agg(F.count(F.lit(1)).alias("_copies"))
     return point_windows(points, keys, size, time_col, bucket_seconds)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.operators.sequences import expand_copies, gap_sessions, previous_elements
 from roadwatch.operators.windows import count_windows
-from tests.conftest import bag
+from tests.conftest import bag, rows_shuffled
 
 
 def brute_sessions(points, gap):
@@ -55,6 +55,13 @@ def test_count_windows_match_brute_force(spark, points, size, bucket):
     assert bag(got.select("k", "time1", "time2").collect()) == bag(expected)
 
 
+def test_keys_without_a_window_are_left_out_early(spark):
+    reports = spark.range(20000).selectExpr("cast(if(id < 10, 0, id) as int) k", "cast(id as int) time")
+    windows = count_windows(reports, ["k"])
+    assert bag(windows.collect()) == bag([(0, t - 3, t) for t in range(3, 10)])
+    assert rows_shuffled(windows) < 2.1 * 20000
+
+
 def test_previous_elements_cross_empty_buckets(spark):
     rows = [(1, t) for t in [0, 5, 100, 1000, 1001, 5000]]
     df = spark.createDataFrame(rows, "k INT, time INT")
