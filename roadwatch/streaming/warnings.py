accident_warnings: send stopped reports to the segments behind, not every report ahead

Symptom: accident_warnings shuffled about ten times the size of the reports it read.
Evidence: every report was copied to the five segments it might be warned of, so 8.6 million reports became 43 million shuffled rows (822 MB for 0.09 GB of input), although under a hundredth of the reports are stops.
Fix: a report now stays in its own segment, and only stopped ones also go to the four segments behind; each vehicle's first warning is then picked among the few meetings found. Warnings are the same; a checkpoint of the earlier version cannot be continued, as its state has another key.
Effect: at 1 GB of input CPU 3796 -> 1629 s, shuffle 6.51 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 48 -> 20 s, peak JVM execution memory of a task 772 -> 168 MB; at 6 GB of input CPU 21209 -> 7715 s, shuffle 39.18 -> 13.52 GB, spill 14.71 -> 0.52 GB, read 7.15 -> 7.15 GB, longest task 254 -> 85 s, peak JVM execution memory of a task 1208 -> 671 MB; with hot keys, at 1 GB of input CPU 3449 -> 1674 s, shuffle 6.36 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 41 -> 27 s, peak JVM execution memory of a task 772 -> 168 MB.

@@ -50,28 +50,35 @@ def accident_warnings_stream(reports: DataFrame) -> DataFrame:
     to ``SEGMENTS_AHEAD`` before it, within ``WARN_SECONDS`` of the alert. Returns
     ``vid, xway, dir, accident_seg, warn_time``, the time of its first such report.
 
-    Each report goes to the segments that it may be warned of. There, alerts are
+    Each report stays in its own segment; stopped ones, which are few, also go to
+    the segments behind, where others may have to be warned. There, alerts are
     forgotten once no later report can meet them; the stops of a place and the
     warnings given are remembered.
     """
     _prepare(reports.sparkSession)
     onwards = F.when(F.col("dir") == 0, 1).otherwise(-1)
-    stopped = (F.col("spd") == 0) & (F.col("ahead") == 0)
-    near = reports.where("time is not null and vid is not null").withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS_AHEAD))))
-    near = near.select("xway", "dir", (F.col("seg") + onwards * F.col("ahead")).alias("accident_seg"), "vid", "time", F.when(stopped, F.col("pos")).alias("stop"))
-    met = near.groupBy("xway", "dir", "accident_seg").transformWithStateInPandas(
+    stopped = F.col("spd") == 0
+    ahead = F.when(stopped, F.sequence(F.lit(0), F.lit(SEGMENTS_AHEAD))).otherwise(F.array(F.lit(0)))
+    near = reports.where("time is not null and vid is not null").withColumn("ahead", F.explode(ahead))
+    near = near.select("xway", "dir", (F.col("seg") - onwards * F.col("ahead")).alias("seg"), "vid", "time", "ahead", F.when(stopped, F.col("pos")).alias("stop"))
+    met = near.groupBy("xway", "dir", "seg").transformWithStateInPandas(
         AccidentWarnings(), ACCIDENT_WARNINGS_DDL, "Append", "None"
     )
-    # A later micro-batch may find a vehicle again that has been warned.
-    return met.dropDuplicates(["vid", "xway", "dir", "accident_seg"])
+    # A vehicle may meet an accident from several segments within a micro-batch, and again in a later one.
+    first = met.groupBy("xway", "dir", "accident_seg").applyInPandas(_first_of_each_vehicle, ACCIDENT_WARNINGS_DDL)
+    return first.dropDuplicates(["vid", "xway", "dir", "accident_seg"])
+
+
+def _first_of_each_vehicle(met: pd.DataFrame) -> pd.DataFrame:
+    return met.sort_values("warn_time").drop_duplicates("vid")
 
 
 class AccidentWarnings(StatefulProcessor):
-    """The alerts of one segment and the vehicles that come near them."""
+    """The vehicles in one segment and the alerts there and ahead."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.stops = handle.getMapState("stops", "vid INT, pos INT", "times ARRAY<INT>")
-        self.alerts = handle.getListState("alerts", "time INT, vid INT")
+        self.stops = handle.getMapState("stops", "vid INT, ahead INT, pos INT", "times ARRAY<INT>")
+        self.alerts = handle.getListState("alerts", "time INT, vid INT, ahead INT")
         # The reports of the last second: an alert of the same second may still come.
         self.last = handle.getListState("last", "time INT, vid INT")
 
@@ -79,27 +86,29 @@ class AccidentWarnings(StatefulProcessor):
         pass
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        near, stopped = [_pairs(self.last.get())], []
+        near, stopped, latest = [_rows(self.last.get(), 2)], [], []
         for some in rows:
-            near.append(some[["time", "vid"]].to_numpy(np.int64))
+            near.append(some.loc[some["ahead"] == 0, ["time", "vid"]].to_numpy(np.int64))
             stopped.append(some[some["stop"].notna()])
-        near = np.concatenate(near)
-        now = near[:, 0].max()
-        alerts = _pairs([*self.alerts.get(), *self._new_alerts(pd.concat(stopped))])
+            latest.append(some["time"].max())
+        near, now = np.concatenate(near), max(latest)
+        alerts = _rows([*self.alerts.get(), *self._new_alerts(pd.concat(stopped))], 3)
         self._keep(self.alerts, alerts[alerts[:, 0] + WARN_SECONDS >= now])
         self._keep(self.last, np.unique(near[near[:, 0] == now], axis=0))
-        vids, times = first_meetings(near, alerts)
-        if len(vids):
-            xway, direction, segment = key
-            yield pd.DataFrame({"vid": vids, "xway": xway, "dir": direction, "accident_seg": segment, "warn_time": times}).astype(np.int32)
-
-    def _new_alerts(self, stopped: pd.DataFrame) -> Iterator[tuple[int, int]]:
-        """Time and vehicle of every window of stopped reports that is full."""
-        for (vid, pos), times in stopped.groupby(["vid", "stop"])["time"]:
-            place = (int(vid), int(pos))
+        for ahead in np.unique(alerts[:, 2]):
+            vids, times = first_meetings(near, alerts[alerts[:, 2] == ahead, :2])
+            if len(vids):
+                xway, direction, segment = key
+                accident = segment + ahead if direction == 0 else segment - ahead
+                yield pd.DataFrame({"vid": vids, "xway": xway, "dir": direction, "accident_seg": accident, "warn_time": times}).astype(np.int32)
+
+    def _new_alerts(self, stopped: pd.DataFrame) -> Iterator[tuple[int, int, int]]:
+        """Time, vehicle and segments ahead of every window of stopped reports that is full."""
+        for place, times in stopped.groupby(["vid", "ahead", "stop"])["time"]:
+            vid, ahead, _ = place = tuple(map(int, place))
             earlier = self.stops.getValue(place)
             times = [*(earlier[0] if earlier else ()), *sorted(times.tolist())]
-            yield from ((time, place[0]) for time in times[ACCIDENT_WINDOW - 1 :])
+            yield from ((time, vid, ahead) for time in times[ACCIDENT_WINDOW - 1 :])
             self.stops.updateValue(place, (times[1 - ACCIDENT_WINDOW :],))
 
     @staticmethod
@@ -110,8 +119,8 @@ class AccidentWarnings(StatefulProcessor):
             state.clear()
 
 
-def _pairs(values: Iterable[tuple[int, int]]) -> np.ndarray:
-    return np.array([*values], np.int64).reshape(-1, 2)
+def _rows(values: Iterable[tuple[int, ...]], columns: int) -> np.ndarray:
+    return np.array([*values], np.int64).reshape(-1, columns)
 
 
 def first_meetings(near: np.ndarray, alerts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -86,7 +86,12 @@ def rows_shuffled(df):
     """Collect a query and count the rows that its shuffles wrote."""
     execution = df._jdf.queryExecution()
     df._jdf.collectToPython()
-    todo, written = [execution.executedPlan()], 0
+    return rows_written_by_shuffles(execution.executedPlan())
+
+
+def rows_written_by_shuffles(plan):
+    """The same of a physical plan that has run."""
+    todo, written = [plan], 0
     while todo:
         node = todo.pop()
         kind = node.getClass().getSimpleName()

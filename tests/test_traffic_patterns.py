@@ -15,7 +15,7 @@ from roadwatch.sources.feed import read_lines
 from roadwatch.sources.tables import reports_in
 from roadwatch.streaming import jobs, warnings
 from roadwatch.streaming.sources import report_stream
-from tests.conftest import bag, duck, reports_df, rows_shuffled, same_as_sql
+from tests.conftest import bag, duck, reports_df, rows_shuffled, rows_written_by_shuffles, same_as_sql
 
 # Reference SQL over a `position_reports` view.
 ACCIDENT_WARNINGS_SQL = f"""
@@ -169,6 +169,22 @@ def test_live_warnings_across_restarts(spark, tables, scratch, name, sql):
     assert same_as_sql(spark.read.schema(schema).csv(f"{scratch}/out"), duck(tables), sql)
 
 
+@pytest.mark.parametrize("direction, start", [(0, 0), (1, 0), (0, -5000)])
+def test_reports_stay_in_their_segment(spark, scratch, direction, start):
+    """Made-up vehicles pass a stopped one in segment 10; each is warned once, at its first report near it."""
+    way = 1 - 2 * direction
+    rows = [(start + 30 * i, 1, 0, 0, 1, direction, 10, 7) for i in range(4)]
+    rows += [(start + 90 + v % 7 + 10 * i, v, 50, 0, 1, direction, 10 + way * (i - 6), v) for v in range(2, 200) for i in range(12)]
+    rows += [(start + 95, 900, None, 0, 1, direction, 10 + 5 * way, 7), (start + 95, None, 0, 0, 1, direction, 10, 7), (start + 95, 901, 0, 0, 1, direction, 10, None)]
+    reports_df(spark, rows * 2).coalesce(1).write.parquet(f"{scratch}/src")
+    stream = warnings.accident_warnings_stream(report_stream(spark, f"{scratch}/src"))
+    query = stream.writeStream.format("memory").queryName("passing").option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+    query.awaitTermination()
+    expected = {(v, 0, direction, 10, start + 90 + v % 7 + 20) for v in range(2, 200)} | {(901, 0, direction, 10, start + 95)}
+    assert bag(spark.table("passing").collect()) == bag(expected)
+    assert rows_written_by_shuffles(query._jsq.streamingQuery().lastExecution().executedPlan()) < 2 * len(rows * 2)
+
+
 def test_first_meetings_with_many_alerts():
     near = np.array([(t, v) for t in range(0, 200, 7) for v in (1, 2, 3)])
     alerts = np.array([(50, 1), (55, 1), (90, 2)])
