@@ -121,21 +121,24 @@ def gap_session_labels(
     time_col: str = "time",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """``points`` with ``start_time``: the first time of the gap session each lies in."""
+    """``points`` with ``start_time``: the first time of the gap session each lies in.
+
+    A (keys, time) may have several points. Sessions are found from keys and times
+    alone. Each is then announced by a row in every bucket that it reaches, so a
+    point finds its start in its own bucket, and all columns are shuffled once.
+    """
     keys = list(keys)
-    pieces = _session_pieces(points, keys, gap, time_col, bucket_seconds)
-    # Pieces that continue an earlier session have no local start; give them a
-    # key that no int time can take so the join can match them.
-    pieces = pieces.withColumn("_lkey", F.coalesce(F.col("_local").cast("long"), F.lit(-(2**63))))
-    starts = pieces.select(*keys, "_bucket", "_local", "_lkey").distinct()
-    starts = starts.withColumn("start_time", _piece_starts(starts, keys))
-    starts = starts.select(
-        *[F.col(c).alias(f"_s_{c}") for c in [*keys, "_bucket", "_lkey"]], "start_time"
+    bucket = lambda time: F.floor(F.col(time).cast("long") / F.lit(bucket_seconds)).cast("long")
+    sessions = gap_sessions(points.select(*keys, time_col), keys, gap, (), time_col, bucket_seconds)
+    starts = sessions.select(
+        *keys, F.col("start_time").alias(time_col), F.col("start_time").alias("_start"),
+        F.explode(F.sequence(bucket("start_time"), bucket("end_time"))).alias("_bucket"),
     )
-    # Null-safe, so keys with nulls are kept and both branches stay identical.
-    cond = [pieces[c].eqNullSafe(starts[f"_s_{c}"]) for c in [*keys, "_bucket", "_lkey"]]
-    labelled = pieces.join(starts, cond, "inner")
-    return labelled.select(*[pieces[c] for c in points.columns], "start_time")
+    placed = points.withColumn("_bucket", bucket(time_col)).unionByName(starts, allowMissingColumns=True)
+    # The row that announces a session comes before the points of the same time.
+    w = Window.partitionBy(*keys, "_bucket").orderBy(F.col(time_col), F.col("_start").asc_nulls_last())
+    start = F.last("_start", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return placed.withColumn("start_time", start).where(F.col("_start").isNull()).select(*points.columns, "start_time")
 
 
 def previous_elements(

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from bisect import insort
 from collections.abc import Iterator
+from itertools import groupby
 from math import inf
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,8 +30,8 @@ MPH = 44_704
 #: Leaving a moment without a report costs as much as a jump of this many metres.
 GAP_METRES = 1000
 
-#: Trips whose rows are put together before they go back to Spark.
-TRIPS_AT_ONCE = 200
+#: Trips are put together until they have so many moments, and then go back to Spark.
+MOMENTS_AT_ONCE = 10_000
 
 REPAIRED = "vid int, xway int, dir int, time int, pos double, filled boolean"
 
@@ -53,31 +55,31 @@ def repaired_positions(reports: DataFrame) -> DataFrame:
     """
     ship_package(reports.sparkSession)
     speed = F.when(F.col("spd").between(0, 100), F.col("spd")).otherwise(-1)
-    moments = (
+    seen = (
         reports.where(F.col("vid") != SHARED_ID)
         .dropna(subset=[*TRIP_KEYS, "time", "pos"])
-        .groupBy(*TRIP_KEYS, "time")
-        .agg(F.array_sort(F.collect_set(F.struct("pos", speed.alias("spd")))).alias("seen"))
+        .select(*TRIP_KEYS, "time", "pos", speed.alias("spd"))
     )
-    trips = (
-        gap_session_labels(moments, TRIP_KEYS, TRIP_GAP_SECONDS)
-        .select(*TRIP_KEYS, "start_time", "time", F.explode("seen").alias("r"))
-        .groupBy(*TRIP_KEYS, "start_time")
-        .agg(F.array_sort(F.collect_list(F.struct("time", "r.pos", "r.spd"))).alias("r"))
-    )
-    columns = trips.select(*TRIP_KEYS, *[F.col(f"r.{name}").alias(name) for name in ("time", "pos", "spd")])
-    return columns.mapInPandas(_repair, REPAIRED)
+    trip = [*TRIP_KEYS, "start_time"]
+    trips = gap_session_labels(seen, TRIP_KEYS, TRIP_GAP_SECONDS).select(*trip, "time", "pos", "spd")
+    # Sorted rows pass through a task one trip after the other; collected lists of all its trips would have to fit at once.
+    return trips.repartition(*trip).sortWithinPartitions(*trip, "time", "pos", "spd").mapInPandas(_repair, REPAIRED)
 
 
 def _repair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Takes the reports in order, trip by trip; a trip may go on in the next batch."""
     columns = [field.split()[0] for field in REPAIRED.split(", ")]
-    for batch in batches:
-        for begin in range(0, len(batch), TRIPS_AT_ONCE):
-            rows = []
-            for vid, xway, direction, times, positions, speeds in batch[begin : begin + TRIPS_AT_ONCE].itertuples(index=False):
-                path = likeliest_path(times.tolist(), positions.tolist(), speeds.tolist(), direction)
-                rows += [(vid, xway, direction, *moment) for moment in with_gaps_filled(times.tolist(), path)]
+    reports = (report for batch in batches for report in zip(*[batch[c].tolist() for c in batch]))
+    rows = []
+    for (vid, xway, direction, _), trip in groupby(reports, itemgetter(0, 1, 2, 3)):
+        *_, times, positions, speeds = zip(*dict.fromkeys(trip))  # each report once
+        path = likeliest_path(times, positions, speeds, direction)
+        rows += [(vid, xway, direction, *moment) for moment in with_gaps_filled(times, path)]
+        if len(rows) >= MOMENTS_AT_ONCE:
             yield pd.DataFrame(rows, columns=columns)
+            rows = []
+    if rows:
+        yield pd.DataFrame(rows, columns=columns)
 
 
 def likeliest_path(times: list[int], positions: list[int], speeds: list[int], direction: int) -> dict[int, int]:

@@ -4,9 +4,11 @@ import random
 from fractions import Fraction
 from itertools import product
 
-from roadwatch.plans.positions import repaired_positions
+import pandas as pd
+
+from roadwatch.plans.positions import _repair, repaired_positions
 from roadwatch.sources.tables import reports_in
-from tests.conftest import duck, reports_df
+from tests.conftest import duck, reports_df, rows_shuffled
 
 
 def cheapest_path(reports, direction):
@@ -72,5 +74,26 @@ def test_every_moment_once(spark, tables):
     assert got[2] < 0.02
 
 
+def test_reports_are_sorted_and_not_collected(spark):
+    """Made-up vehicles: each report is shuffled for the times, for the trips' starts and for the trips, and no lists are built."""
+    rows = [(30 * i, v, 60, 0, 1, 0, i // 8, 805 * i) for v in range(1, 101) for i in range(100, 140)]
+    rows += [(7200, 1, None, 0, 1, 0, 9, 5)] * 3000  # many copies
+    repaired = repaired_positions(reports_df(spark, rows))
+    assert rows_shuffled(repaired) < 3.2 * len(rows)
+    assert "collect_" not in repaired._jdf.queryExecution().executedPlan().toString()
+    got = {(r.vid, r.time): (r.pos, r.filled) for r in repaired.collect()}
+    assert got == {(v, t): (pos, False) for t, v, *_, pos in rows}
+
+
+def test_trips_that_go_on_in_the_next_batch():
+    trips = [(v, 0, 0, 0, 30 * i, 805 * i, 60) for v in range(1, 6) for i in range(7) for _ in range(1 + i % 2)]
+    names = ["vid", "xway", "dir", "start_time", "time", "pos", "spd"]
+    for size in (1, 4, 100):
+        batches = (pd.DataFrame(trips[i : i + size], columns=names) for i in range(0, len(trips), size))
+        got = pd.concat(_repair(batches))
+        assert got.values.tolist() == [[v, 0, 0, 30 * i, 805.0 * i, False] for v in range(1, 6) for i in range(7)]
+    assert not [*_repair(iter([]))]
+
+
 def test_no_reports(spark):
     assert repaired_positions(reports_df(spark, [])).isEmpty()

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from roadwatch.operators.sequences import expand_copies, gap_sessions, previous_elements
+from roadwatch.operators.sequences import expand_copies, gap_session_labels, gap_sessions, previous_elements
 from roadwatch.operators.windows import count_windows
 from tests.conftest import bag, rows_shuffled
 
@@ -41,6 +41,21 @@ def test_gap_sessions_match_brute_force(spark, points, gap, bucket):
     assert bag(got.collect()) == brute_sessions(points, gap)
 
 
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([None, 0, 1]), st.integers(-200, 400)), min_size=1, max_size=80),
+       st.sampled_from([5, 31]), st.sampled_from([40, 64, 3600]))
+def test_session_labels_match_brute_force(spark, points, gap, bucket):
+    """Nulls are a key like any other, and times may repeat."""
+    expected = []
+    for key, time in points:
+        start = time
+        while earlier := [t for k, t in points if k == key and start - gap <= t < start]:
+            start = min(earlier)
+        expected.append((key, time, start))
+    df = spark.createDataFrame(points, "k INT, time INT")
+    assert bag(gap_session_labels(df, ["k"], gap, bucket_seconds=bucket).collect()) == bag(expected)
+
+
 @settings(max_examples=20, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 300)), min_size=0, max_size=60),
        st.integers(1, 5), st.sampled_from([7, 50, 3600]))
@@ -95,8 +110,6 @@ def test_expanded_copies_spread_over_tasks(spark):
 
 
 def test_null_keys_are_kept(spark):
-    from roadwatch.operators.sequences import gap_session_labels
-
     df = spark.createDataFrame([(None, 0), (None, 10), (None, 100), (1, 0)], "k INT, time INT")
     labelled = {(r.k, r.time): r.start_time for r in gap_session_labels(df, ["k"], 31).collect()}
     assert labelled == {(None, 0): 0, (None, 10): 0, (None, 100): 100, (1, 0): 0}
