vehicle_speed_vs_traffic: shuffle reports once instead of three times

Symptom: vehicle_speed_vs_traffic shuffled about seven times the size of the reports it read.
Evidence: nearly every report was shuffled by place, vehicle and speed, then in lists by place and vehicle, and again by place to meet the totals of the traffic there: 582 MB for 0.09 GB of input.
Fix: reports are shuffled once by place and minute, where a window sums up each vehicle and the totals of the place are joined without another shuffle of the reports. Each minute is split in four by vehicle, so a crowded place does not end up in one task. The rows returned are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1172 -> 532 s, shuffle 5.77 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 705 -> 539 MB; at 6 GB of input CPU 5635 -> 2413 s, shuffle 36.99 -> 14.98 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 4.74 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 1083 -> 544 s, shuffle 5.48 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 705 -> 539 MB.

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.speed import MPS_TO_MPH
@@ -70,6 +70,9 @@ FREE_VEHICLES = 5
 # An accident in the segment or so many segments ahead makes a visit free.
 SEGMENTS_AHEAD = 4
 
+# The vehicles that report from a segment within a minute are shared out to so many tasks.
+SHARES = 4
+
 SEGMENT_METRES = 5280
 # Speeds of a segment are averaged over a quarter of an hour.
 QUARTER_SECONDS = 900
@@ -87,31 +90,35 @@ def vehicle_speed_vs_traffic(reports: DataFrame, fast_mph: int = 20) -> DataFram
     reports, their mean speed, the mean speed of the traffic around them, and
     the reports more than ``fast_mph`` above it.
 
-    Reports are counted by speed first, so a vehicle has at most one row for
-    each speed in a segment and minute, and no pairs of reports are formed.
+    Reports are shuffled once, by place and minute. There they are sorted by
+    vehicle and meet the totals of their place, so no pairs of reports are formed,
+    and nothing has to be held of a place but the reports of one vehicle. Each
+    minute is split in ``SHARES`` by vehicle, so that a place from which very many
+    report at once does not end up in one task.
     """
-    moving = reports.where(F.col("spd") > 0).withColumn("minute", _minute("time"))
-    cell = [*PLACE, "minute"]
-    speeds = moving.groupBy(*cell, "vid", "spd").agg(F.count("*").alias("n"))
-    own = speeds.groupBy(*cell, "vid").agg(
-        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("spd")).alias("total"), F.collect_list(F.struct("spd", "n")).alias("speeds")
+    moving = reports.where(F.col("spd") > 0)
+    first_share = _minute("time") * SHARES
+    everyone = moving.groupBy(*PLACE, first_share.alias("first")).agg(F.count("*").alias("all_n"), F.sum("spd").alias("all_total"))
+    everyone = everyone.withColumn("share", F.explode(F.sequence(F.col("first"), F.col("first") + SHARES - 1)))
+    moving = moving.select(*PLACE, (first_share + F.pmod(F.hash("vid"), F.lit(SHARES))).alias("share"), "vid", "spd")
+    cell = [*PLACE, "share"]
+    by_speed = Window.partitionBy(*cell, "vid").orderBy("spd")
+    own = by_speed.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    vehicles = moving.repartition(*cell).withColumns(
+        {"n": F.count("*").over(own), "total": F.sum("spd").over(own), "row": F.row_number().over(by_speed)}
     )
-    everyone = moving.groupBy(*cell).agg(F.count("*").alias("all_n"), F.sum("spd").alias("all_total"))
-    around = own.join(everyone, cell).where("all_n > n").select(
-        "vid", "n", "total", "speeds", (F.col("all_n") - F.col("n")).alias("others"), (F.col("all_total") - F.col("total")).alias("others_total")
+    around = vehicles.join(everyone, cell).where("all_n > n").select(
+        "vid", "spd", "n", "row", (F.col("all_n") - F.col("n")).alias("others"), (F.col("all_total") - F.col("total")).alias("others_total")
     )
     # In whole numbers, so that exactly fast_mph above the mean is not counted.
-    fast = F.aggregate(
-        F.filter("speeds", lambda s: (s["spd"] - fast_mph) * F.col("others") > F.col("others_total")),
-        F.lit(0).cast("long"), lambda sum, s: sum + s["n"],
-    )
-    # Summed as decimals, so that the last digits do not depend on the order of rows.
-    traffic = (F.col("n") * F.col("others_total") / F.col("others")).cast("decimal(28,14)")
+    fast = (F.col("spd") - fast_mph) * F.col("others") > F.col("others_total")
+    # Once for all reports of a vehicle in a place and minute. Summed as decimals, so that the last digits do not depend on the order of rows.
+    traffic = F.when(F.col("row") == 1, F.col("n") * F.col("others_total") / F.col("others")).cast("decimal(28,14)")
     return around.groupBy("vid").agg(
-        F.sum("n").alias("compared_reports"),
-        (F.sum("total") / F.sum("n")).alias("mean_spd"),
-        (F.sum(traffic).cast("double") / F.sum("n")).alias("traffic_spd"),
-        F.sum(fast).alias("fast_reports"),
+        F.count("*").alias("compared_reports"),
+        (F.sum("spd") / F.count("*")).alias("mean_spd"),
+        (F.sum(traffic).cast("double") / F.count("*")).alias("traffic_spd"),
+        F.count_if(fast).alias("fast_reports"),
     )
 
 

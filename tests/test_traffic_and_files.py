@@ -10,7 +10,7 @@ from roadwatch.plans.summaries import vehicle_violation_summary
 from roadwatch.schema import LINES_SCHEMA
 from roadwatch.sources.feed import read_lines
 from roadwatch.sources.tables import reports_in
-from tests.conftest import bag, duck, reports_df, same_as_sql
+from tests.conftest import bag, duck, reports_df, rows_shuffled, same_as_sql
 
 MAX = 2147483647
 
@@ -26,6 +26,25 @@ def test_speed_beside_traffic(spark):
     assert {r.vid: r.fast_reports for r in traffic.vehicle_speed_vs_traffic(reports_df(spark, exactly)).collect()} == {1: 0, 2: 0}
 
 
+def test_reports_beside_traffic_are_shuffled_once(spark):
+    """Made-up crowd in one segment, with copies and reports without an id, which count as one vehicle."""
+    seen = [(60 * m + s, v or None, 40 + (v * m + s) % 50) for m in range(40) for v in range(50) for s in (5, 20, 35)]
+    seen[:50] = seen[:1] * 50
+    beside = traffic.vehicle_speed_vs_traffic(reports_df(spark, [(t, v, spd, 0, 1, 0, 3, 1) for t, v, spd in seen]))
+    expected = {}
+    for minute in range(40):
+        there = [(v, spd) for t, v, spd in seen if t // 60 == minute]
+        for v, spd in there:
+            others = [s for u, s in there if u != v]
+            expected.setdefault(v, []).append((spd, sum(others) / len(others), spd - 20 > sum(others) / len(others)))
+    got = {r.vid: tuple(r)[1:] for r in beside.collect()}
+    assert got.keys() == expected.keys()
+    for v, rows in expected.items():
+        spd, around, fast = map(sum, zip(*rows))
+        assert got[v] == pytest.approx((len(rows), spd / len(rows), around / len(rows), fast), rel=1e-12)
+    assert rows_shuffled(beside) < 1.3 * len(seen)
+
+
 def test_tolls(spark):
     crowd = [(t, v, 30, 0, 1, d, 10, v) for v in range(10, 17) for t, d in ((65, 0), (65, 1))]  # seven vehicles in minute 1
     stop = [(t, 50, 0, 0, 1, 1, 6, 5) for t in (10, 40, 70, 100)]  # an accident four segments ahead westbound
